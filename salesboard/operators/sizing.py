@@ -1,0 +1,35 @@
+"""Size checks in front of broadcasts and driver-side reads of small tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+
+# Dimension and configuration tables (catalogue, campaigns, exclusions, refresh runs)
+# are broadcast or collected only when they stay under these row counts; a larger
+# table falls back to a shuffled join, and collecting it fails loudly.
+BROADCAST_MAX_ROWS = 1_000_000
+COLLECT_MAX_ROWS = 100_000
+
+
+def row_count_at_most(df: DataFrame, limit: int) -> bool:
+    """True when ``df`` has at most ``limit`` rows; scans at most ``limit + 1`` rows."""
+    return df.limit(limit + 1).count() <= limit
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Hint a broadcast for ``df`` only after checking its row count.
+
+    Above the bound the plain DataFrame is returned, so Spark plans a shuffled
+    join and adaptive execution can still switch to a broadcast from measured
+    stage sizes.
+    """
+    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
+
+
+def collect_small(df: DataFrame, max_rows: int = COLLECT_MAX_ROWS, what: str = "table") -> list[Row]:
+    """Collect a configuration table, refusing anything above ``max_rows`` rows."""
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        raise ValueError(f"{what} has more than {max_rows} rows; it is not a configuration table")
+    return rows
