@@ -10,14 +10,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesboard.plans import reports
-from salesboard.sources.tables import read_payments, read_products
+from salesboard.plans import audits, campaigns, history, reports, views
+from salesboard.sources.tables import (
+    read_campaigns,
+    read_order_exclusions,
+    read_payments,
+    read_payments_as_stored,
+    read_products,
+)
 
 
 def _pp(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]:
     return read_payments(spark, source), read_products(spark, source)
 
 
+def _ppce(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    return (read_payments(spark, source), read_products(spark, source), read_campaigns(spark, source),
+            read_order_exclusions(spark, source))
+
+
 # -- dashboard reports -------------------------------------------------------
 
 
@@ -72,3 +83,180 @@ def cohort_payments(spark: SparkSession, source: str) -> DataFrame:
 def trailing_window_payments(spark: SparkSession, source: str) -> DataFrame:
     """The payments the last-hour report counts."""
     return reports.trailing_window_payments(*_pp(spark, source))
+
+
+# -- configured campaigns ----------------------------------------------------
+
+
+def config_campaign_reports(spark: SparkSession, source: str) -> DataFrame:
+    """Daily report of every configured campaign, less its staff exclusions."""
+    return campaigns.config_campaign_reports(*_ppce(spark, source))
+
+
+def config_prior_to_date_reports(spark: SparkSession, source: str) -> DataFrame:
+    """Each prior campaign's report cut at the elapsed time of the campaign it is compared with."""
+    return campaigns.config_prior_to_date_reports(*_ppce(spark, source))
+
+
+def plan_mix_by_campaign(spark: SparkSession, source: str) -> DataFrame:
+    """Per-campaign scorecard of sales by plan type and cash per sale."""
+    return campaigns.plan_mix_by_campaign(*_ppce(spark, source))
+
+
+def exclusion_effect_by_campaign(spark: SparkSession, source: str) -> DataFrame:
+    """Orders, sales and cash removed from each campaign's report by staff exclusions."""
+    return campaigns.exclusion_effect_by_campaign(*_ppce(spark, source))
+
+
+def campaign_vs_prior_by_day(spark: SparkSession, source: str) -> DataFrame:
+    """Each campaign beside its prior one, day by day."""
+    return campaigns.campaign_vs_prior_by_day(*_ppce(spark, source))
+
+
+def campaign_pacing_by_hour(spark: SparkSession, source: str) -> DataFrame:
+    """Cumulative sales and cash by elapsed hour for each campaign and its prior."""
+    return campaigns.campaign_pacing_by_hour(*_ppce(spark, source))
+
+
+def instalment_followthrough(spark: SparkSession, source: str) -> DataFrame:
+    """Payments made and cash collected by each campaign's payment-plan orders."""
+    return campaigns.instalment_followthrough(*_ppce(spark, source))
+
+
+def cohort_refund_audit(spark: SparkSession, source: str) -> DataFrame:
+    """Refunds and small payments of each campaign's cohort orders."""
+    return campaigns.cohort_refund_audit(*_ppce(spark, source))
+
+
+def approx_sale_amount_quantiles(spark: SparkSession, source: str) -> DataFrame:
+    """Approximate median and 90th percentile of sale amounts per campaign."""
+    return campaigns.approx_sale_amount_quantiles(*_ppce(spark, source))
+
+
+def category_campaign_summary(spark: SparkSession, source: str) -> DataFrame:
+    """The current campaign's totals for every catalogue category."""
+    return campaigns.category_campaign_summary(*_pp(spark, source))
+
+
+def cross_segment_orders(spark: SparkSession, source: str) -> DataFrame:
+    """Orders that are a sale in both the new-product and the renewal reports."""
+    return campaigns.cross_segment_orders(*_pp(spark, source))
+
+
+# -- breakdowns of the current campaign ----------------------------------------
+
+
+def hourly_sales_report(spark: SparkSession, source: str) -> DataFrame:
+    """The current campaign report by hour."""
+    return views.hourly_sales_report(*_pp(spark, source))
+
+
+def like_for_like_prior_to_date(spark: SparkSession, source: str) -> DataFrame:
+    """The prior campaign to date, new products only."""
+    return views.like_for_like_prior_to_date(*_pp(spark, source))
+
+
+def cohort_order_ledger(spark: SparkSession, source: str) -> DataFrame:
+    """One line per order won in the current campaign."""
+    return views.cohort_order_ledger(*_pp(spark, source))
+
+
+def product_mix_report(spark: SparkSession, source: str) -> DataFrame:
+    """Current campaign sales and cash by product."""
+    return views.product_mix_report(*_pp(spark, source))
+
+
+def payment_method_mix(spark: SparkSession, source: str) -> DataFrame:
+    """Current campaign sales and cash by payment method and plan type."""
+    return views.payment_method_mix(*_pp(spark, source))
+
+
+def campaign_cash_reconciliation(spark: SparkSession, source: str) -> DataFrame:
+    """Per campaign day: qualifying cash against the cash the report counts."""
+    return views.campaign_cash_reconciliation(*_pp(spark, source))
+
+
+def orders_lost_to_null_time(spark: SparkSession, source: str) -> DataFrame:
+    """Orders whose first qualifying payment has no time."""
+    return views.orders_lost_to_null_time(*_pp(spark, source))
+
+
+# -- history -----------------------------------------------------------------
+
+
+def sales_by_day(spark: SparkSession, source: str) -> DataFrame:
+    """Daily sales and cash over all history."""
+    return history.sales_by_day(*_pp(spark, source))
+
+
+def sales_by_minute(spark: SparkSession, source: str) -> DataFrame:
+    """Per-minute sales and cash over all history."""
+    return history.sales_by_minute(*_pp(spark, source))
+
+
+def monthly_sales_history(spark: SparkSession, source: str) -> DataFrame:
+    """Monthly sales and cash per segment."""
+    return history.monthly_sales_history(*_pp(spark, source))
+
+
+def sliding_hour_sales(spark: SparkSession, source: str) -> DataFrame:
+    """Trailing-hour measures at every minute of a day."""
+    return history.sliding_hour_sales(*_pp(spark, source))
+
+
+def approx_daily_active_orders(spark: SparkSession, source: str) -> DataFrame:
+    """Payments and estimated distinct paying orders per day."""
+    return history.approx_daily_active_orders(*_pp(spark, source))
+
+
+# -- data quality -------------------------------------------------------------
+
+
+def late_payments_audit(spark: SparkSession, source: str) -> DataFrame:
+    """Payments loaded over an hour late or dated after loading."""
+    return audits.late_payments_audit(read_payments(spark, source))
+
+
+def unmatched_products_audit(spark: SparkSession, source: str) -> DataFrame:
+    """Payment product names the catalogue does not list exactly."""
+    return audits.unmatched_products_audit(*_pp(spark, source))
+
+
+def product_dimension_conflicts(spark: SparkSession, source: str) -> DataFrame:
+    """Catalogue products listed more than once."""
+    return audits.product_dimension_conflicts(read_products(spark, source))
+
+
+def payments_quality_profile(spark: SparkSession, source: str) -> DataFrame:
+    """Counts of each kind of dirty payment row."""
+    return audits.payments_quality_profile(*_pp(spark, source))
+
+
+def duplicate_payment_rows(spark: SparkSession, source: str) -> DataFrame:
+    """Payment ids loaded more than once."""
+    return audits.duplicate_payment_rows(read_payments_as_stored(spark, source))
+
+
+def exclusion_audit(spark: SparkSession, source: str) -> DataFrame:
+    """Whether each staff exclusion names a known order and repeats an earlier one."""
+    return audits.exclusion_audit(read_order_exclusions(spark, source), read_payments(spark, source))
+
+
+def renewal_product_flags(spark: SparkSession, source: str) -> DataFrame:
+    """Each catalogue product classified as renewal or new."""
+    return audits.renewal_product_flags(read_products(spark, source))
+
+
+def formatted_amounts(spark: SparkSession, source: str) -> DataFrame:
+    """Every payment amount in accounting text."""
+    return audits.formatted_amounts(read_payments(spark, source))
+
+
+def load_payments(spark: SparkSession, source: str) -> DataFrame:
+    """The payment fact table in its fixed typed schema, after a schema check."""
+    return read_payments(spark, source)
+
+
+def load_products(spark: SparkSession, source: str) -> DataFrame:
+    """The product catalogue in its fixed typed schema, after a schema check."""
+    return read_products(spark, source)

@@ -84,9 +84,11 @@ def _spec_frames(spark, specs: Sequence[CampaignSpec]) -> tuple[DataFrame, DataF
         T.StructField("start_date", T.DateType(), False),
         T.StructField("end_date", T.DateType(), False),
         T.StructField("exclusion_key", excl_type, True),
+        T.StructField("report_min_amount", T.DecimalType(18, 2), False),
     ])
     campaigns = spark.createDataFrame(
-        [(s.report_id, rank_ids[s.rank_key()], s.start, s.end, s.exclusion_key) for s in specs],
+        [(s.report_id, rank_ids[s.rank_key()], s.start, s.end, s.exclusion_key, Decimal(s.min_amount))
+         for s in specs],
         campaign_schema,
     )
     return ranks, campaigns
@@ -99,7 +101,9 @@ class CampaignCohorts:
     a campaign uses the rows whose key equals its ``exclusion_key``.
     ``bucket`` maps a payment time to the report's bucket (day by default).
     ``tag_rows`` keeps row tags so payment-level outputs can flag exactly one
-    row per sale.
+    row per sale. ``bounded`` drops payments dated after the last campaign day
+    at the scan (they can never be a cohort order's sale nor a report row);
+    pass False for outputs that follow cohort orders past their campaign.
     """
 
     def __init__(
@@ -111,6 +115,7 @@ class CampaignCohorts:
         bucket: Callable[[Column], Column] = day_of,
         payload: Sequence[str] = (),
         tag_rows: bool = False,
+        bounded: bool = True,
     ):
         if not specs:
             raise ValueError("at least one campaign is required")
@@ -130,9 +135,9 @@ class CampaignCohorts:
         ts = F.col("transaction_date")
         lowest_min = min(Decimal(s.min_amount) for s in self.specs)
         after_last_day = max(s.end for s in self.specs) + dt.timedelta(days=1)
-        scan = payments.where(
-            (F.col("amt") > F.lit(lowest_min)) & (ts.isNull() | (ts < start_of_day(date_lit(after_last_day))))
-        )
+        scan = payments.where(F.col("amt") > F.lit(lowest_min))
+        if bounded:
+            scan = scan.where(ts.isNull() | (ts < start_of_day(date_lit(after_last_day))))
         if tag_rows:
             scan = scan.withColumn(ROW_TAG, F.monotonically_increasing_id())
         catalogue = products.join(F.broadcast(self.ranks), "category").where(

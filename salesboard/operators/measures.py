@@ -21,10 +21,13 @@ from pyspark.sql import functions as F
 MEASURES = ("pif_sales", "pif_cash", "pp_sales", "pp_cash", "total_sales", "total_cash")
 COUNT_TYPE = "bigint"
 CASH_TYPE = "decimal(28,2)"
-ZERO_AMT = F.lit(0).cast("decimal(18,2)")
 TOTAL_LABEL = "Total"
 
 
+def zero_amt() -> Column:
+    return F.lit(0).cast("decimal(18,2)")
+
+
 def measure_type(name: str) -> str:
     return CASH_TYPE if name.endswith("_cash") else COUNT_TYPE
 
@@ -41,7 +44,7 @@ def measure_inputs(
         *keys, F.col(plan).alias("num_payments"), F.col(amount).alias("amt"), F.lit(0).alias("sales")
     )
     sales = sale_rows.select(
-        *keys, F.col(plan).alias("num_payments"), ZERO_AMT.alias("amt"), F.lit(1).alias("sales")
+        *keys, F.col(plan).alias("num_payments"), zero_amt().alias("amt"), F.lit(1).alias("sales")
     )
     return cash.unionByName(sales)
 
@@ -50,9 +53,9 @@ def measure_aggregates(plan: str = "num_payments", sales: str = "sales", amount:
     n, s, a = F.col(plan), F.col(sales), F.col(amount)
     return [
         F.sum(F.when(n == 1, s).otherwise(0)).cast(COUNT_TYPE).alias("pif_sales"),
-        F.sum(F.when(n == 1, a).otherwise(ZERO_AMT)).cast(CASH_TYPE).alias("pif_cash"),
+        F.sum(F.when(n == 1, a).otherwise(zero_amt())).cast(CASH_TYPE).alias("pif_cash"),
         F.sum(F.when(n > 1, s).otherwise(0)).cast(COUNT_TYPE).alias("pp_sales"),
-        F.sum(F.when(n > 1, a).otherwise(ZERO_AMT)).cast(CASH_TYPE).alias("pp_cash"),
+        F.sum(F.when(n > 1, a).otherwise(zero_amt())).cast(CASH_TYPE).alias("pp_cash"),
         F.sum(s).cast(COUNT_TYPE).alias("total_sales"),
         F.sum(a).cast(CASH_TYPE).alias("total_cash"),
     ]

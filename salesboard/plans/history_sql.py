@@ -1,0 +1,34 @@
+"""Plain SQL statements of what the history plans return, for cross-checking (DuckDB)."""
+
+from __future__ import annotations
+
+from salesboard.plans.reports_sql import MEASURE_SQL, qualified_cte
+
+SALES_BY_DAY_SQL = f"""with {qualified_cte("new")}
+select cast(transaction_date as date) as day, {MEASURE_SQL} from q group by 1"""
+
+SALES_BY_MINUTE_SQL = f"""with {qualified_cte("new")}
+select date_trunc('minute', transaction_date) as minute, {MEASURE_SQL}
+from q where transaction_date is not null group by 1"""
+
+MONTHLY_SALES_HISTORY_SQL = f"""with {qualified_cte("new", name="qn")}, {qualified_cte("renewal", name="qr")},
+both_segments as (select 'new' as segment, * from qn union all select 'renewal', * from qr)
+select segment, strftime(transaction_date, '%Y-%m') as month, {MEASURE_SQL}
+from both_segments where transaction_date is not null group by 1, 2"""
+
+SLIDING_HOUR_SALES_SQL = f"""with {qualified_cte("new")},
+grid as (
+  select m as minute_end
+  from range(timestamp '2025-07-30 00:00:00', timestamp '2025-07-31 00:00:00', interval 1 minute) r(m)
+)
+select g.minute_end,
+  cast(coalesce(sum(case when num_payments = 1 then sales else 0 end), 0) as bigint) as pif_sales,
+  cast(coalesce(sum(case when num_payments = 1 then amt else 0 end), 0) as decimal(28,2)) as pif_cash,
+  cast(coalesce(sum(case when num_payments > 1 then sales else 0 end), 0) as bigint) as pp_sales,
+  cast(coalesce(sum(case when num_payments > 1 then amt else 0 end), 0) as decimal(28,2)) as pp_cash,
+  cast(coalesce(sum(sales), 0) as bigint) as total_sales,
+  cast(coalesce(sum(amt), 0) as decimal(28,2)) as total_cash
+from grid g left join q
+  on q.transaction_date >= g.minute_end - interval 59 minute
+ and q.transaction_date < g.minute_end + interval 1 minute
+group by g.minute_end"""

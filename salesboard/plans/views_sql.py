@@ -1,0 +1,54 @@
+"""Plain SQL statements of what the campaign breakdown plans return, for cross-checking (DuckDB)."""
+
+from __future__ import annotations
+
+from salesboard.plans.reports_sql import cohort_payments_sql, cohort_report_sql, qualified_cte
+
+_CURRENT_ROWS = cohort_payments_sql("2025-07-25", "2025-07-30", "new")
+_PLAN = "case when num_payments = 1 then 'pif' when num_payments > 1 then 'pp' else 'other' end"
+
+HOURLY_SALES_REPORT_SQL = cohort_report_sql(
+    "2025-07-25", "2025-07-30", "new",
+    bucket="strftime(date_trunc('hour', transaction_date), '%Y-%m-%d %H:00:00')",
+)
+
+# With now = 2025-07-30 23:30:30 the aligned cutoff is 2024-08-08 23:30:30.
+LIKE_FOR_LIKE_PRIOR_TO_DATE_SQL = cohort_report_sql("2024-08-03", "2024-08-08", "new", cutoff="2024-08-08 23:30:30")
+
+COHORT_ORDER_LEDGER_SQL = f"""with rows as ({_CURRENT_ROWS})
+select r.id_order, s.transaction_date as sale_at, s.product as sale_product,
+       case when s.num_payments = 1 then 'pif' when s.num_payments > 1 then 'pp' else 'other' end as plan,
+       cast(count(*) as bigint) as payments, cast(sum(r.amt) as decimal(28,2)) as cash
+from rows r join (select * from rows where sales = 1) s on r.id_order = s.id_order
+group by r.id_order, s.transaction_date, s.product, s.num_payments"""
+
+PRODUCT_MIX_REPORT_SQL = f"""with rows as ({_CURRENT_ROWS})
+select product, cast(sum(sales) as bigint) as sales, cast(sum(amt) as decimal(28,2)) as cash,
+       cast(count(*) as bigint) as payments
+from rows group by product"""
+
+PAYMENT_METHOD_MIX_SQL = f"""with rows as ({_CURRENT_ROWS})
+select payment_method, {_PLAN} as plan, cast(sum(sales) as bigint) as sales,
+       cast(sum(amt) as decimal(28,2)) as cash
+from rows group by 1, 2"""
+
+CAMPAIGN_CASH_RECONCILIATION_SQL = f"""with {qualified_cte("new")},
+rows as ({_CURRENT_ROWS}),
+days as (select cast(d as date) as day from range(date '2025-07-25', date '2025-07-31', interval 1 day) r(d)),
+a as (select cast(transaction_date as date) as day, sum(amt) as all_cash,
+             sum(case when id_order is null then amt end) as null_cash from q group by 1),
+c as (select cast(transaction_date as date) as day, sum(amt) as cohort_cash from rows group by 1)
+select days.day,
+       cast(coalesce(a.all_cash, 0) as decimal(28,2)) as all_cash,
+       cast(coalesce(c.cohort_cash, 0) as decimal(28,2)) as cohort_cash,
+       cast(coalesce(a.null_cash, 0) as decimal(28,2)) as null_order_cash,
+       cast(coalesce(a.all_cash, 0) - coalesce(c.cohort_cash, 0) - coalesce(a.null_cash, 0) as decimal(28,2))
+         as other_cash
+from days left join a using (day) left join c using (day)"""
+
+ORDERS_LOST_TO_NULL_TIME_SQL = f"""with {qualified_cte("all")}
+select q.id_order, cast(count(*) as bigint) as qualified_rows, cast(sum(q.amt) as decimal(28,2)) as cash,
+       min(q.transaction_date) as first_dated_at
+from q
+where q.id_order in (select id_order from q where sales = 1 and transaction_date is null and id_order is not null)
+group by q.id_order"""

@@ -96,11 +96,11 @@ def _lossless(src: T.DataType, dst: T.DataType) -> bool:
     return False
 
 
-def conform(df: DataFrame, fields: tuple[Field, ...], table: str) -> DataFrame:
+def conform(df: DataFrame, fields: tuple[Field, ...], table: str, keep_extra: bool = False) -> DataFrame:
     """Check ``df``'s schema against ``fields`` and cast to the declared types.
 
     Optional fields that are absent come back as typed NULLs; extra source
-    columns are dropped.
+    columns are dropped unless ``keep_extra``.
     """
     stored = {f.name: f.dataType for f in df.schema.fields}
     problems = []
@@ -123,6 +123,9 @@ def conform(df: DataFrame, fields: tuple[Field, ...], table: str) -> DataFrame:
         else F.lit(None).cast(f.dtype).alias(f.name)
         for f in fields
     ]
+    if keep_extra:
+        declared = {f.name for f in fields}
+        cols += [F.col(c) for c in df.columns if c not in declared]
     return df.select(*cols)
 
 
@@ -140,6 +143,11 @@ def read_payments(spark: SparkSession, source: str) -> DataFrame:
     return read_table(spark, source, "payments", PAYMENTS)
 
 
+def read_payments_as_stored(spark: SparkSession, source: str) -> DataFrame:
+    """The payment fact table with declared types checked and every stored column kept."""
+    return conform(spark.read.parquet(table_path(source, "payments")), PAYMENTS, "payments", keep_extra=True)
+
+
 def read_products(spark: SparkSession, source: str) -> DataFrame:
     """The product catalogue, rows kept exactly as stored."""
     return read_table(spark, source, "products", PRODUCTS)
