@@ -8,12 +8,16 @@ for other campaigns, dates or sources.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
-from salesboard.plans import audits, campaigns, history, reports, views
+from salesboard.plans import audits, campaigns, feed, history, reports, views
+from salesboard.sources.storage import CommittedTable, run_token, work_path
 from salesboard.sources.tables import (
     read_campaigns,
     read_order_exclusions,
+    read_payment_feed,
     read_payments,
     read_payments_as_stored,
     read_products,
@@ -260,3 +264,46 @@ def load_payments(spark: SparkSession, source: str) -> DataFrame:
 def load_products(spark: SparkSession, source: str) -> DataFrame:
     """The product catalogue in its fixed typed schema, after a schema check."""
     return read_products(spark, source)
+
+
+# -- live checkout feed -------------------------------------------------------
+
+
+def _messages(spark: SparkSession, source: str) -> DataFrame:
+    return feed.parse_messages(read_payment_feed(spark, source))
+
+
+def ingest_payment_feed(spark: SparkSession, source: str) -> DataFrame:
+    """Parse the feed, write the typed table and the quarantine, and return the typed table as written."""
+    messages = _messages(spark, source)
+    run = work_path(spark, "payment_feed_ingest", run_token())
+    feed.quarantine(messages).write.parquet(f"{run}/quarantine")
+    feed.typed_payments(messages).write.parquet(f"{run}/typed")
+    return spark.read.parquet(f"{run}/typed")
+
+
+def feed_quarantine_summary(spark: SparkSession, source: str) -> DataFrame:
+    """Rejected feed messages counted by reason."""
+    return feed.quarantine_summary(_messages(spark, source))
+
+
+def merge_feed_into_payments(spark: SparkSession, source: str) -> DataFrame:
+    """Payments plus the feed payments the warehouse lacks; re-running inserts nothing twice."""
+    table = feed_merge_table(spark, source)
+    return feed.merge_missing(read_payments(spark, source), feed.typed_payments(_messages(spark, source)), table)
+
+
+def feed_warehouse_reconciliation(spark: SparkSession, source: str) -> DataFrame:
+    """Each feed payment against its warehouse copies."""
+    return feed.reconcile(read_payments(spark, source), feed.typed_payments(_messages(spark, source)))
+
+
+def approx_feed_latency_quantiles(spark: SparkSession, source: str) -> DataFrame:
+    """Approximate median and 95th-percentile feed delay per hour of arrival."""
+    return feed.latency_quantiles(_messages(spark, source))
+
+
+def feed_merge_table(spark: SparkSession, source: str) -> CommittedTable:
+    """The committed table of feed payments inserted into the payments of ``source``."""
+    key = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:16]
+    return CommittedTable(spark, work_path(spark, "merged_feed_payments", key))

@@ -65,3 +65,21 @@ def test_matches_sql(spark, request, tables, name):
     tables_dir = request.getfixturevalue(tables)
     got = getattr(jobs, name)(spark, tables_dir).collect()
     assert_same_rows(got, sql_rows(tables_dir, CASES[name]), name)
+
+
+FEED_CASES = {
+    "ingest_payment_feed": "INGEST_PAYMENT_FEED_SQL",
+    "feed_quarantine_summary": "FEED_QUARANTINE_SUMMARY_SQL",
+    "feed_warehouse_reconciliation": "FEED_WAREHOUSE_RECONCILIATION_SQL",
+    "merge_feed_into_payments": "MERGE_FEED_INTO_PAYMENTS_SQL",
+}
+
+
+@pytest.mark.parametrize("name", sorted(FEED_CASES))
+@pytest.mark.parametrize("tables", ["small_tables", "odd_tables"])
+def test_feed_matches_sql(spark, request, tables, name):
+    from salesboard.plans import feed_sql
+
+    tables_dir = request.getfixturevalue(tables)
+    got = getattr(jobs, name)(spark, tables_dir).collect()
+    assert_same_rows(got, sql_rows(tables_dir, getattr(feed_sql, FEED_CASES[name])), name)
