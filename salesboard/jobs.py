@@ -12,8 +12,9 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesboard.plans import audits, campaigns, feed, history, reports, views
-from salesboard.sources.storage import CommittedTable, run_token, work_path
+from salesboard import config
+from salesboard.plans import audits, campaigns, feed, history, refresh, reports, views
+from salesboard.sources.storage import CommittedTable, run_token, work_path, write_partitions
 from salesboard.sources.tables import (
     read_campaigns,
     read_order_exclusions,
@@ -21,6 +22,7 @@ from salesboard.sources.tables import (
     read_payments,
     read_payments_as_stored,
     read_products,
+    read_refresh_runs,
 )
 
 
@@ -303,7 +305,58 @@ def approx_feed_latency_quantiles(spark: SparkSession, source: str) -> DataFrame
     return feed.latency_quantiles(_messages(spark, source))
 
 
+def _source_key(source: str) -> str:
+    return hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:16]
+
+
 def feed_merge_table(spark: SparkSession, source: str) -> CommittedTable:
     """The committed table of feed payments inserted into the payments of ``source``."""
-    key = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:16]
-    return CommittedTable(spark, work_path(spark, "merged_feed_payments", key))
+    return CommittedTable(spark, work_path(spark, "merged_feed_payments", _source_key(source)))
+
+
+# -- dashboard refreshes ----------------------------------------------------------
+
+
+def snapshot_table(spark: SparkSession, source: str) -> CommittedTable:
+    """The published dashboard snapshot for the tables of ``source``."""
+    return CommittedTable(spark, work_path(spark, "dashboard_snapshot", _source_key(source)))
+
+
+def refresh_run_clock(spark: SparkSession, source: str) -> DataFrame:
+    """Local time, stamp, elapsed seconds and aligned prior cutoff of every refresh run."""
+    return refresh.refresh_run_clock(read_refresh_runs(spark, source))
+
+
+def dashboard_refresh(spark: SparkSession, source: str) -> DataFrame:
+    """All five reports for one moment from one input snapshot, published as a whole."""
+    return refresh.dashboard_refresh(*_pp(spark, source), config.default_now_utc(),
+                                     snapshot_table(spark, source))
+
+
+def publish_report_snapshot(spark: SparkSession, source: str) -> DataFrame:
+    """Replace the current campaign report's rows in the published snapshot."""
+    return refresh.publish_report(*_pp(spark, source), "campaign", config.default_now_utc(),
+                                  snapshot_table(spark, source))
+
+
+def report_revisions_by_load_time(spark: SparkSession, source: str) -> DataFrame:
+    """The current campaign report as shown at every refresh, from payments loaded by then."""
+    return refresh.report_revisions_by_load_time(*_pp(spark, source), read_refresh_runs(spark, source))
+
+
+def refresh_replay_prior_to_date(spark: SparkSession, source: str) -> DataFrame:
+    """The prior campaign's to-date totals at every refresh."""
+    return refresh.refresh_replay_prior_to_date(*_pp(spark, source), read_refresh_runs(spark, source))
+
+
+def refresh_replay_trailing_hour(spark: SparkSession, source: str) -> DataFrame:
+    """The last-hour totals at every refresh."""
+    return refresh.refresh_replay_trailing_hour(*_pp(spark, source), read_refresh_runs(spark, source))
+
+
+def dashboard_history_backfill(spark: SparkSession, source: str) -> DataFrame:
+    """Rebuild every past refresh's snapshot; written partitioned by run, each run replacing only its own."""
+    path = work_path(spark, "dashboard_history", _source_key(source))
+    history_rows = refresh.dashboard_history(*_pp(spark, source), read_refresh_runs(spark, source))
+    write_partitions(history_rows, path, "run_id")
+    return spark.read.parquet(path).select("run_id", *refresh.SNAPSHOT_COLUMNS)

@@ -83,3 +83,36 @@ def test_feed_matches_sql(spark, request, tables, name):
     tables_dir = request.getfixturevalue(tables)
     got = getattr(jobs, name)(spark, tables_dir).collect()
     assert_same_rows(got, sql_rows(tables_dir, getattr(feed_sql, FEED_CASES[name])), name)
+
+
+REPLAY_CASES = {
+    "refresh_run_clock": "REFRESH_RUN_CLOCK_SQL",
+    "report_revisions_by_load_time": "REPORT_REVISIONS_BY_LOAD_TIME_SQL",
+    "refresh_replay_prior_to_date": "REFRESH_REPLAY_PRIOR_TO_DATE_SQL",
+    "refresh_replay_trailing_hour": "REFRESH_REPLAY_TRAILING_HOUR_SQL",
+}
+
+
+@pytest.mark.parametrize("name", sorted(REPLAY_CASES))
+@pytest.mark.parametrize("tables", ["small_tables", "odd_tables"])
+def test_replay_matches_sql(spark, request, tables, name):
+    from salesboard.plans import refresh_sql
+
+    tables_dir = request.getfixturevalue(tables)
+    got = getattr(jobs, name)(spark, tables_dir).collect()
+    assert_same_rows(got, sql_rows(tables_dir, getattr(refresh_sql, REPLAY_CASES[name])), name)
+
+
+SNAPSHOT_CASES = {
+    "dashboard_refresh": "DASHBOARD_REFRESH_SQL",
+    "publish_report_snapshot": "PUBLISH_REPORT_SNAPSHOT_SQL",
+    "dashboard_history_backfill": "DASHBOARD_HISTORY_BACKFILL_SQL",
+}
+
+
+@pytest.mark.parametrize("name", sorted(SNAPSHOT_CASES))
+def test_snapshot_matches_sql(spark, small_tables, name):
+    from salesboard.plans import refresh_sql
+
+    got = getattr(jobs, name)(spark, small_tables).collect()
+    assert_same_rows(got, sql_rows(small_tables, getattr(refresh_sql, SNAPSHOT_CASES[name])), name)
