@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesboard import config
 from salesboard.plans import audits, campaigns, feed, history, refresh, reports, views
+from salesboard.streaming import feed as feed_stream
+from salesboard.streaming import payments as payment_streams
+from salesboard.streaming.sources import payment_feed_stream, payments_stream
 from salesboard.sources.storage import CommittedTable, run_token, work_path, write_partitions
 from salesboard.sources.tables import (
     read_campaigns,
@@ -360,3 +363,95 @@ def dashboard_history_backfill(spark: SparkSession, source: str) -> DataFrame:
     history_rows = refresh.dashboard_history(*_pp(spark, source), read_refresh_runs(spark, source))
     write_partitions(history_rows, path, "run_id")
     return spark.read.parquet(path).select("run_id", *refresh.SNAPSHOT_COLUMNS)
+
+
+# -- streams -------------------------------------------------------------------------
+#
+# Each stream job runs its streaming query over the files present in the table
+# folder (availableNow trigger), with its checkpoint and state kept in the work
+# folder under a key of the source, so running it again continues from where
+# the previous run stopped. Deployed continuously, the same queries take a
+# processing-time trigger instead.
+
+RUN_ONCE = {"availableNow": True}
+
+
+def _stream_dirs(spark: SparkSession, name: str, source: str) -> tuple[str, str]:
+    base = work_path(spark, "streams", name, _source_key(source))
+    return f"{base}/state", f"{base}/checkpoint"
+
+
+def stream_first_payments(spark: SparkSession, source: str) -> DataFrame:
+    """Each order's first qualifying payment, kept current from the payment stream."""
+    state, checkpoint = _stream_dirs(spark, "first_payments", source)
+    query = payment_streams.start_first_payments(payments_stream(spark, source), read_products(spark, source),
+                                                 state, checkpoint, trigger=RUN_ONCE)
+    query.awaitTermination()
+    return payment_streams.read_first_payments(spark, state)
+
+
+def stream_campaign_sales(spark: SparkSession, source: str) -> DataFrame:
+    """The current campaign's daily report, republished after every micro-batch."""
+    state, checkpoint = _stream_dirs(spark, "campaign_sales", source)
+    published = CommittedTable(spark, f"{state}/published")
+    products = read_products(spark, source)
+    spec, _ = payment_streams.single_campaign_spec("new")
+    query = payment_streams.start_campaign_reports(payments_stream(spark, source), products, [spec],
+                                                   f"{state}/payments", published, checkpoint, trigger=RUN_ONCE)
+    query.awaitTermination()
+    if not published.exists():
+        payment_streams.publish_campaign_reports(
+            payment_streams.BatchParts(spark, f"{state}/payments", payment_streams.PAYMENT_ROWS).read(),
+            products, [spec], published)
+    return payment_streams.read_campaign_reports(published)
+
+
+def stream_config_campaign_reports(spark: SparkSession, source: str) -> DataFrame:
+    """Every configured campaign's daily report, republished after every micro-batch."""
+    state, checkpoint = _stream_dirs(spark, "config_campaign_reports", source)
+    published = CommittedTable(spark, f"{state}/published")
+    products = read_products(spark, source)
+    specs = campaigns.campaign_specs(read_campaigns(spark, source))
+    exclusions = campaigns.campaign_exclusions(read_order_exclusions(spark, source))
+    query = payment_streams.start_campaign_reports(payments_stream(spark, source), products, specs,
+                                                   f"{state}/payments", published, checkpoint, trigger=RUN_ONCE,
+                                                   exclusions=exclusions, key_name="campaign_id")
+    query.awaitTermination()
+    if not published.exists():
+        payment_streams.publish_campaign_reports(
+            payment_streams.BatchParts(spark, f"{state}/payments", payment_streams.PAYMENT_ROWS).read(),
+            products, specs, published, exclusions, "campaign_id")
+    return payment_streams.read_campaign_reports(published, "campaign_id")
+
+
+def stream_recent_sales(spark: SparkSession, source: str) -> DataFrame:
+    """The trailing-hour report read at the default moment, from the payments streamed so far."""
+    state, checkpoint = _stream_dirs(spark, "recent_sales", source)
+    products = read_products(spark, source)
+    query = payment_streams.start_recent_sales(payments_stream(spark, source), products, state, checkpoint,
+                                               trigger=RUN_ONCE)
+    query.awaitTermination()
+    return payment_streams.read_recent_sales(spark, state, products, config.DEFAULT_NOW)
+
+
+def stream_dashboard_refresh(spark: SparkSession, source: str) -> DataFrame:
+    """All five reports republished on each trigger; this run's trigger time is the default moment."""
+    state, checkpoint = _stream_dirs(spark, "dashboard", source)
+    published = CommittedTable(spark, f"{state}/published")
+    products = read_products(spark, source)
+    query = payment_streams.start_dashboard(payments_stream(spark, source), products, f"{state}/payments",
+                                            published, checkpoint, trigger=RUN_ONCE,
+                                            clock=config.default_now_utc)
+    query.awaitTermination()
+    parts = payment_streams.BatchParts(spark, f"{state}/payments", payment_streams.PAYMENT_ROWS)
+    payment_streams.publish_dashboard(parts, products, published, config.default_now_utc())
+    return payment_streams.read_dashboard(published)
+
+
+def stream_ingest_payment_feed(spark: SparkSession, source: str) -> DataFrame:
+    """Typed feed payments from continuous ingestion, one per payment id."""
+    state, checkpoint = _stream_dirs(spark, "feed_ingest", source)
+    query = feed_stream.start_feed_ingest(payment_feed_stream(spark, source), f"{state}/typed",
+                                          f"{state}/quarantine", checkpoint, trigger=RUN_ONCE)
+    query.awaitTermination()
+    return feed_stream.read_typed_feed(spark, f"{state}/typed")
