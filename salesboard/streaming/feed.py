@@ -1,15 +1,17 @@
 """Continuous ingestion of the checkout feed.
 
 Each micro-batch is parsed like the batch job; invalid messages go to the
-quarantine parts, and valid payments whose id an earlier batch already wrote
-are dropped, so a payment keeps the copy with the smallest offset when the
-feed is read in offset order. Parts are written per batch id, so a replayed
-batch replaces its own output.
+quarantine parts. A valid payment is written only when no earlier batch holds
+the same payment id with a smaller offset, and readers keep the smallest
+offset per id, so the result is exact even when copies arrive out of offset
+order. Parts are written per batch id, so a replayed batch replaces its own
+output.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -38,15 +40,23 @@ def start_feed_ingest(stream: DataFrame, typed_root: str, quarantine_root: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         messages = parse_messages(batch, zone)
         bad_parts.write(quarantine(messages), batch_id)
-        seen = typed_parts.read(before_batch=batch_id).select("payment_id")
-        typed_parts.write(typed_payments(messages).join(seen, "payment_id", "left_anti"), batch_id)
+        seen = (typed_parts.read(before_batch=batch_id).groupBy("payment_id")
+                .agg(F.min("feed_offset").alias("seen_offset")))
+        fresh = typed_payments(messages).join(seen, "payment_id", "left").where(
+            F.col("seen_offset").isNull() | (F.col("feed_offset") < F.col("seen_offset")))
+        typed_parts.write(fresh, batch_id)
 
     return (stream.writeStream.queryName("feed_ingest").foreachBatch(handle)
             .option("checkpointLocation", checkpoint).trigger(**trigger).start())
 
 
 def read_typed_feed(spark, typed_root: str) -> DataFrame:
-    return BatchParts(spark, typed_root, TYPED_SCHEMA).read()
+    """One row per payment id: the copy with the smallest offset among all batches."""
+    parts = BatchParts(spark, typed_root, TYPED_SCHEMA).read()
+    fields = [c for c in TYPED_SCHEMA.fieldNames() if c not in ("payment_id", "feed_offset")]
+    first = parts.groupBy("payment_id").agg(F.min(F.struct("feed_offset", *fields)).alias("f"))
+    return first.select("payment_id", *[F.col(f"f.{c}").alias(c) for c in fields],
+                        F.col("f.feed_offset").alias("feed_offset"))
 
 
 def read_quarantine(spark, quarantine_root: str) -> DataFrame:
