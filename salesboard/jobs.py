@@ -13,7 +13,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from salesboard import config
-from salesboard.plans import audits, campaigns, feed, history, refresh, reports, views
+from salesboard.plans import audits, campaigns, feed, forecast, history, refresh, reports, views
 from salesboard.streaming import feed as feed_stream
 from salesboard.streaming import payments as payment_streams
 from salesboard.streaming.sources import payment_feed_stream, payments_stream
@@ -317,6 +317,11 @@ def feed_merge_table(spark: SparkSession, source: str) -> CommittedTable:
     return CommittedTable(spark, work_path(spark, "merged_feed_payments", _source_key(source)))
 
 
+def campaign_total_forecast(spark: SparkSession, source: str) -> DataFrame:
+    """Forecast final sales and cash of each running campaign at every refresh, from its pacing."""
+    return forecast.campaign_total_forecast(*_ppce(spark, source), read_refresh_runs(spark, source))
+
+
 # -- dashboard refreshes ----------------------------------------------------------
 
 
