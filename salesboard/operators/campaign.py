@@ -33,8 +33,8 @@ from pyspark.sql import types as T
 
 from salesboard.functions.text import in_segment
 from salesboard.functions.timefn import date_lit, day_of, start_of_day
-from salesboard.operators.measures import measure_inputs, summarize, with_total_rows
-from salesboard.operators.payments import CATALOGUE_TAG, ROW_TAG, TAGS, sale_key
+from salesboard.operators.measures import TOTAL_LABEL, summarize_with_totals
+from salesboard.operators.payments import CATALOGUE_TAG, ROW_TAG, SALE_ORDER, TAGS, sale_key
 from salesboard.operators.sizing import broadcast_if_small
 
 
@@ -133,6 +133,8 @@ class CampaignCohorts:
         )
 
         ts = F.col("transaction_date")
+        self.first_day = min(s.start for s in self.specs)
+        self.last_day = max(s.end for s in self.specs)
         lowest_min = min(Decimal(s.min_amount) for s in self.specs)
         after_last_day = max(s.end for s in self.specs) + dt.timedelta(days=1)
         scan = payments.where(F.col("amt") > F.lit(lowest_min))
@@ -202,26 +204,59 @@ class CampaignCohorts:
 
     # -- reports ----------------------------------------------------------
     def measure_inputs(self, apply_exclusions: bool = True) -> DataFrame:
-        b = self.bucket
-        cash = self.cohort_rows(apply_exclusions).select(
-            "report_id", b(F.col("transaction_date")).alias("bucket"), "num_payments", "amt"
+        """``report_id, bucket, num_payments, amt, sales, rows`` in one pass over the cohort payments.
+
+        In-range payments are first collapsed to distinct rows with their copy
+        count (map-side, so a heavily copied payment never gathers in one
+        task), then joined to every order's sale on ``(spec_id, id_order)`` --
+        the partitioning the sale aggregate already has, so only the small
+        in-range side is shuffled. The one distinct row that equals its order's
+        sale carries the sale; cash is the amount times the copy count.
+        """
+        ts = F.col("transaction_date")
+        distinct_rows = (
+            self.rows.where(F.col("id_order").isNotNull()
+                            & (ts >= start_of_day(date_lit(self.first_day)))
+                            & (ts < start_of_day(date_lit(self.last_day + dt.timedelta(days=1)))))
+            .groupBy("spec_id", "id_order", *SALE_ORDER)
+            .agg(F.count("*").alias("copies"))
         )
-        sales = self.cohort(apply_exclusions).select(
+        sales = self.sales().where(F.col("sale.transaction_date").isNotNull())
+        joined = (
+            distinct_rows.join(sales, ["spec_id", "id_order"])
+            .join(self.campaigns, "spec_id")
+            .where(day_of(ts).between(F.col("start_date"), F.col("end_date"))
+                   & day_of(F.col("sale.transaction_date")).between(F.col("start_date"), F.col("end_date")))
+        )
+        if apply_exclusions and self.exclusions is not None:
+            joined = joined.join(self.exclusions, ["exclusion_key", "id_order"], "left_anti")
+        is_sale = F.lit(True)
+        for c in SALE_ORDER:
+            is_sale = is_sale & F.col(c).eqNullSafe(F.col(f"sale.{c}"))
+        return joined.select(
             "report_id",
-            b(F.col("sale.transaction_date")).alias("bucket"),
-            F.col("sale.num_payments").alias("num_payments"),
+            self.bucket(ts).alias("bucket"),
+            "num_payments",
+            (F.col("amt") * F.col("copies")).cast("decimal(28,2)").alias("amt"),
+            is_sale.cast("int").alias("sales"),
         )
-        return measure_inputs(cash, sales, ["report_id", "bucket"])
+
+    def reports(self, apply_exclusions: bool = True) -> DataFrame:
+        """Bucket rows plus one ``Total`` row per report (zeros when it has no rows).
+
+        Bucket rows and totals come from one ``rollup`` over the measure
+        inputs; one zero row per report guarantees every report its total.
+        """
+        return summarize_with_totals(self.measure_inputs(apply_exclusions), ["report_id"],
+                                     self.campaigns.select("report_id"))
 
     def bucket_measures(self, apply_exclusions: bool = True) -> DataFrame:
-        """One row per report and bucket with rows: ``report_id, bucket, measures``."""
-        return summarize(self.measure_inputs(apply_exclusions), ["report_id", "bucket"])
+        """One row per report and bucket with rows (bucket as text)."""
+        return self.reports(apply_exclusions).where(F.col("bucket") != F.lit(TOTAL_LABEL))
 
-    def reports(self, apply_exclusions: bool = True) -> DataFrame:
-        """Bucket rows plus one ``Total`` row per report (zeros when it has no rows)."""
-        return with_total_rows(
-            self.bucket_measures(apply_exclusions), ["report_id"], self.campaigns.select("report_id")
-        )
+    def totals(self, apply_exclusions: bool = True) -> DataFrame:
+        """One total row per report: ``report_id`` and the measures."""
+        return self.reports(apply_exclusions).where(F.col("bucket") == F.lit(TOTAL_LABEL)).drop("bucket")
 
 
 def exclusion_list(spark, ids: Sequence[str], key: object = None) -> DataFrame:

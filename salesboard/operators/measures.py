@@ -104,6 +104,48 @@ def with_total_rows(
     return body.unionByName(total_rows(body, group_keys, groups, bucket))
 
 
+def summarize_with_totals(
+    inputs: DataFrame,
+    group_keys: Sequence[str] = (),
+    groups: DataFrame | None = None,
+    bucket: str = "bucket",
+) -> DataFrame:
+    """Bucket rows and ``Total`` rows from a single ``rollup`` over the measure inputs.
+
+    ``inputs`` has ``group_keys``, ``bucket`` and the measure input columns;
+    bucket rows with a NULL bucket are dropped, so buckets must not be NULL.
+    One zero row per group (from ``groups``, or a single row when there are no
+    group keys) makes every group's total present even without input rows.
+    Returns ``group_keys, bucket`` (text) and the six measures.
+    """
+    spark = inputs.sparkSession
+    bucket_type = inputs.schema[bucket].dataType
+    zero_cols = [
+        F.lit(None).cast(bucket_type).alias(bucket), F.lit(None).cast("int").alias("num_payments"),
+        zero_amt().alias("amt"), F.lit(0).alias("sales"),
+    ]
+    if group_keys:
+        if groups is None:
+            raise ValueError("groups are needed to give every group a total row")
+        pads = groups.select(*group_keys, *zero_cols)
+    else:
+        pads = spark.range(1).select(*zero_cols)
+    data = inputs.select(*group_keys, bucket, "num_payments", F.col("amt").cast("decimal(28,2)").alias("amt"),
+                         "sales")
+    rolled = data.unionByName(pads.withColumn("amt", F.col("amt").cast("decimal(28,2)"))).rollup(
+        *group_keys, bucket
+    ).agg(*measure_aggregates(), F.grouping(bucket).alias("_total"),
+          *([F.grouping(group_keys[0]).alias("_all")] if group_keys else []))
+    keep = (F.col("_total") == 1) | F.col(bucket).isNotNull()
+    if group_keys:
+        keep = keep & (F.col("_all") == 0)
+    return rolled.where(keep).select(
+        *group_keys,
+        F.when(F.col("_total") == 1, F.lit(TOTAL_LABEL)).otherwise(F.col(bucket).cast("string")).alias(bucket),
+        *MEASURES,
+    )
+
+
 def in_display_order(report: DataFrame, group_keys: Sequence[str] = (), newest_first: bool = False,
                      bucket: str = "bucket") -> DataFrame:
     """Buckets oldest (or newest) first within each group, the total row last."""

@@ -17,7 +17,7 @@ from salesboard import config
 from salesboard.functions.text import strip_blanks
 from salesboard.functions.timefn import elapsed_seconds, start_of_day
 from salesboard.operators.campaign import CampaignCohorts, CampaignSpec
-from salesboard.operators.measures import MEASURES, in_display_order, total_rows
+from salesboard.operators.measures import MEASURES, in_display_order
 from salesboard.operators.payments import sale_key
 from salesboard.operators.sizing import collect_small
 from salesboard.plans.reports import aligned_cutoff
@@ -89,8 +89,7 @@ def _empty_campaign_report(payments: DataFrame) -> DataFrame:
 
 def _totals(cohorts: CampaignCohorts, apply_exclusions: bool = True) -> DataFrame:
     """One total row per campaign (zeros when it has no rows): ``report_id`` and the measures."""
-    return total_rows(cohorts.bucket_measures(apply_exclusions), ["report_id"],
-                      cohorts.campaigns.select("report_id")).drop("bucket")
+    return cohorts.totals(apply_exclusions)
 
 
 def plan_mix_by_campaign(payments, products, campaigns, order_exclusions) -> DataFrame:
@@ -153,7 +152,7 @@ def _campaign_pairs(campaigns: DataFrame) -> DataFrame:
 def campaign_vs_prior_by_day(payments, products, campaigns, order_exclusions) -> DataFrame:
     """Each campaign beside its prior, day 1 against day 1."""
     measures = _cohorts(payments, products, campaigns, order_exclusions).bucket_measures()
-    days = measures.select(F.col("report_id"), F.col("bucket").alias("day"), "total_sales", "total_cash")
+    days = measures.select(F.col("report_id"), F.col("bucket").cast("date").alias("day"), "total_sales", "total_cash")
     pairs = _campaign_pairs(campaigns)
     length = F.greatest(F.datediff("end_date", "start_date"), F.datediff("prior_end", "prior_start")) + 1
     grid = pairs.select(

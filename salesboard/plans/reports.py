@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from salesboard import config
 from salesboard.functions.timefn import day_of, minute_of, ntz, shift_minutes
 from salesboard.operators.campaign import CampaignCohorts, CampaignSpec, exclusion_list
-from salesboard.operators.measures import MEASURES, in_display_order, measure_inputs, summarize, with_total_rows
+from salesboard.operators.measures import MEASURES, in_display_order, measure_inputs, summarize_with_totals
 from salesboard.operators.payments import (
     QUALIFIED_COLUMNS,
     first_payments,
@@ -200,8 +200,7 @@ def last_hour_sales(
     """
     window = TrailingWindow(payments, products, now=now, minutes=minutes, segment=segment,
                             category=category, min_amount=min_amount)
-    report = with_total_rows(summarize(window.measure_inputs(), ["bucket"]))
-    return in_display_order(report, newest_first=True)
+    return in_display_order(summarize_with_totals(window.measure_inputs()), newest_first=True)
 
 
 def trailing_window_payments(
