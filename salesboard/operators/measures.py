@@ -148,9 +148,14 @@ def summarize_with_totals(
 
 def in_display_order(report: DataFrame, group_keys: Sequence[str] = (), newest_first: bool = False,
                      bucket: str = "bucket") -> DataFrame:
-    """Buckets oldest (or newest) first within each group, the total row last."""
+    """Buckets oldest (or newest) first within each group, the total row last.
+
+    A finished report has one row per bucket (days, hours or minutes of a
+    campaign), so it is sorted in a single partition; a global ``orderBy``
+    would add a sampling job for range partitioning.
+    """
     b = F.col(bucket)
-    return report.orderBy(
+    return report.coalesce(1).sortWithinPartitions(
         *[F.col(k).asc_nulls_first() for k in group_keys],
         (b == TOTAL_LABEL).asc(),
         b.desc() if newest_first else b.asc(),

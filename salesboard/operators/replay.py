@@ -13,8 +13,8 @@ cumulatively over the (small) grid of slots, buckets and plan classes:
 * cohort membership and cash follow from that, and only their changes are
   emitted.
 
-Refresh times are assigned to slots with a binary search (``Bucketizer``) over
-the sorted distinct times, which come from the small refresh-runs table.
+Refresh times come from the small refresh-runs table; values are assigned to
+slots through a broadcast lookup keyed by wall-clock hour.
 """
 
 from __future__ import annotations
@@ -22,29 +22,14 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesboard.functions.timefn import EPOCH_NTZ, day_of, ntz
+from salesboard.functions.timefn import day_of, hour_of, ntz
 from salesboard.operators.measures import CASH_TYPE, COUNT_TYPE, MEASURES, total_rows
 from salesboard.operators.payments import sale_key
 from salesboard.operators.sizing import collect_small
 
-_EPOCH = dt.datetime(1970, 1, 1)
-
-
-def ntz_micros(ts: Column) -> Column:
-    """Microseconds from the epoch of a wall-clock time, as a double (exact below 2**53)."""
-    iv = ts - ntz(EPOCH_NTZ)
-    whole = (
-        F.extract(F.lit("DAY"), iv).cast("decimal(20,0)") * F.lit(86_400_000_000)
-        + F.extract(F.lit("HOUR"), iv).cast("decimal(20,0)") * F.lit(3_600_000_000)
-        + F.extract(F.lit("MINUTE"), iv).cast("decimal(20,0)") * F.lit(60_000_000)
-    )
-    return (whole + F.extract(F.lit("SECOND"), iv) * F.lit(1_000_000)).cast("double")
-
-
 def plan_class(n: Column) -> Column:
     """1 paid in full, 2 payment plan, 0 other (NULL, zero or negative plans)."""
     return F.when(n == 1, F.lit(1)).when(n > 1, F.lit(2)).otherwise(F.lit(0))
@@ -54,6 +39,10 @@ class RefreshSlots:
     """The distinct refresh times, in order; slot ``k`` is the ``k``-th time.
 
     ``runs`` needs ``run_id`` and ``local_now`` (wall clock, whole seconds).
+    Counting the refresh times before a value uses a small broadcast table
+    keyed by wall-clock hour -- the number of times before that hour and the
+    (few) times inside it -- so each row costs one hash probe and a comparison
+    with a handful of times, all in built-in expressions.
     """
 
     def __init__(self, runs: DataFrame):
@@ -63,29 +52,45 @@ class RefreshSlots:
         self.count = len(self.times)
         frame = spark.createDataFrame(list(enumerate(self.times)), "slot int, local_now timestamp_ntz")
         self.run_slots = runs.join(F.broadcast(frame), "local_now").select("run_id", "slot", "local_now")
-        self._splits = [float("-inf")] + [
-            float((t - _EPOCH) // dt.timedelta(microseconds=1) + 1) for t in self.times
-        ] + [float("inf")]
+        self.first_hour = self.times[0].replace(minute=0, second=0, microsecond=0) if self.times else None
+        hours = []
+        if self.times:
+            last_hour = self.times[-1].replace(minute=0, second=0, microsecond=0)
+            h, i = self.first_hour, 0
+            while h <= last_hour:
+                nxt = h + dt.timedelta(hours=1)
+                inside = [t for t in self.times[i:] if t < nxt]
+                hours.append((h, i, inside))
+                i += len(inside)
+                h = nxt
+        self.hours = F.broadcast(spark.createDataFrame(
+            hours, "_hour timestamp_ntz, _base int, _inside array<timestamp_ntz>"))
 
     def slots_before(self, df: DataFrame, value: Column, out: str, inclusive: bool = False) -> DataFrame:
         """Add ``out``: the number of refresh times before ``value`` (at or before, if ``inclusive``).
 
         Read as a slot, it is the first refresh at or after ``value``
-        (``self.count`` when there is none).
+        (``self.count`` when there is none, or when ``value`` is NULL).
         """
-        micros = ntz_micros(value) + (F.lit(1.0) if inclusive else F.lit(0.0))
-        tmp = f"_{out}_micros"
-        bucketed = Bucketizer(splits=self._splits, inputCol=tmp, outputCol=f"_{out}_bucket",
-                              handleInvalid="keep").transform(df.withColumn(tmp, micros))
-        return bucketed.withColumn(out, F.col(f"_{out}_bucket").cast("int")).drop(tmp, f"_{out}_bucket")
+        if not self.times:
+            return df.withColumn(out, F.lit(0))
+        v = F.col("_value")
+        inside = F.size(F.filter("_inside", (lambda t: t <= v) if inclusive else (lambda t: t < v)))
+        probed = df.withColumn("_value", value).withColumn("_hour", hour_of(v)).join(self.hours, "_hour", "left")
+        slot = (
+            F.when(F.col("_base").isNotNull(), F.col("_base") + inside)
+            .when(F.col("_hour") < ntz(self.first_hour), F.lit(0))
+            .otherwise(F.lit(self.count))
+        )
+        return probed.withColumn(out, slot.cast("int")).drop("_value", "_hour", "_base", "_inside")
 
 
 def _cumulate(deltas: DataFrame, slots: RefreshSlots) -> DataFrame:
     """Per slot and bucket: the running sums of the deltas up to that slot.
 
-    Running sums are taken where deltas occur, then each value is spread over
-    the slots up to the next change with ``sequence``; the result has at most
-    one row per slot, bucket and plan class.
+    Running sums are taken where deltas occur, then each non-empty value is
+    spread over the slots up to the next change with ``sequence``; the result
+    has at most one row per slot, bucket and plan class that has rows.
     """
     agg = deltas.groupBy("slot", "bucket", "plan").agg(
         F.sum("d_sales").alias("d_sales"), F.sum("d_cash").alias("d_cash"), F.sum("d_rows").alias("d_rows"))
@@ -98,7 +103,9 @@ def _cumulate(deltas: DataFrame, slots: RefreshSlots) -> DataFrame:
         F.sum("d_cash").over(upto).alias("cash"),
         F.sum("d_rows").over(upto).alias("rows"),
     )
-    cum = running.select(
+    # A line with no rows carries no sales or cash either (a sale is itself one
+    # of its line's rows), so only live ranges are spread over their slots.
+    cum = running.where(F.col("rows") != 0).select(
         "bucket", "plan", F.explode(F.sequence("slot", "last_slot")).alias("slot"), "sales", "cash", "rows"
     )
     p, s, c = F.col("plan"), F.col("sales"), F.col("cash")
