@@ -40,3 +40,29 @@ def format_cash(x: Column) -> Column:
 def format_count(x: Column) -> Column:
     """``1,234``, ``(1,234)`` or ``-``."""
     return _accounting(x, "")
+
+
+# Column headings of a displayed report, in order (bucket first).
+DISPLAY_NAMES = {
+    "bucket": "Date",
+    "pif_sales": "PIF Sales",
+    "pif_cash": "PIF Cash",
+    "pp_sales": "PP Sales",
+    "pp_cash": "PP Cash",
+    "total_sales": "Total Sales",
+    "total_cash": "Total Cash",
+}
+
+
+def format_report(report):
+    """A report as the dashboard displays it: headings renamed, counts and cash as accounting text.
+
+    Formatting is applied row by row to the stored values, so a displayed
+    total may differ from the sum of displayed (truncated) rows.
+    """
+    cols = [F.col("bucket").alias(DISPLAY_NAMES["bucket"])]
+    for name in ("pif_sales", "pif_cash", "pp_sales", "pp_cash", "total_sales", "total_cash"):
+        fmt = format_cash if name.endswith("_cash") else format_count
+        cols.append(fmt(F.col(name)).alias(DISPLAY_NAMES[name]))
+    extra = [c for c in report.columns if c not in DISPLAY_NAMES]
+    return report.select(*[F.col(c) for c in extra], *cols)

@@ -13,6 +13,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from salesboard import config
+from salesboard.functions.formatting import format_report
 from salesboard.plans import audits, campaigns, feed, forecast, history, refresh, reports, views
 from salesboard.streaming import feed as feed_stream
 from salesboard.streaming import payments as payment_streams
@@ -66,6 +67,11 @@ def renewal_sales_report(spark: SparkSession, source: str) -> DataFrame:
     return reports.renewal_sales(*_pp(spark, source))
 
 
+def formatted_campaign_report(spark: SparkSession, source: str) -> DataFrame:
+    """The current campaign report as displayed: accounting text under the dashboard's headings."""
+    return format_report(reports.campaign_sales(*_pp(spark, source)))
+
+
 # -- payment and order views -------------------------------------------------
 
 

@@ -25,6 +25,7 @@ CASES = {
     "order_cohort": reports_sql.ORDER_COHORT_SQL,
     "cohort_payments": reports_sql.COHORT_PAYMENTS_SQL,
     "trailing_window_payments": reports_sql.TRAILING_WINDOW_PAYMENTS_SQL,
+    "formatted_campaign_report": reports_sql.FORMATTED_CAMPAIGN_REPORT_SQL,
     "config_campaign_reports": campaigns_sql.CONFIG_CAMPAIGN_REPORTS_SQL,
     "config_prior_to_date_reports": campaigns_sql.CONFIG_PRIOR_TO_DATE_REPORTS_SQL,
     "plan_mix_by_campaign": campaigns_sql.PLAN_MIX_BY_CAMPAIGN_SQL,
