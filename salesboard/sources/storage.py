@@ -114,9 +114,13 @@ class CommittedTable:
 
 
 def write_partitions(df: DataFrame, path: str, partition_column: str) -> None:
-    """Write ``df`` partitioned by ``partition_column``, replacing only the partitions it contains."""
+    """Write ``df`` partitioned by ``partition_column``, replacing only the partitions it contains.
+
+    Rows are clustered by the partition column first, so each partition is
+    written by one task as one file instead of one file per task.
+    """
     (
-        df.write.mode("overwrite")
+        df.repartition(partition_column).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_column)
         .parquet(path)
