@@ -27,6 +27,7 @@ from salesboard.functions.timefn import (
 )
 from salesboard.operators.measures import MEASURES, TOTAL_LABEL
 from salesboard.operators.payments import qualify
+from salesboard.operators.campaign import CampaignCohorts, CampaignSpec, exclusion_list
 from salesboard.operators.replay import RefreshSlots, per_run, replay_cohort_report, replay_trailing_report
 from salesboard.operators.sizing import broadcast_if_small
 from salesboard.plans import reports
@@ -64,6 +65,34 @@ def report_frames(payments: DataFrame, products: DataFrame, now: dt.datetime) ->
     }
 
 
+def dashboard_cohort_specs(now: dt.datetime) -> list[CampaignSpec]:
+    """The four campaign-style dashboard reports as specs of one cohort plan, keyed by report name."""
+    cutoff = reports.aligned_cutoff(now, config.PRIOR_START, config.CURRENT_START)
+    return [
+        CampaignSpec("campaign", "new", config.CATEGORY, config.MIN_AMOUNT, config.CURRENT_START,
+                     config.CURRENT_END),
+        CampaignSpec("prior_to_date", "all", config.CATEGORY, config.MIN_AMOUNT, config.PRIOR_START,
+                     config.PRIOR_END, cutoff),
+        CampaignSpec("prior_full", "all", config.CATEGORY, config.MIN_AMOUNT, config.PRIOR_START,
+                     config.PRIOR_END),
+        CampaignSpec("renewal", "renewal", config.CATEGORY, config.MIN_AMOUNT, config.RENEWAL_START,
+                     config.RENEWAL_END, None, "renewal"),
+    ]
+
+
+def dashboard_reports(payments: DataFrame, products: DataFrame, now: dt.datetime) -> DataFrame:
+    """All five reports at ``now``: ``report, bucket`` and the measures.
+
+    The four campaign-style reports are specs of one cohort plan (two scans
+    between them); the trailing-hour report has its own plan.
+    """
+    exclusions = exclusion_list(payments.sparkSession, list(config.RENEWAL_EXCLUDED_ORDERS), "renewal")
+    cohort = CampaignCohorts(payments, products, dashboard_cohort_specs(now), exclusions).reports()
+    hour = reports.last_hour_sales(payments, products, now=now)
+    return cohort.withColumnRenamed("report_id", "report").unionByName(
+        hour.select(F.lit("last_hour").alias("report"), *hour.columns))
+
+
 def snapshot_input(payments: DataFrame, products: DataFrame, category: str = config.CATEGORY,
                    min_amount=config.MIN_AMOUNT) -> tuple[DataFrame, DataFrame]:
     """Read the input once: the payments any report can use, and the catalogue, checkpointed.
@@ -82,14 +111,8 @@ def dashboard_rows(payments: DataFrame, products: DataFrame, now_utc: dt.datetim
     """All five reports for one moment, tagged by report and stamped with ``last_update``."""
     now = wall_clock_of(now_utc, zone)
     stamp = now.strftime("%m/%d/%Y, %H:%M:%S")
-    parts = [
-        frame.select(F.lit(name).alias("report"), "bucket", *MEASURES, F.lit(stamp).alias("last_update"))
-        for name, frame in report_frames(payments, products, now).items()
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return dashboard_reports(payments, products, now).select(
+        "report", "bucket", *MEASURES, F.lit(stamp).alias("last_update"))
 
 
 def dashboard_refresh(payments: DataFrame, products: DataFrame, now_utc: dt.datetime, snapshot: CommittedTable,
