@@ -52,6 +52,7 @@ _COMMIT_SCHEMA = T.StructType([
     T.StructField("part", T.StringType(), False),
     T.StructField("kind", T.StringType(), False),
     T.StructField("committed_at", T.TimestampType(), False),
+    T.StructField("label", T.StringType(), True),
 ])
 
 
@@ -96,21 +97,26 @@ class CommittedTable:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(*parts)
 
-    def _commit(self, df: DataFrame, kind: str) -> str:
+    def latest_label(self) -> str | None:
+        """The label of the last commit, if any."""
+        commits = self._commits()
+        return commits[-1]["label"] if commits else None
+
+    def _commit(self, df: DataFrame, kind: str, label: str | None = None) -> str:
         token = run_token()
         part = f"{self.root}/parts/{token}"
         df.write.mode("errorifexists").parquet(part)
         record = self.spark.createDataFrame(
-            [(token, part, kind, dt.datetime.now(dt.timezone.utc))], _COMMIT_SCHEMA
+            [(token, part, kind, dt.datetime.now(dt.timezone.utc), label)], _COMMIT_SCHEMA
         )
         record.coalesce(1).write.mode("append").parquet(self.log)
         return part
 
-    def append(self, df: DataFrame) -> str:
-        return self._commit(df, "append")
+    def append(self, df: DataFrame, label: str | None = None) -> str:
+        return self._commit(df, "append", label)
 
-    def replace(self, df: DataFrame) -> str:
-        return self._commit(df, "replace")
+    def replace(self, df: DataFrame, label: str | None = None) -> str:
+        return self._commit(df, "replace", label)
 
 
 def write_partitions(df: DataFrame, path: str, partition_column: str) -> None:

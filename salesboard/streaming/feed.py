@@ -32,7 +32,7 @@ TYPED_SCHEMA = T.StructType([
 
 
 def start_feed_ingest(stream: DataFrame, typed_root: str, quarantine_root: str, checkpoint: str, *,
-                      trigger: dict, zone: str = config.ZONE) -> StreamingQuery:
+                      trigger: dict, zone: str = config.ZONE, compact_every: int = 20) -> StreamingQuery:
     spark = stream.sparkSession
     typed_parts = BatchParts(spark, typed_root, TYPED_SCHEMA)
     bad_parts = BatchParts(spark, quarantine_root, QUARANTINE_SCHEMA)
@@ -45,6 +45,8 @@ def start_feed_ingest(stream: DataFrame, typed_root: str, quarantine_root: str,
         fresh = typed_payments(messages).join(seen, "payment_id", "left").where(
             F.col("seen_offset").isNull() | (F.col("feed_offset") < F.col("seen_offset")))
         typed_parts.write(fresh, batch_id)
+        typed_parts.maybe_compact(batch_id, compact_every)
+        bad_parts.maybe_compact(batch_id, compact_every)
 
     return (stream.writeStream.queryName("feed_ingest").foreachBatch(handle)
             .option("checkpointLocation", checkpoint).trigger(**trigger).start())

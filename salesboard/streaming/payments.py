@@ -65,24 +65,33 @@ def _start(stream: DataFrame, handler, checkpoint: str, trigger: dict, name: str
 # -- each order's first qualifying payment -------------------------------------
 
 
+def _earliest_per_order(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("id_order").agg(F.min("sale").alias("sale"))
+
+
+def first_payment_parts(spark, state_root: str) -> BatchParts:
+    """Per-batch earliest payments; compaction keeps one row per order."""
+    return BatchParts(spark, state_root, FIRST_SCHEMA, reducer=_earliest_per_order)
+
+
 def start_first_payments(stream: DataFrame, products: DataFrame, state_root: str, checkpoint: str, *,
                          trigger: dict, segment: str = "new", category: str = config.CATEGORY,
-                         min_amount: Decimal = config.MIN_AMOUNT) -> StreamingQuery:
+                         min_amount: Decimal = config.MIN_AMOUNT, compact_every: int = 20) -> StreamingQuery:
     """Keep each order's first qualifying payment current as payments stream in."""
     spark = stream.sparkSession
-    parts = BatchParts(spark, state_root, FIRST_SCHEMA)
+    parts = first_payment_parts(spark, state_root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = qualify(batch, products, category=category, min_amount=min_amount, segment=segment)
         parts.write(first_payments(rows), batch_id)
+        parts.maybe_compact(batch_id, compact_every)
 
     return _start(stream, handle, checkpoint, trigger, "first_payments")
 
 
 def read_first_payments(spark, state_root: str) -> DataFrame:
     """The current first payment of every order: the minimum over all batches."""
-    per_batch = BatchParts(spark, state_root, FIRST_SCHEMA).read()
-    current = per_batch.groupBy("id_order").agg(F.min("sale").alias("sale"))
+    current = _earliest_per_order(first_payment_parts(spark, state_root).read())
     return current.select(
         "id_order", F.col("sale.transaction_date").alias("sale_at"), F.col("sale.product").alias("product"),
         F.col("sale.num_payments").alias("num_payments"), F.col("sale.amt").alias("amt"),
@@ -95,7 +104,7 @@ def read_first_payments(spark, state_root: str) -> DataFrame:
 def start_campaign_reports(stream: DataFrame, products: DataFrame, specs: Sequence[CampaignSpec],
                            state_root: str, published: CommittedTable, checkpoint: str, *, trigger: dict,
                            exclusions: DataFrame | None = None, key_name: str | None = None,
-                           key_type: T.DataType = T.LongType()) -> StreamingQuery:
+                           compact_every: int = 20) -> StreamingQuery:
     """Keep daily campaign reports current; restate days when late payments arrive.
 
     Each batch stores its payments that can matter to the campaigns (amount
@@ -112,6 +121,7 @@ def start_campaign_reports(stream: DataFrame, products: DataFrame, specs: Sequen
     def handle(batch: DataFrame, batch_id: int) -> None:
         relevant = batch.where((F.col("amt") > F.lit(lowest)) & (ts.isNull() | (ts < after_last)))
         parts.write(relevant, batch_id)
+        parts.maybe_compact(batch_id, compact_every)
         publish_campaign_reports(parts.read(), products, specs, published, exclusions, key_name)
 
     return _start(stream, handle, checkpoint, trigger, "campaign_reports")
@@ -152,7 +162,7 @@ def configured_exclusions(order_exclusions: DataFrame) -> DataFrame:
 
 def start_recent_sales(stream: DataFrame, products: DataFrame, state_root: str, checkpoint: str, *,
                        trigger: dict, segment: str = "new", category: str = config.CATEGORY,
-                       min_amount: Decimal = config.MIN_AMOUNT) -> StreamingQuery:
+                       min_amount: Decimal = config.MIN_AMOUNT, compact_every: int = 20) -> StreamingQuery:
     """Keep the qualifying payments the trailing-hour report needs; the bound is applied when read.
 
     Sales are chosen over all history, so every qualifying payment is kept.
@@ -164,6 +174,7 @@ def start_recent_sales(stream: DataFrame, products: DataFrame, state_root: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         parts.write(batch.where(F.col("amt") > F.lit(min_amount)).join(F.broadcast(names), "product",
                                                                         "left_semi"), batch_id)
+        parts.maybe_compact(batch_id, compact_every)
 
     return _start(stream, handle, checkpoint, trigger, "recent_sales")
 
@@ -181,7 +192,7 @@ def read_recent_sales(spark, state_root: str, products: DataFrame, now: dt.datet
 def start_dashboard(stream: DataFrame, products: DataFrame, state_root: str, published: CommittedTable,
                     checkpoint: str, *, trigger: dict,
                     clock: Callable[[], dt.datetime] = lambda: dt.datetime.now(dt.timezone.utc),
-                    zone: str = config.ZONE) -> StreamingQuery:
+                    zone: str = config.ZONE, compact_every: int = 20) -> StreamingQuery:
     """Recompute and republish all five reports on every trigger from the payments received so far."""
     spark = stream.sparkSession
     parts = BatchParts(spark, state_root, PAYMENT_ROWS)
@@ -190,6 +201,7 @@ def start_dashboard(stream: DataFrame, products: DataFrame, state_root: str, pub
     def handle(batch: DataFrame, batch_id: int) -> None:
         parts.write(batch.where(F.col("amt") > F.lit(config.MIN_AMOUNT))
                     .join(F.broadcast(names), "product", "left_semi"), batch_id)
+        parts.maybe_compact(batch_id, compact_every)
         publish_dashboard(parts, products, published, clock(), zone)
 
     return _start(stream, handle, checkpoint, trigger, "dashboard")

@@ -61,10 +61,11 @@ def test_first_payments_stream_equals_batch(spark, small_tables, tmp_path, arriv
     products = read_products(spark, small_tables)
     state, ckpt = str(tmp_path / "state"), str(tmp_path / "ckpt")
     _run(streams.start_first_payments(payments_stream(spark, folder, max_files=1), products, state, ckpt,
-                                      trigger=ONCE))
+                                      trigger=ONCE, compact_every=2))
     second_wave()  # the stream stopped; new files arrive; it restarts from its checkpoint
     _run(streams.start_first_payments(payments_stream(spark, folder, max_files=1), products, state, ckpt,
-                                      trigger=ONCE))
+                                      trigger=ONCE, compact_every=2))
+    assert streams.first_payment_parts(spark, state).compacted.latest_label() == "3"
     got = streams.read_first_payments(spark, state).collect()
     rows = qualify(read_payments(spark, small_tables), products, category=config.CATEGORY,
                    min_amount=config.MIN_AMOUNT, segment="new")
@@ -86,7 +87,7 @@ def test_campaign_stream_equals_batch(spark, small_tables, tmp_path, arriving, s
     def run():
         _run(streams.start_campaign_reports(payments_stream(spark, folder, max_files=2), products, [spec],
                                             str(tmp_path / "parts"), published, str(tmp_path / "ckpt"),
-                                            trigger=ONCE, exclusions=exclusions))
+                                            trigger=ONCE, exclusions=exclusions, compact_every=2))
 
     run()
     second_wave()
@@ -123,6 +124,12 @@ def test_replayed_batch_replaces_its_own_part(spark, small_tables, tmp_path):
     parts.write(pay, 1)
     parts.write(pay, 1)  # the same micro-batch run again after a failure
     assert parts.read().count() == 100
+    parts.compact(1)
+    parts.write(pay, 2)
+    parts.write(pay, 2)
+    assert parts.read().count() == 150
+    assert parts.read(before_batch=2).count() == 100
+    assert parts.read(before_batch=1).count() == 50
 
 
 def test_feed_stream_equals_batch(spark, small_tables, tmp_path):
@@ -131,7 +138,7 @@ def test_feed_stream_equals_batch(spark, small_tables, tmp_path):
     _split(small_tables, str(folder), "payment_feed", 4, shuffle=False)
     typed_root, bad_root, ckpt = str(tmp_path / "typed"), str(tmp_path / "bad"), str(tmp_path / "ckpt")
     _run(feed_stream.start_feed_ingest(payment_feed_stream(spark, str(folder), max_files=1), typed_root, bad_root,
-                                       ckpt, trigger=ONCE))
+                                       ckpt, trigger=ONCE, compact_every=2))
     messages = parse_messages(read_payment_feed(spark, small_tables))
     assert_same_rows(feed_stream.read_typed_feed(spark, typed_root).collect(),
                      typed_payments(messages).collect(), "typed feed")
