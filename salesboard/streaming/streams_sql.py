@@ -1,0 +1,19 @@
+"""Plain SQL statements of what the streams publish once every row has arrived (DuckDB).
+
+A stream's final result equals its batch query over the whole table, so each
+statement is the batch query's statement.
+"""
+
+from __future__ import annotations
+
+from salesboard.plans.campaigns_sql import CONFIG_CAMPAIGN_REPORTS_SQL
+from salesboard.plans.feed_sql import INGEST_PAYMENT_FEED_SQL
+from salesboard.plans.refresh_sql import DASHBOARD_REFRESH_SQL
+from salesboard.plans.reports_sql import CAMPAIGN_SALES_REPORT_SQL, LAST_HOUR_SALES_REPORT_SQL, ORDER_FIRST_PAYMENTS_SQL
+
+STREAM_FIRST_PAYMENTS_SQL = ORDER_FIRST_PAYMENTS_SQL
+STREAM_CAMPAIGN_SALES_SQL = CAMPAIGN_SALES_REPORT_SQL
+STREAM_CONFIG_CAMPAIGN_REPORTS_SQL = CONFIG_CAMPAIGN_REPORTS_SQL
+STREAM_RECENT_SALES_SQL = LAST_HOUR_SALES_REPORT_SQL
+STREAM_DASHBOARD_REFRESH_SQL = DASHBOARD_REFRESH_SQL
+STREAM_INGEST_PAYMENT_FEED_SQL = INGEST_PAYMENT_FEED_SQL
