@@ -75,14 +75,18 @@ def quarantine(messages: DataFrame) -> DataFrame:
 def typed_payments(messages: DataFrame) -> DataFrame:
     """One row per payment id among valid messages, taken from its smallest feed offset.
 
-    A grouped ``min`` over ``(feed_offset, fields...)`` keeps the earliest copy
-    and combines re-sent copies map-side.
+    A grouped ``min`` over ``(feed_offset, fields...)`` of valid messages keeps
+    the earliest copy and combines re-sent copies map-side. Validity is applied
+    inside the aggregate rather than as a filter, so each payload is parsed
+    once: a filter on the parse result would be pushed below the parse and
+    evaluate it a second time.
     """
-    valid = messages.where(F.col("reason").isNull())
     fields = [c for c in TYPED_FEED_COLUMNS if c not in ("payment_id", "feed_offset")]
-    first = valid.groupBy("payment_id").agg(F.min(F.struct("feed_offset", *fields)).alias("f"))
-    return first.select("payment_id", *[F.col(f"f.{c}").alias(c) for c in fields],
-                        F.col("f.feed_offset").alias("feed_offset"))
+    valid = F.col("reason").isNull()
+    first = messages.groupBy("payment_id").agg(
+        F.min(F.when(valid, F.struct("feed_offset", *fields))).alias("f"))
+    return first.where(F.col("f").isNotNull()).select(
+        "payment_id", *[F.col(f"f.{c}").alias(c) for c in fields], F.col("f.feed_offset").alias("feed_offset"))
 
 
 def quarantine_summary(messages: DataFrame) -> DataFrame:
@@ -154,13 +158,18 @@ def reconcile(payments: DataFrame, typed: DataFrame) -> DataFrame:
 
 
 def latency_quantiles(messages: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Approximate median and 95th-percentile feed delay per hour of arrival."""
-    valid = messages.where(F.col("reason").isNull() & F.col("transaction_date").isNotNull())
-    latency = elapsed_seconds_fraction(F.col("transaction_date"), F.col("received_at"))
-    return (
-        valid.select(hour_of(F.col("received_at")).alias("hour"), latency.alias("latency"))
+    """Approximate median and 95th-percentile feed delay per hour of arrival.
+
+    Messages that are invalid or undated contribute NULL latencies, which the
+    aggregates skip, so the payload parse is evaluated once per message.
+    """
+    usable = F.col("reason").isNull() & F.col("transaction_date").isNotNull()
+    latency = F.when(usable, elapsed_seconds_fraction(F.col("transaction_date"), F.col("received_at")))
+    per_hour = (
+        messages.select(hour_of(F.col("received_at")).alias("hour"), latency.alias("latency"))
         .groupBy("hour")
-        .agg(F.count("*").cast("bigint").alias("messages"),
+        .agg(F.count("latency").cast("bigint").alias("messages"),
              F.percentile_approx("latency", [0.5, 0.95], accuracy).alias("q"))
-        .select("hour", "messages", F.col("q")[0].alias("p50_seconds"), F.col("q")[1].alias("p95_seconds"))
     )
+    return per_hour.where(F.col("messages") > 0).select(
+        "hour", "messages", F.col("q")[0].alias("p50_seconds"), F.col("q")[1].alias("p95_seconds"))
