@@ -19,6 +19,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesboard.operators.sizing import collect_small
@@ -70,13 +71,20 @@ class CommittedTable:
         self.log = f"{self.root}/_commits"
 
     def _commits(self) -> list:
+        """Commit records from the last replacement on, oldest first.
+
+        Earlier records no longer matter to readers, so the collected part of
+        the log stays small however long a table has been published to.
+        """
         try:
             log = self.spark.read.schema(_COMMIT_SCHEMA).parquet(self.log)
         except Exception as err:  # the log folder does not exist before the first commit
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
                 return []
             raise
-        return sorted(collect_small(log, what="commit log"), key=lambda r: r["token"])
+        last_replace = log.where(F.col("kind") == "replace").agg(F.max("token")).first()[0]
+        live = log if last_replace is None else log.where(F.col("token") >= F.lit(last_replace))
+        return sorted(collect_small(live, what="commit log"), key=lambda r: r["token"])
 
     def parts(self) -> list[str]:
         """Committed parts that make up the current contents."""
