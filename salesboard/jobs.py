@@ -412,8 +412,7 @@ def stream_campaign_sales(spark: SparkSession, source: str) -> DataFrame:
     query.awaitTermination()
     if not published.exists():
         payment_streams.publish_campaign_reports(
-            payment_streams.BatchParts(spark, f"{state}/payments", payment_streams.PAYMENT_ROWS).read(),
-            products, [spec], published)
+            payment_streams.CampaignStreamState(spark, f"{state}/payments", [spec]), products, published)
     return payment_streams.read_campaign_reports(published)
 
 
@@ -430,8 +429,8 @@ def stream_config_campaign_reports(spark: SparkSession, source: str) -> DataFram
     query.awaitTermination()
     if not published.exists():
         payment_streams.publish_campaign_reports(
-            payment_streams.BatchParts(spark, f"{state}/payments", payment_streams.PAYMENT_ROWS).read(),
-            products, specs, published, exclusions, "campaign_id")
+            payment_streams.CampaignStreamState(spark, f"{state}/payments", specs), products, published,
+            exclusions, "campaign_id")
     return payment_streams.read_campaign_reports(published, "campaign_id")
 
 

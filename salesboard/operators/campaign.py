@@ -104,6 +104,9 @@ class CampaignCohorts:
     row per sale. ``bounded`` drops payments dated after the last campaign day
     at the scan (they can never be a cohort order's sale nor a report row);
     pass False for outputs that follow cohort orders past their campaign.
+    ``known_sales`` (``spec_id, id_order, sale``) supplies each order's sale
+    from elsewhere -- a stream's state -- so ``payments`` then needs only the
+    payments dated on campaign days.
     """
 
     def __init__(
@@ -116,10 +119,12 @@ class CampaignCohorts:
         payload: Sequence[str] = (),
         tag_rows: bool = False,
         bounded: bool = True,
+        known_sales: DataFrame | None = None,
     ):
         if not specs:
             raise ValueError("at least one campaign is required")
         self.specs = list(specs)
+        self.known_sales = known_sales
         self.bucket = bucket
         self.payload = tuple(payload)
         self.tag_rows = tag_rows
@@ -158,6 +163,8 @@ class CampaignCohorts:
     # -- orders -----------------------------------------------------------
     def sales(self) -> DataFrame:
         """Each order's sale per ranking spec: ``spec_id, id_order, sale``."""
+        if self.known_sales is not None:
+            return self.known_sales.select("spec_id", "id_order", "sale")
         extra = (*self.payload, *TAGS) if self.tag_rows else self.payload
         return self.rows.groupBy("spec_id", "id_order").agg(F.min(sale_key(*extra)).alias("sale"))
 

@@ -3,13 +3,15 @@
 Payments arrive in any order and in micro-batches of any size. A late payment
 can become an order's first one, which moves its sale to another bucket and
 can move all of the order's cash into or out of a cohort, so no report row is
-final and no watermark may drop late rows. Each query therefore keeps the
-payments a report can still use as per-batch parts (see ``state.BatchParts``)
-and, after every micro-batch, recomputes the report from them and republishes
-it as a whole through a ``CommittedTable``.
-
-The first-payment stream keeps less: per batch, only each order's earliest
-payment in that batch; the current first payment is the minimum over batches.
+final and no watermark may drop late rows. Each query keeps its state as
+per-batch parts (see ``state.BatchParts``) and, after every micro-batch,
+recomputes its result from the state and republishes it as a whole through a
+``CommittedTable``.
+
+The campaign streams keep each order's earliest payment per ranking spec
+(compacted to one row per order) and the payments dated on campaign days; the
+first-payment stream keeps only the former; the trailing-hour and dashboard
+streams keep every qualifying payment, since their window moves with ``now``.
 """
 
 from __future__ import annotations
@@ -102,36 +104,72 @@ def read_first_payments(spark, state_root: str) -> DataFrame:
 # -- campaign reports ------------------------------------------------------------
 
 
+SALE_SCHEMA = T.StructType([T.StructField("spec_id", T.IntegerType()), *FIRST_SCHEMA.fields])
+
+
+def _earliest_per_spec_order(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("spec_id", "id_order").agg(F.min("sale").alias("sale"))
+
+
+class CampaignStreamState:
+    """What the campaign streams keep between micro-batches.
+
+    * ``sales``: per batch, each order's earliest qualifying payment per ranking
+      spec; compaction keeps one row per (spec, order), and readers take the
+      minimum, which is the order's sale over everything received so far;
+    * ``rows``: the qualifying-amount payments dated on a campaign day, the only
+      payments a report row can count.
+
+    Each republish reads the (compact) sale state and the campaign-day
+    payments instead of all history.
+    """
+
+    def __init__(self, spark, root: str, specs: Sequence[CampaignSpec]):
+        self.specs = list(specs)
+        self.sales = BatchParts(spark, f"{root}/sales", SALE_SCHEMA, reducer=_earliest_per_spec_order)
+        self.rows = BatchParts(spark, f"{root}/rows", PAYMENT_ROWS)
+        self.lowest = min(Decimal(s.min_amount) for s in self.specs)
+        self.first_day = min(s.start for s in self.specs)
+        self.after_last = max(s.end for s in self.specs) + dt.timedelta(days=1)
+
+    def add(self, batch: DataFrame, products: DataFrame, batch_id: int, compact_every: int) -> None:
+        ts = F.col("transaction_date")
+        candidates = CampaignCohorts(batch, products, self.specs).sales()
+        self.sales.write(candidates, batch_id)
+        in_days = batch.where((F.col("amt") > F.lit(self.lowest))
+                              & (ts >= start_of_day(date_lit(self.first_day)))
+                              & (ts < start_of_day(date_lit(self.after_last))))
+        self.rows.write(in_days, batch_id)
+        self.sales.maybe_compact(batch_id, compact_every)
+        self.rows.maybe_compact(batch_id, compact_every)
+
+    def cohorts(self, products: DataFrame, exclusions: DataFrame | None = None) -> CampaignCohorts:
+        known = _earliest_per_spec_order(self.sales.read())
+        return CampaignCohorts(self.rows.read(), products, self.specs, exclusions, known_sales=known)
+
+
 def start_campaign_reports(stream: DataFrame, products: DataFrame, specs: Sequence[CampaignSpec],
                            state_root: str, published: CommittedTable, checkpoint: str, *, trigger: dict,
                            exclusions: DataFrame | None = None, key_name: str | None = None,
                            compact_every: int = 20) -> StreamingQuery:
     """Keep daily campaign reports current; restate days when late payments arrive.
 
-    Each batch stores its payments that can matter to the campaigns (amount
-    above the lowest minimum, dated before the day after the last campaign day
-    or undated), then the reports are recomputed from all stored payments and
-    republished as a whole.
+    Each batch adds its sale candidates and campaign-day payments to the
+    state, then the reports are recomputed from the state and republished as
+    a whole.
     """
-    spark = stream.sparkSession
-    parts = BatchParts(spark, state_root, PAYMENT_ROWS)
-    lowest = min(Decimal(s.min_amount) for s in specs)
-    after_last = start_of_day(date_lit(max(s.end for s in specs) + dt.timedelta(days=1)))
-    ts = F.col("transaction_date")
+    state = CampaignStreamState(stream.sparkSession, state_root, specs)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        relevant = batch.where((F.col("amt") > F.lit(lowest)) & (ts.isNull() | (ts < after_last)))
-        parts.write(relevant, batch_id)
-        parts.maybe_compact(batch_id, compact_every)
-        publish_campaign_reports(parts.read(), products, specs, published, exclusions, key_name)
+        state.add(batch, products, batch_id, compact_every)
+        publish_campaign_reports(state, products, published, exclusions, key_name)
 
     return _start(stream, handle, checkpoint, trigger, "campaign_reports")
 
 
-def publish_campaign_reports(payments: DataFrame, products: DataFrame, specs: Sequence[CampaignSpec],
-                             published: CommittedTable, exclusions: DataFrame | None = None,
-                             key_name: str | None = None) -> None:
-    reports_df = CampaignCohorts(payments, products, specs, exclusions).reports()
+def publish_campaign_reports(state: CampaignStreamState, products: DataFrame, published: CommittedTable,
+                             exclusions: DataFrame | None = None, key_name: str | None = None) -> None:
+    reports_df = state.cohorts(products, exclusions).reports()
     if key_name:
         out = reports_df.withColumnRenamed("report_id", key_name)
     else:
