@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesboard.functions.timefn import day_of, hour_of, ntz
-from salesboard.operators.measures import CASH_TYPE, COUNT_TYPE, MEASURES, total_rows
+from salesboard.operators.measures import CASH_TYPE, COUNT_TYPE, MEASURES, TOTAL_LABEL, zero_filled
 from salesboard.operators.payments import sale_key
 from salesboard.operators.sizing import collect_small
 
@@ -89,8 +89,9 @@ def _cumulate(deltas: DataFrame, slots: RefreshSlots) -> DataFrame:
     """Per slot and bucket: the running sums of the deltas up to that slot.
 
     Running sums are taken where deltas occur, then each non-empty value is
-    spread over the slots up to the next change with ``sequence``; the result
-    has at most one row per slot, bucket and plan class that has rows.
+    spread over the slots up to the next change with ``sequence``. One
+    ``rollup`` gives the bucket rows (text buckets) and each slot's ``Total``
+    row; slots with nothing get their zero total in ``per_run``.
     """
     agg = deltas.groupBy("slot", "bucket", "plan").agg(
         F.sum("d_sales").alias("d_sales"), F.sum("d_cash").alias("d_cash"), F.sum("d_rows").alias("d_rows"))
@@ -109,16 +110,21 @@ def _cumulate(deltas: DataFrame, slots: RefreshSlots) -> DataFrame:
         "bucket", "plan", F.explode(F.sequence("slot", "last_slot")).alias("slot"), "sales", "cash", "rows"
     )
     p, s, c = F.col("plan"), F.col("sales"), F.col("cash")
-    per_bucket = cum.groupBy("slot", "bucket").agg(
+    rolled = cum.rollup("slot", "bucket").agg(
         F.sum(F.when(p == 1, s).otherwise(0)).cast(COUNT_TYPE).alias("pif_sales"),
         F.sum(F.when(p == 1, c).otherwise(0)).cast(CASH_TYPE).alias("pif_cash"),
         F.sum(F.when(p == 2, s).otherwise(0)).cast(COUNT_TYPE).alias("pp_sales"),
         F.sum(F.when(p == 2, c).otherwise(0)).cast(CASH_TYPE).alias("pp_cash"),
         F.sum(s).cast(COUNT_TYPE).alias("total_sales"),
         F.sum(c).cast(CASH_TYPE).alias("total_cash"),
-        F.sum("rows").alias("rows"),
+        F.grouping("slot").alias("_all"),
+        F.grouping("bucket").alias("_total"),
+    )
+    return rolled.where(F.col("_all") == 0).select(
+        "slot",
+        F.when(F.col("_total") == 1, F.lit(TOTAL_LABEL)).otherwise(F.col("bucket").cast("string")).alias("bucket"),
+        *MEASURES,
     )
-    return per_bucket.where(F.col("rows") > 0).drop("rows")
 
 
 def replay_cohort_report(
@@ -157,55 +163,40 @@ def replay_cohort_report(
         bucket(sale_ts).alias("sale_bucket"),
         plan_class(F.col("sale.num_payments")).alias("sale_plan"),
     )
-    versions = versions.select(
-        "*",
-        F.coalesce(F.lag("member").over(by_order), F.lit(False)).alias("was_member"),
-        F.lag("sale_bucket").over(by_order).alias("was_bucket"),
-        F.lag("sale_plan").over(by_order).alias("was_plan"),
-    )
-    sale_deltas = versions.select(
-        "slot",
-        F.explode(F.array(
-            F.when(F.col("member"), F.struct(F.col("sale_bucket").alias("bucket"), F.col("sale_plan").alias("plan"),
-                                             F.lit(1).alias("d"))),
-            F.when(F.col("was_member"), F.struct(F.col("was_bucket").alias("bucket"),
-                                                 F.col("was_plan").alias("plan"), F.lit(-1).alias("d"))),
-        )).alias("e"),
-    ).where(F.col("e").isNotNull()).select(
-        "slot", F.col("e.bucket").alias("bucket"), F.col("e.plan").alias("plan"),
-        F.col("e.d").alias("d_sales"), F.lit(0).cast("decimal(18,2)").alias("d_cash"), F.lit(0).alias("d_rows"),
-    )
-
     cash = (
         r.where(ts.isNotNull() & day_of(ts).between(lo, hi))
         .groupBy("id_order", "slot", bucket(ts).alias("bucket"), plan_class(F.col("num_payments")).alias("plan"))
         .agg(F.sum("amt").alias("amt"), F.count("*").alias("n"))
     )
+    # Every line (order, bucket, plan) is followed at every slot where the order
+    # changes. A member order's sale row is one of its own in-range rows, so the
+    # sale sits on exactly one of its lines; sales and cash are both per-line
+    # values, and their deltas come from one window pass.
     combos = cash.select("id_order", "bucket", "plan").distinct()
     by_line = Window.partitionBy("id_order", "bucket", "plan").orderBy("slot")
     line_upto = by_line.rowsBetween(Window.unboundedPreceding, 0)
     lines = (
-        versions.select("id_order", "slot", "member")
-        .join(combos, "id_order")
+        versions.join(combos, "id_order")
         .join(cash, ["id_order", "slot", "bucket", "plan"], "left")
         .select(
             "id_order", "slot", "bucket", "plan", "member",
+            (F.col("member") & (F.col("sale_bucket") == F.col("bucket")) & (F.col("sale_plan") == F.col("plan")))
+            .cast("int").alias("s"),
             F.sum(F.coalesce("amt", F.lit(0))).over(line_upto).alias("c"),
             F.sum(F.coalesce("n", F.lit(0))).over(line_upto).alias("k"),
         )
         .select(
-            "id_order", "slot", "bucket", "plan",
+            "id_order", "slot", "bucket", "plan", "s",
             F.when(F.col("member"), F.col("c")).otherwise(F.lit(0)).alias("v"),
             F.when(F.col("member"), F.col("k")).otherwise(F.lit(0)).alias("vn"),
         )
     )
-    cash_deltas = lines.select(
-        "slot", "bucket", "plan", F.lit(0).alias("d_sales"),
+    deltas = lines.select(
+        "slot", "bucket", "plan",
+        (F.col("s") - F.coalesce(F.lag("s").over(by_line), F.lit(0))).alias("d_sales"),
         (F.col("v") - F.coalesce(F.lag("v").over(by_line), F.lit(0))).cast("decimal(28,2)").alias("d_cash"),
         (F.col("vn") - F.coalesce(F.lag("vn").over(by_line), F.lit(0))).alias("d_rows"),
-    ).where((F.col("d_cash") != 0) | (F.col("d_rows") != 0))
-
-    deltas = sale_deltas.unionByName(cash_deltas.select(*sale_deltas.columns))
+    ).where((F.col("d_sales") != 0) | (F.col("d_cash") != 0) | (F.col("d_rows") != 0))
     return _cumulate(deltas, slots)
 
 
@@ -270,8 +261,13 @@ def replay_trailing_report(
 
 
 def per_run(slot_report: DataFrame, slots: RefreshSlots, with_buckets: bool = True) -> DataFrame:
-    """Expand slot rows to run rows and add each run's ``Total`` row (zeros when empty)."""
-    body = slots.run_slots.join(slot_report, "slot").select(
-        "run_id", F.col("bucket").cast("string").alias("bucket"), *MEASURES)
-    totals = total_rows(body, ["run_id"], slots.run_slots.select("run_id"))
-    return body.unionByName(totals) if with_buckets else totals.drop("bucket")
+    """Expand slot rows to run rows; every run gets its ``Total`` row (zeros when empty).
+
+    One left join: a slot with rows brings its bucket rows and its total, a
+    slot with none brings a single empty row, which becomes a zero total.
+    """
+    joined = slots.run_slots.select("run_id", "slot").join(slot_report, "slot", "left")
+    out = joined.select(
+        "run_id", F.coalesce(F.col("bucket"), F.lit(TOTAL_LABEL)).alias("bucket"),
+        *[zero_filled(m) for m in MEASURES])
+    return out if with_buckets else out.where(F.col("bucket") == F.lit(TOTAL_LABEL)).drop("bucket")
