@@ -210,22 +210,23 @@ class CampaignCohorts:
         return rows.withColumn("sales", is_sale.cast("int")).drop("sale", *TAGS)
 
     # -- reports ----------------------------------------------------------
-    def measure_inputs(self, apply_exclusions: bool = True) -> DataFrame:
-        """``report_id, bucket, num_payments, amt, sales, rows`` in one pass over the cohort payments.
-
-        In-range payments are first collapsed to distinct rows with their copy
-        count (map-side, so a heavily copied payment never gathers in one
-        task), then joined to every order's sale on ``(spec_id, id_order)`` --
-        the partitioning the sale aggregate already has, so only the small
-        in-range side is shuffled. The one distinct row that equals its order's
-        sale carries the sale; cash is the amount times the copy count.
+    def joined_rows(self, apply_exclusions: bool = True) -> DataFrame:
+        """Cohort payments collapsed to distinct rows, each with its order's sale.
+
+        Columns: ``report_id, spec_id, id_order``, the sale-ordering columns and
+        any payload, ``copies`` (identical rows collapsed), ``sale`` and
+        ``is_sale`` (true on the one distinct row that is the order's sale).
+        Copies are collapsed map-side, so a heavily copied payment never
+        gathers in one task; the join to every order's sale uses
+        ``(spec_id, id_order)``, the partitioning the sale aggregate already
+        has, so only the small in-range side is shuffled.
         """
         ts = F.col("transaction_date")
         distinct_rows = (
             self.rows.where(F.col("id_order").isNotNull()
                             & (ts >= start_of_day(date_lit(self.first_day)))
                             & (ts < start_of_day(date_lit(self.last_day + dt.timedelta(days=1)))))
-            .groupBy("spec_id", "id_order", *SALE_ORDER)
+            .groupBy("spec_id", "id_order", *SALE_ORDER, *self.payload)
             .agg(F.count("*").alias("copies"))
         )
         sales = self.sales().where(F.col("sale.transaction_date").isNotNull())
@@ -240,12 +241,20 @@ class CampaignCohorts:
         is_sale = F.lit(True)
         for c in SALE_ORDER:
             is_sale = is_sale & F.col(c).eqNullSafe(F.col(f"sale.{c}"))
-        return joined.select(
+        return joined.withColumn("is_sale", is_sale)
+
+    def measure_inputs(self, apply_exclusions: bool = True) -> DataFrame:
+        """``report_id, bucket, num_payments, amt, sales`` in one pass over the cohort payments.
+
+        The distinct row that is an order's sale carries the sale; cash is
+        the amount times the copy count.
+        """
+        return self.joined_rows(apply_exclusions).select(
             "report_id",
-            self.bucket(ts).alias("bucket"),
+            self.bucket(F.col("transaction_date")).alias("bucket"),
             "num_payments",
             (F.col("amt") * F.col("copies")).cast("decimal(28,2)").alias("amt"),
-            is_sale.cast("int").alias("sales"),
+            F.col("is_sale").cast("int").alias("sales"),
         )
 
     def reports(self, apply_exclusions: bool = True) -> DataFrame:

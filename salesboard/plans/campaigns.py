@@ -323,15 +323,18 @@ def cross_segment_orders(payments, products) -> DataFrame:
         CampaignSpec("renewal", "renewal", config.CATEGORY, config.MIN_AMOUNT, config.RENEWAL_START,
                      config.RENEWAL_END),
     ]
-    cohorts = CampaignCohorts(payments, products, specs)
-    cash = cohorts.cohort_rows().groupBy("report_id", "id_order").agg(F.sum("amt").alias("cash"))
-    side = cohorts.cohort().select("report_id", "id_order", F.col("sale.transaction_date").alias("sale_at")) \
-        .join(cash, ["report_id", "id_order"], "left")
-    new = side.where(F.col("report_id") == "new").select(
-        "id_order", F.col("sale_at").alias("new_sale_at"), F.col("cash").alias("new_cash"))
-    ren = side.where(F.col("report_id") == "renewal").select(
-        "id_order", F.col("sale_at").alias("renewal_sale_at"), F.col("cash").alias("renewal_cash"))
-    return new.join(ren, "id_order").select(
+    rows = CampaignCohorts(payments, products, specs).joined_rows()
+    per_side = rows.groupBy("report_id", "id_order").agg(
+        F.min("sale.transaction_date").alias("sale_at"), F.sum(F.col("amt") * F.col("copies")).alias("cash"))
+    is_new, is_ren = F.col("report_id") == "new", F.col("report_id") == "renewal"
+    both = per_side.groupBy("id_order").agg(
+        F.max(F.when(is_new, F.col("sale_at"))).alias("new_sale_at"),
+        F.max(F.when(is_ren, F.col("sale_at"))).alias("renewal_sale_at"),
+        F.max(F.when(is_new, F.col("cash"))).alias("new_cash"),
+        F.max(F.when(is_ren, F.col("cash"))).alias("renewal_cash"),
+        F.sum(is_new.cast("int")).alias("n_new"), F.sum(is_ren.cast("int")).alias("n_ren"),
+    )
+    return both.where((F.col("n_new") > 0) & (F.col("n_ren") > 0)).select(
         "id_order", "new_sale_at", "renewal_sale_at",
         F.col("new_cash").cast("decimal(28,2)").alias("new_cash"),
         F.col("renewal_cash").cast("decimal(28,2)").alias("renewal_cash"),

@@ -40,46 +40,42 @@ def like_for_like_prior_to_date(payments, products, now: dt.datetime = config.DE
     return prior_campaign_to_date(payments, products, now=now, segment="new")
 
 
+def _cash():
+    """Cash of a collapsed row: its amount times its copies."""
+    return F.col("amt") * F.col("copies")
+
+
 def cohort_order_ledger(payments, products) -> DataFrame:
     """One line per order won in the current campaign: its sale, plan, payments and cash in the campaign."""
-    cohorts = _current(payments, products)
-    counted = cohorts.cohort_rows().groupBy("id_order").agg(
-        F.count("*").alias("payments"), F.sum("amt").alias("cash"))
-    return cohorts.cohort().join(counted, "id_order", "left").select(
+    rows = _current(payments, products).joined_rows()
+    per_order = rows.groupBy("id_order").agg(
+        F.min("sale").alias("sale"), F.sum("copies").alias("payments"), F.sum(_cash()).alias("cash"))
+    return per_order.select(
         "id_order",
         F.col("sale.transaction_date").alias("sale_at"),
         F.col("sale.product").alias("sale_product"),
         _plan_label(F.col("sale.num_payments")).alias("plan"),
-        F.coalesce("payments", F.lit(0)).cast("bigint").alias("payments"),
-        F.coalesce("cash", F.lit(0)).cast("decimal(28,2)").alias("cash"),
+        F.col("payments").cast("bigint").alias("payments"),
+        F.col("cash").cast("decimal(28,2)").alias("cash"),
     )
 
 
 def product_mix_report(payments, products) -> DataFrame:
     """Current campaign sales, cash and payment count by product as written."""
-    cohorts = _current(payments, products)
-    cash = cohorts.cohort_rows().select("product", "amt", F.lit(0).alias("sales"), F.lit(1).alias("rows"))
-    sales = cohorts.cohort().select(F.col("sale.product").alias("product"),
-                                    F.lit(0).cast("decimal(18,2)").alias("amt"),
-                                    F.lit(1).alias("sales"), F.lit(0).alias("rows"))
-    return cash.unionByName(sales).groupBy("product").agg(
-        F.sum("sales").cast("bigint").alias("sales"),
-        F.sum("amt").cast("decimal(28,2)").alias("cash"),
-        F.sum("rows").cast("bigint").alias("payments"),
+    rows = _current(payments, products).joined_rows()
+    return rows.groupBy("product").agg(
+        F.sum(F.col("is_sale").cast("int")).cast("bigint").alias("sales"),
+        F.sum(_cash()).cast("decimal(28,2)").alias("cash"),
+        F.sum("copies").cast("bigint").alias("payments"),
     )
 
 
 def payment_method_mix(payments, products) -> DataFrame:
     """Current campaign sales and cash by payment method and plan type."""
-    cohorts = _current(payments, products, payload=("payment_method",))
-    cash = cohorts.cohort_rows().select("payment_method", _plan_label(F.col("num_payments")).alias("plan"),
-                                        "amt", F.lit(0).alias("sales"))
-    sales = cohorts.cohort().select(F.col("sale.payment_method").alias("payment_method"),
-                                    _plan_label(F.col("sale.num_payments")).alias("plan"),
-                                    F.lit(0).cast("decimal(18,2)").alias("amt"), F.lit(1).alias("sales"))
-    return cash.unionByName(sales).groupBy("payment_method", "plan").agg(
-        F.sum("sales").cast("bigint").alias("sales"),
-        F.sum("amt").cast("decimal(28,2)").alias("cash"),
+    rows = _current(payments, products, payload=("payment_method",)).joined_rows()
+    return rows.groupBy("payment_method", _plan_label(F.col("num_payments")).alias("plan")).agg(
+        F.sum(F.col("is_sale").cast("int")).cast("bigint").alias("sales"),
+        F.sum(_cash()).cast("decimal(28,2)").alias("cash"),
     )
 
 
@@ -98,7 +94,9 @@ def campaign_cash_reconciliation(payments, products, *, start=config.CURRENT_STA
     )
     cohorts = campaign_cohorts(payments, products, start=start, end=end, segment=segment, category=category,
                                min_amount=min_amount)
-    cohort_cash = cohorts.cohort_rows().groupBy(day_of(ts).alias("day")).agg(F.sum("amt").alias("cohort_cash"))
+    joined = cohorts.joined_rows()
+    cohort_cash = joined.groupBy(day_of(ts).alias("day")).agg(
+        F.sum(F.col("amt") * F.col("copies")).alias("cohort_cash"))
     days = payments.sparkSession.range(1).select(F.explode(F.sequence(lo, hi)).alias("day"))
     z = F.lit(0).cast("decimal(28,2)")
     out = days.join(all_cash, "day", "left").join(cohort_cash, "day", "left").select(
