@@ -31,7 +31,7 @@ from salesboard.operators.campaign import CampaignCohorts, CampaignSpec, exclusi
 from salesboard.operators.replay import RefreshSlots, per_run, replay_cohort_report, replay_trailing_report
 from salesboard.operators.sizing import broadcast_if_small
 from salesboard.plans import reports
-from salesboard.sources.storage import CommittedTable
+from salesboard.sources.storage import CommittedTable, work_root
 from salesboard.sources.tables import PAYMENTS, PRODUCTS
 
 SNAPSHOT_COLUMNS = ("report", "bucket", *MEASURES, "last_update")
@@ -100,6 +100,7 @@ def snapshot_input(payments: DataFrame, products: DataFrame, category: str = con
     The reliable checkpoint (in ``spark.checkpoint.dir``) pins one consistent
     snapshot for all five reports and cuts their lineage back to the source.
     """
+    work_root(payments.sparkSession)  # the checkpoint goes to the session's shared checkpoint folder
     names = broadcast_if_small(products.where(F.col("category") == F.lit(category)).select("product").distinct())
     used = payments.where(F.col("amt") > F.lit(min_amount)).join(names, "product", "left_semi").select(
         *[f.name for f in PAYMENTS])
