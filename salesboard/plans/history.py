@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesboard import config
@@ -48,8 +48,8 @@ def sliding_hour_sales(payments, products, *, day: dt.date = config.SLIDING_DAY,
                        min_amount: Decimal = config.MIN_AMOUNT) -> DataFrame:
     """Trailing-window measures at every minute of a day, as the live report showed them.
 
-    Minute sums are computed once for the day plus the look-back, and a range
-    window over the (at most 1,440 + look-back) minute rows adds them up.
+    Minute sums are computed once for the day plus the look-back; each is
+    fanned out to the window ends it belongs to and summed per window end.
     Sales are chosen over all history, but only for orders active in that span.
     """
     ts = F.col("transaction_date")
@@ -70,16 +70,20 @@ def sliding_hour_sales(payments, products, *, day: dt.date = config.SLIDING_DAY,
         ["bucket"],
     )
     per_minute = summarize(inputs, ["bucket"])
-    spark = payments.sparkSession
-    grid = spark.range(-(int(minutes) - 1), 1440).select(
-        shift_minutes(ntz(first_minute), F.col("id")).alias("bucket"), F.col("id").alias("i"))
-    trailing = Window.orderBy("i").rangeBetween(-(int(minutes) - 1), 0)
-    filled = grid.join(per_minute, "bucket", "left").select(
-        "i", "bucket", *[F.coalesce(F.col(m), F.lit(0)).alias(m) for m in MEASURES])
-    return filled.select(
-        "i", F.col("bucket").alias("minute_end"),
-        *[F.sum(m).over(trailing).cast(measure_type(m)).alias(m) for m in MEASURES],
-    ).where(F.col("i") >= 0).drop("i").orderBy("minute_end")
+    # Each minute's sums count towards the window ending at that minute and
+    # the next minutes - 1 minutes; fanning them out and summing per window
+    # end replaces an unpartitioned running window.
+    spread = per_minute.select(
+        "bucket", F.explode(F.sequence(F.lit(0), F.lit(int(minutes) - 1))).alias("k"), *MEASURES,
+    ).select(shift_minutes(F.col("bucket"), F.col("k")).alias("minute_end"), *MEASURES)
+    day_start, day_end = ntz(first_minute), ntz(first_minute + dt.timedelta(days=1))
+    windows = (spread.where((F.col("minute_end") >= day_start) & (F.col("minute_end") < day_end))
+               .groupBy("minute_end").agg(*[F.sum(m).alias(m) for m in MEASURES]))
+    grid = payments.sparkSession.range(1440).select(
+        shift_minutes(day_start, F.col("id")).alias("minute_end"))
+    return grid.join(windows, "minute_end", "left").select(
+        "minute_end", *[F.coalesce(F.col(m), F.lit(0)).cast(measure_type(m)).alias(m) for m in MEASURES]
+    ).orderBy("minute_end")
 
 
 def approx_daily_active_orders(payments, products, *, segment="all", category=config.CATEGORY,
