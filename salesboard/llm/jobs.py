@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from salesboard.llm.decontamination import find_benchmark_overlap
 from salesboard.llm.pii import find_pii
+from salesboard.llm.similarity import near_duplicates
+from salesboard.llm.toxicity import score_toxicity, train_toxicity
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -37,3 +39,22 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def held_out(doc_id: Column | str) -> Column:
+    """Every fourth document by its id's checksum is never learnt from."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is toxic, by a model that never learns from held-out documents."""
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    model = train_toxicity(documents, _table(spark, tables_dir, "labels").where(~held_out("doc_id")))
+    return score_toxicity(documents, model, into="score").select(
+        "doc_id", held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's group of near duplicates: word 5-grams with a Jaccard similarity of 0.8 or more."""
+    return near_duplicates(_table(spark, tables_dir, "documents")).drop("text_hash")
