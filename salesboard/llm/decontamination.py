@@ -109,27 +109,28 @@ def _document_windows(documents: DataFrame, bitmap: np.ndarray, lengths: list[in
             )
             offsets = np.searchsorted(doc[order], np.arange(batch.num_rows + 1)).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(np.diff(words.first)), pa.ListArray.from_arrays(pa.array(offsets), struct)],
-                ["doc_id", "n_words", "windows"],
+                [batch.column("doc_id"), batch.column("text_hash"), pa.array(np.diff(words.first)), pa.ListArray.from_arrays(pa.array(offsets), struct)],
+                ["doc_id", "text_hash", "n_words", "windows"],
             )
 
-    schema = "doc_id long, n_words long, windows array<struct<start:int,length:int,hash:long>>"
+    schema = "doc_id long, text_hash long, n_words long, windows array<struct<start:int,length:int,hash:long>>"
     return documents.mapInArrow(run, schema)
 
 
 def find_benchmark_overlap(documents: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
     """For each row of documents (doc_id, text), the words hit by windows of items (item_id, text).
 
-    Returns doc_id, n_words, n_hit, item_ids (sorted as strings) and contaminated.
+    Returns doc_id, text_hash (Spark's xxhash64 of the text), n_words, n_hit, item_ids (sorted as strings) and contaminated.
     """
     windows = _item_windows(items.select(F.col("item_id").cast("string"), "text"), window)
     lengths = sorted(row.length for row in windows.select("length").distinct().collect())  # window values at most
-    found = _document_windows(documents.select(F.col("doc_id").cast("long"), "text"), _bitmap(windows), lengths)
+    found = _document_windows(documents.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash")), _bitmap(windows), lengths)
     # Rows that are alike in all of these have the same result; copies brings them back.
-    rows = found.groupBy("doc_id", "n_words", "windows").agg(F.count(F.lit(1)).alias("copies"))
-    rows = rows.withColumn("row_key", F.xxhash64("doc_id", "n_words", "windows"))
-    near = rows.select("doc_id", "n_words", "copies", "row_key", F.explode_outer("windows").alias("w")).select(
+    rows = found.groupBy("doc_id", "text_hash", "n_words", "windows").agg(F.count(F.lit(1)).alias("copies"))
+    rows = rows.withColumn("row_key", F.xxhash64("doc_id", "text_hash"))
+    near = rows.select("doc_id", "text_hash", "n_words", "copies", "row_key", F.explode_outer("windows").alias("w")).select(
         "doc_id",
+        "text_hash",
         "n_words",
         "copies",
         "row_key",
@@ -148,8 +149,8 @@ def find_benchmark_overlap(documents: DataFrame, items: DataFrame, window: int =
         lambda done: done.words.cast("long"),
     )
     return (
-        joined.groupBy("doc_id", "n_words", "copies", "row_key")
+        joined.groupBy("doc_id", "text_hash", "n_words", "copies", "row_key")
         .agg(covered.alias("n_hit"), F.array_sort(F.collect_set("item_id")).alias("item_ids"))
         .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
-        .select("doc_id", "n_words", "n_hit", "item_ids", (F.col("n_hit") > 0).alias("contaminated"))
+        .select("doc_id", "text_hash", "n_words", "n_hit", "item_ids", (F.col("n_hit") > 0).alias("contaminated"))
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from salesboard.llm.decontamination import find_benchmark_overlap
+from salesboard.llm.mixing import mix_sources
 from salesboard.llm.pii import find_pii
 from salesboard.llm.similarity import near_duplicates
 from salesboard.llm.toxicity import score_toxicity, train_toxicity
@@ -58,3 +59,19 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's group of near duplicates: word 5-grams with a Jaccard similarity of 0.8 or more."""
     return near_duplicates(_table(spark, tables_dir, "documents")).drop("text_hash")
+
+
+#: How much of the training mix each branch of the source tree gets, among its siblings.
+MIX_WEIGHTS = {"domain": {"web": 0.6, "curated": 0.4}, "lang": {"en": 0.5, "de": 0.2, "fr": 0.2, "es": 0.1}}
+MIX_LEVELS = ("domain", "lang", "source")
+
+
+def source_domain() -> Column:
+    """The first ten numbered sources are crawls of the open web, the others are curated."""
+    return F.when(F.expr("try_cast(regexp_extract(source, '([0-9]{1,9})$', 1) as int)") < 10, "web").otherwise("curated")
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents the training mix takes, and in which pass, as many tokens as the corpus holds."""
+    documents = _table(spark, tables_dir, "documents").withColumn("domain", source_domain())
+    return mix_sources(documents, MIX_LEVELS, MIX_WEIGHTS).select("doc_id", *MIX_LEVELS, "n_chars", "epoch")
