@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from salesboard.llm.decontamination import find_benchmark_overlap
+from salesboard.llm.line_dedup import remove_repeated_lines
 from salesboard.llm.mixing import mix_sources
 from salesboard.llm.pii import find_pii
+from salesboard.llm.scoring import score_documents, train_word_model
 from salesboard.llm.similarity import near_duplicates
 from salesboard.llm.toxicity import score_toxicity, train_toxicity
 
@@ -75,3 +77,14 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents the training mix takes, and in which pass, as many tokens as the corpus holds."""
     documents = _table(spark, tables_dir, "documents").withColumn("domain", source_domain())
     return mix_sources(documents, MIX_LEVELS, MIX_WEIGHTS).select("doc_id", *MIX_LEVELS, "n_chars", "epoch")
+
+
+def word_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document's words are from their neighbours, by a model of the same corpus."""
+    documents = _table(spark, tables_dir, "documents")
+    return score_documents(documents, train_word_model(documents))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents without the lines that an earlier document already has."""
+    return remove_repeated_lines(_table(spark, tables_dir, "documents").select("doc_id", "text"))
