@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from salesboard.llm.decontamination import find_benchmark_overlap
+from salesboard.llm.html_text import extract_text
 from salesboard.llm.line_dedup import remove_repeated_lines
 from salesboard.llm.mixing import mix_sources
 from salesboard.llm.pii import find_pii
 from salesboard.llm.scoring import score_documents, train_word_model
 from salesboard.llm.similarity import near_duplicates
 from salesboard.llm.toxicity import score_toxicity, train_toxicity
+from salesboard.llm.warc import read_records, write_archives
+from salesboard.sources.storage import run_token, work_path
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -88,3 +91,16 @@ def word_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents without the lines that an earlier document already has."""
     return remove_repeated_lines(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages as WARC archives to the shared work folder, and report what they hold."""
+    folder = work_path(spark, "archives", run_token())
+    write_archives(_table(spark, tables_dir, "pages"), folder)
+    return read_records(spark, folder).select("page_id", "payload_bytes", "payload_digest", F.col("type").alias("record_type"), "refers_to")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    texts = extract_text(_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
