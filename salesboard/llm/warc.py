@@ -35,7 +35,7 @@ def _segments(payload: bytes, chunk: int) -> Iterator[bytes]:
         part = bytes(view[at : at + chunk])
         while at + len(part) < len(payload) and payload[at + len(part)] & 0xC0 == 0x80:
             part = part[:-1]  # not within a character
-        found = (BREAK + part).find(BREAK + VERSION)  # BREAK ends the header before the part
+        found = (BREAK + part + BREAK).find(BREAK + VERSION)  # as it stands between its header and the next
         if found >= 0:
             part = part[: found + 4]  # after "WARC"
         yield part
