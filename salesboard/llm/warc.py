@@ -85,7 +85,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 100, chunk:
                     }
                     yield pa.RecordBatch.from_arrays([pa.array([_header(fields) + block], pa.binary())], ["record"])
 
-    linked.mapInArrow(run, "record binary").select(F.col("record").cast("string").alias("value")).write.option("lineSep", BREAK.decode()).text(folder)
+    linked.mapInArrow(run, "record binary").select(F.col("record").cast("string").alias("value")).write.option("lineSep", BREAK.decode()).option("compression", "gzip").text(folder)
 
 
 def read_segments(spark: SparkSession, folder: str) -> DataFrame:
