@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from salesboard.llm.decontamination import find_benchmark_overlap
+from salesboard.llm.embeddings import near_vectors
 from salesboard.llm.html_text import extract_text
 from salesboard.llm.line_dedup import remove_repeated_lines
 from salesboard.llm.mixing import mix_sources
@@ -104,3 +105,8 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page."""
     texts = extract_text(_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each embedding's links to others of its label with a cosine of 0.98 or more, and its group."""
+    return near_vectors(_table(spark, tables_dir, "embeddings")).withColumn("kept", F.col("vec_id") == F.col("component_id"))
