@@ -21,6 +21,8 @@ from salesboard.llm.components import connected_components, cut
 SHARD = 8192
 #: Links of a node in each layer, and the beams to build with and to begin searching with.
 DEGREE, BUILD_BEAM, BEAM = 12, 32, 24
+#: Beyond this beam, a search compares its vector with the whole shard instead.
+WIDEST = 100
 #: Searches that run together; searches that an audit repeats by brute force.
 TOGETHER, AUDITED = 1024, 128
 
@@ -108,23 +110,21 @@ def find_links(vectors: np.ndarray, layers: list[np.ndarray], queries: np.ndarra
     audited = np.unique(np.linspace(0, len(queries) - 1, AUDITED).astype(int))
     truth = queries[audited] @ vectors.T >= least
     beam, left, found = BEAM, np.arange(len(queries)), {}
-    while True:
+    while len(left):
         full = []
         for begin in range(0, len(left), TOGETHER):
             part = left[begin : begin + TOGETHER]
-            nodes, alike = search(vectors, layers[0], queries[part], entries[part], min(beam, len(vectors)))
+            if beam > WIDEST or beam >= len(vectors):  # the shard is bounded, so the rest can be compared with all of it
+                near = queries[part] @ vectors.T >= least
+                found |= {query: np.flatnonzero(row) for query, row in zip(part.tolist(), near)}
+                continue
+            nodes, alike = search(vectors, layers[0], queries[part], entries[part], beam)
             linked = alike >= least
-            for i, query in enumerate(part.tolist()):
-                found[query] = nodes[i][linked[i]]
+            found |= {query: row[yes] for query, row, yes in zip(part.tolist(), nodes, linked)}
             full.append(part[linked.all(axis=1)])
         beam *= 2
-        if beam >= 2 * len(vectors):
-            break
-        left = np.concatenate(full)
-        if not len(left):
-            hits = sum(len(found[query]) for query in audited.tolist())
-            if hits >= recall * truth.sum():
-                break
+        left = np.concatenate(full) if full else left[:0]
+        if not len(left) and beam <= 2 * WIDEST and sum(len(found[query]) for query in audited.tolist()) < recall * truth.sum():
             left = np.arange(len(queries))
     return np.repeat(np.arange(len(queries)), [len(found[i]) for i in range(len(queries))]), np.concatenate([found[i] for i in range(len(queries))])
 
