@@ -17,17 +17,12 @@ ISO_SPACE_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 US_PATTERN = r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2}$"
 # Integer epoch milliseconds: a UTC instant.
 EPOCH_MS_PATTERN = r"^-?\d{1,15}$"
-INTEGER_PATTERN = r"^-?\d{1,19}$"
 
 
 def parse_amount(text: Column) -> Column:
     """Amount text as ``decimal(18,2)`` rounded to cents; NULL when unreadable."""
     digits = F.regexp_replace(text, r"[$,]", "")
-    return F.when(text.rlike(AMOUNT_PATTERN), digits.try_cast("decimal(38,10)").try_cast("decimal(18,2)"))
-
-
-def amount_readable(text: Column) -> Column:
-    return text.rlike(AMOUNT_PATTERN) & parse_amount(text).isNotNull()
+    return F.when(text.rlike(AMOUNT_PATTERN), digits.try_cast("decimal(18,2)"))
 
 
 def parse_local_time(text: Column, zone: str) -> Column:
@@ -45,7 +40,3 @@ def parse_local_time(text: Column, zone: str) -> Column:
         .when(text.rlike(US_PATTERN), us.try_cast("timestamp_ntz"))
         .when(text.rlike(EPOCH_MS_PATTERN), from_epoch)
     )
-
-
-def parse_integer(text: Column) -> Column:
-    return F.when(text.rlike(INTEGER_PATTERN), text.try_cast("bigint"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesboard import config
 from salesboard.functions.formatting import format_report
@@ -18,7 +19,7 @@ from salesboard.plans import audits, campaigns, feed, forecast, history, refresh
 from salesboard.streaming import feed as feed_stream
 from salesboard.streaming import payments as payment_streams
 from salesboard.streaming.sources import payment_feed_stream, payments_stream
-from salesboard.sources.storage import CommittedTable, run_token, work_path, write_partitions
+from salesboard.sources.storage import CommittedTable, work_path, write_partitions
 from salesboard.sources.tables import (
     read_campaigns,
     read_order_exclusions,
@@ -285,12 +286,17 @@ def _messages(spark: SparkSession, source: str) -> DataFrame:
 
 
 def ingest_payment_feed(spark: SparkSession, source: str) -> DataFrame:
-    """Parse the feed, write the typed table and the quarantine, and return the typed table as written."""
+    """Parse the feed, publish the typed table and the quarantine, and return the typed table as written."""
     messages = _messages(spark, source)
-    run = work_path(spark, "payment_feed_ingest", run_token())
-    feed.quarantine(messages).write.parquet(f"{run}/quarantine")
-    feed.typed_payments(messages).write.parquet(f"{run}/typed")
-    return spark.read.parquet(f"{run}/typed")
+    quarantine_table(spark, source).replace(feed.quarantine(messages))
+    typed = CommittedTable(spark, work_path(spark, "payment_feed_typed", _source_key(source)))
+    typed.replace(feed.typed_payments(messages))
+    return typed.read()
+
+
+def quarantine_table(spark: SparkSession, source: str) -> CommittedTable:
+    """The rejected messages of the last feed ingestion of ``source``."""
+    return CommittedTable(spark, work_path(spark, "payment_feed_quarantine", _source_key(source)))
 
 
 def feed_quarantine_summary(spark: SparkSession, source: str) -> DataFrame:
@@ -373,7 +379,7 @@ def dashboard_history_backfill(spark: SparkSession, source: str) -> DataFrame:
     path = work_path(spark, "dashboard_history", _source_key(source))
     history_rows = refresh.dashboard_history(*_pp(spark, source), read_refresh_runs(spark, source))
     write_partitions(history_rows, path, "run_id")
-    return spark.read.parquet(path).select("run_id", *refresh.SNAPSHOT_COLUMNS)
+    return spark.read.parquet(path).select(F.col("run_id").cast("bigint"), *refresh.SNAPSHOT_COLUMNS)
 
 
 # -- streams -------------------------------------------------------------------------
@@ -382,9 +388,10 @@ def dashboard_history_backfill(spark: SparkSession, source: str) -> DataFrame:
 # folder (availableNow trigger), with its checkpoint and state kept in the work
 # folder under a key of the source, so running it again continues from where
 # the previous run stopped. Deployed continuously, the same queries take a
-# processing-time trigger instead.
+# processing-time trigger instead: ``EVERY_MINUTE``, the dashboard's refresh interval.
 
 RUN_ONCE = {"availableNow": True}
+EVERY_MINUTE = {"processingTime": "60 seconds"}
 
 
 def _stream_dirs(spark: SparkSession, name: str, source: str) -> tuple[str, str]:

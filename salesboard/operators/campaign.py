@@ -34,8 +34,7 @@ from pyspark.sql import types as T
 from salesboard.functions.text import in_segment
 from salesboard.functions.timefn import date_lit, day_of, start_of_day
 from salesboard.operators.measures import TOTAL_LABEL, summarize_with_totals
-from salesboard.operators.payments import CATALOGUE_TAG, ROW_TAG, SALE_ORDER, TAGS, sale_key
-from salesboard.operators.sizing import broadcast_if_small
+from salesboard.operators.payments import SALE_ORDER, flag_sales, sale_key
 
 
 @dataclass(frozen=True)
@@ -100,10 +99,6 @@ class CampaignCohorts:
     ``exclusions`` has columns ``exclusion_key, id_order`` (ids already cleaned);
     a campaign uses the rows whose key equals its ``exclusion_key``.
     ``bucket`` maps a payment time to the report's bucket (day by default).
-    ``tag_rows`` keeps row tags so payment-level outputs can flag exactly one
-    row per sale. ``bounded`` drops payments dated after the last campaign day
-    at the scan (they can never be a cohort order's sale nor a report row);
-    pass False for outputs that follow cohort orders past their campaign.
     ``known_sales`` (``spec_id, id_order, sale``) supplies each order's sale
     from elsewhere -- a stream's state -- so ``payments`` then needs only the
     payments dated on campaign days.
@@ -117,7 +112,6 @@ class CampaignCohorts:
         exclusions: DataFrame | None = None,
         bucket: Callable[[Column], Column] = day_of,
         payload: Sequence[str] = (),
-        tag_rows: bool = False,
         bounded: bool = True,
         known_sales: DataFrame | None = None,
     ):
@@ -127,12 +121,11 @@ class CampaignCohorts:
         self.known_sales = known_sales
         self.bucket = bucket
         self.payload = tuple(payload)
-        self.tag_rows = tag_rows
         spark = payments.sparkSession
         self.ranks, campaigns = _spec_frames(spark, self.specs)
-        self.campaigns = F.broadcast(campaigns)  # one row per report, built from parameters
+        self.campaigns = campaigns  # one row per report, built from parameters
         self.exclusions = (
-            broadcast_if_small(exclusions.select("exclusion_key", "id_order").distinct())
+            exclusions.select("exclusion_key", "id_order").distinct()
             if exclusions is not None
             else None
         )
@@ -145,16 +138,12 @@ class CampaignCohorts:
         scan = payments.where(F.col("amt") > F.lit(lowest_min))
         if bounded:
             scan = scan.where(ts.isNull() | (ts < start_of_day(date_lit(after_last_day))))
-        if tag_rows:
-            scan = scan.withColumn(ROW_TAG, F.monotonically_increasing_id())
-        catalogue = products.join(F.broadcast(self.ranks), "category").where(
+        catalogue = products.join(self.ranks, "category").where(
             in_segment(F.col("product"), F.col("segment"))
         ).select("product", "num_payments", "spec_id", "min_amount", "cutoff")
-        if tag_rows:
-            catalogue = catalogue.withColumn(CATALOGUE_TAG, F.monotonically_increasing_id())
         cut = F.col("cutoff")
         self.rows = (
-            scan.join(broadcast_if_small(catalogue), "product")
+            scan.join(catalogue, "product")
             .where(F.col("amt") > F.col("min_amount"))
             .where(cut.isNull() | (ts.isNotNull() & (ts <= cut)))
             .drop("min_amount", "cutoff")
@@ -165,8 +154,7 @@ class CampaignCohorts:
         """Each order's sale per ranking spec: ``spec_id, id_order, sale``."""
         if self.known_sales is not None:
             return self.known_sales.select("spec_id", "id_order", "sale")
-        extra = (*self.payload, *TAGS) if self.tag_rows else self.payload
-        return self.rows.groupBy("spec_id", "id_order").agg(F.min(sale_key(*extra)).alias("sale"))
+        return self.rows.groupBy("spec_id", "id_order").agg(F.min(sale_key(*self.payload)).alias("sale"))
 
     def cohort(self, apply_exclusions: bool = True) -> DataFrame:
         """Cohort orders: ``report_id, id_order, sale`` (plus campaign columns)."""
@@ -200,14 +188,12 @@ class CampaignCohorts:
         return rows.join(cohort.select("report_id", "id_order"), ["report_id", "id_order"], "left_semi")
 
     def flagged_cohort_rows(self, apply_exclusions: bool = True) -> DataFrame:
-        """Cohort payments with ``sales`` = 1 on exactly one row per order (needs ``tag_rows``)."""
-        if not self.tag_rows:
-            raise ValueError("flagged rows need tag_rows=True")
-        rows = self.cohort_rows(apply_exclusions, with_sale=True)
-        is_sale = (F.col(ROW_TAG) == F.col(f"sale.{ROW_TAG}")) & (
-            F.col(CATALOGUE_TAG) == F.col(f"sale.{CATALOGUE_TAG}")
-        )
-        return rows.withColumn("sales", is_sale.cast("int")).drop("sale", *TAGS)
+        """Cohort payments with ``sales`` = 1 on exactly one row per order.
+
+        A cohort order's sale lies on the campaign's days and precedes all its
+        other payments, so it is the first of the rows that the report counts.
+        """
+        return flag_sales(self.cohort_rows(apply_exclusions), ("report_id", "id_order"))
 
     # -- reports ----------------------------------------------------------
     def joined_rows(self, apply_exclusions: bool = True) -> DataFrame:

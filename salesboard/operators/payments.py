@@ -21,13 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesboard.functions.text import in_segment
-from salesboard.operators.sizing import broadcast_if_small
 
 # The ordering that picks an order's sale; extra payload fields follow it.
 SALE_ORDER = ("transaction_date", "product", "num_payments", "amt", "payment_id")
-ROW_TAG = "_row_tag"
-CATALOGUE_TAG = "_catalogue_tag"
-TAGS = (ROW_TAG, CATALOGUE_TAG)
 
 
 def sale_key(*payload: str) -> Column:
@@ -55,7 +51,6 @@ def qualify(
     cutoff: Column | None = None,
     before: Column | None = None,
     row_filter: Column | None = None,
-    tag_rows: bool = False,
 ) -> DataFrame:
     """Payments joined to their report catalogue rows.
 
@@ -64,10 +59,7 @@ def qualify(
     times; it is an optimisation for cohort reports, where later rows can never
     be an order's first. ``row_filter`` is any extra predicate on payment
     columns. All three sit directly above the scan, so Catalyst pushes them into
-    Parquet. ``tag_rows`` adds a tag to each payment row (after the pushed
-    filters) and to each catalogue row; together they tell identical joined
-    rows apart, for outputs that flag exactly one row. Both tags are taken
-    right at the scans, so recomputing a lost partition reproduces them.
+    Parquet.
     """
     ts = F.col("transaction_date")
     rows = payments.where(F.col("amt") > F.lit(min_amount))
@@ -77,12 +69,7 @@ def qualify(
         rows = rows.where(ts.isNull() | (ts < before))
     if row_filter is not None:
         rows = rows.where(row_filter)
-    if tag_rows:
-        rows = rows.withColumn(ROW_TAG, F.monotonically_increasing_id())
-    catalogue = report_catalogue(products, category, segment)
-    if tag_rows:
-        catalogue = catalogue.withColumn(CATALOGUE_TAG, F.monotonically_increasing_id())
-    return rows.join(broadcast_if_small(catalogue), "product")
+    return rows.join(report_catalogue(products, category, segment), "product")
 
 
 def first_payments(rows: DataFrame, keys: Sequence[str] = ("id_order",), payload: Sequence[str] = ()) -> DataFrame:
@@ -101,22 +88,28 @@ def order_first_payments(rows: DataFrame) -> DataFrame:
     )
 
 
-def flag_sales(tagged_rows: DataFrame, keys: Sequence[str] = ("id_order",)) -> DataFrame:
+def flag_sales(rows: DataFrame, keys: Sequence[str] = ("id_order",)) -> DataFrame:
     """Add ``sales``: 1 on exactly one row per order (its sale), 0 elsewhere.
 
-    The winning row is found by a partially aggregated ``min`` whose last field
-    are the row tags, then marked through a join on the tags themselves -- a
-    unique key, so the join is evenly spread whatever the order sizes.
+    Identical rows are collapsed to one with a copy count, each order's first
+    row is found among them, and the match goes by the values of the whole row.
+    Where a row stood in its file or partition plays no part, and the join is
+    spread evenly whatever the order sizes, since its key holds the payment id.
     """
+    columns = rows.columns
+    rest = [c for c in columns if c not in SALE_ORDER]
+    distinct_rows = rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
     winners = (
-        tagged_rows.groupBy(*keys)
-        .agg(F.min(sale_key(*TAGS)).alias("sale"))
-        .select(*[F.col(f"sale.{t}").alias(t) for t in TAGS], F.lit(1).alias("sales"))
+        distinct_rows.groupBy(*keys)
+        .agg(F.min(sale_key(*rest)).alias("_sale"))
+        .select(*[F.col(f"_sale.{c}").alias(f"_{c}") for c in (*SALE_ORDER, *rest)], F.lit(1).alias("_first"))
     )
+    same_row = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in columns]
+    copy_number = F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_copies")))
     return (
-        tagged_rows.join(winners, list(TAGS), "left")
-        .withColumn("sales", F.coalesce(F.col("sales"), F.lit(0)))
-        .drop(*TAGS)
+        distinct_rows.join(winners, same_row, "left")
+        .select(*columns, "_first", copy_number.alias("_copy"))
+        .select(*columns, (F.col("_first").isNotNull() & (F.col("_copy") == 1)).cast("int").alias("sales"))
     )
 
 

@@ -28,7 +28,6 @@ from pyspark.sql import functions as F
 from salesboard.functions.timefn import day_of, hour_of, ntz
 from salesboard.operators.measures import CASH_TYPE, COUNT_TYPE, MEASURES, TOTAL_LABEL, zero_filled
 from salesboard.operators.payments import sale_key
-from salesboard.operators.sizing import collect_small
 
 def plan_class(n: Column) -> Column:
     """1 paid in full, 2 payment plan, 0 other (NULL, zero or negative plans)."""
@@ -47,11 +46,11 @@ class RefreshSlots:
 
     def __init__(self, runs: DataFrame):
         spark = runs.sparkSession
-        rows = collect_small(runs.select("local_now").distinct(), what="refresh runs")
+        rows = runs.select("local_now").distinct().collect()
         self.times: list[dt.datetime] = sorted(r["local_now"] for r in rows)
         self.count = len(self.times)
         frame = spark.createDataFrame(list(enumerate(self.times)), "slot int, local_now timestamp_ntz")
-        self.run_slots = runs.join(F.broadcast(frame), "local_now").select("run_id", "slot", "local_now")
+        self.run_slots = runs.join(frame, "local_now").select("run_id", "slot", "local_now")
         self.first_hour = self.times[0].replace(minute=0, second=0, microsecond=0) if self.times else None
         hours = []
         if self.times:
@@ -63,8 +62,8 @@ class RefreshSlots:
                 hours.append((h, i, inside))
                 i += len(inside)
                 h = nxt
-        self.hours = F.broadcast(spark.createDataFrame(
-            hours, "_hour timestamp_ntz, _base int, _inside array<timestamp_ntz>"))
+        self.hours = spark.createDataFrame(
+            hours, "_hour timestamp_ntz, _base int, _inside array<timestamp_ntz>")
 
     def slots_before(self, df: DataFrame, value: Column, out: str, inclusive: bool = False) -> DataFrame:
         """Add ``out``: the number of refresh times before ``value`` (at or before, if ``inclusive``).
@@ -148,7 +147,7 @@ def replay_cohort_report(
     r = rows.where(F.col("id_order").isNotNull()).withColumn("_visible", visible).where(F.col("_visible").isNotNull())
     r = slots.slots_before(r, F.col("_visible"), "slot").where(F.col("slot") < slots.count)
     if excluded is not None:
-        r = r.join(F.broadcast(excluded.select("id_order").distinct()), "id_order", "left_anti")
+        r = r.join(excluded.select("id_order").distinct(), "id_order", "left_anti")
 
     by_order = Window.partitionBy("id_order").orderBy("slot")
     upto = by_order.rowsBetween(Window.unboundedPreceding, 0)

@@ -11,13 +11,12 @@ from salesboard import config
 from salesboard.functions.formatting import format_cash, format_count
 from salesboard.functions.text import has_surrounding_blanks, is_renewal, segment_of, strip_blanks
 from salesboard.functions.timefn import elapsed_seconds_fraction, shift_minutes
-from salesboard.operators.sizing import broadcast_if_small
 
 LATE_MINUTES = 60
 
 
 def _catalogue_names(products: DataFrame) -> DataFrame:
-    return broadcast_if_small(products.select(F.col("product").alias("known_product")).distinct())
+    return products.select(F.col("product").alias("known_product")).distinct()
 
 
 def late_payments_audit(payments: DataFrame, late_minutes: int = LATE_MINUTES) -> DataFrame:
@@ -136,7 +135,7 @@ def duplicate_payment_rows(payments_as_stored: DataFrame) -> DataFrame:
 def exclusion_audit(order_exclusions: DataFrame, payments: DataFrame) -> DataFrame:
     """Does each staff exclusion name a known order, and does it repeat an earlier one?"""
     ex = order_exclusions.select("exclusion_id", "campaign_id", strip_blanks(F.col("id_order")).alias("clean_id"))
-    ids = broadcast_if_small(ex.select(F.col("clean_id").alias("id_order")).distinct())
+    ids = ex.select(F.col("clean_id").alias("id_order")).distinct()
     matched = payments.join(ids, "id_order", "left_semi").groupBy(F.col("id_order").alias("clean_id")).agg(
         F.count("*").alias("matched_rows"))
     first = ex.groupBy("clean_id", "campaign_id").agg(F.min("exclusion_id").alias("first_id"))

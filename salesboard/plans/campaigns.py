@@ -19,7 +19,6 @@ from salesboard.functions.timefn import elapsed_seconds, start_of_day
 from salesboard.operators.campaign import CampaignCohorts, CampaignSpec
 from salesboard.operators.measures import MEASURES, in_display_order
 from salesboard.operators.payments import sale_key
-from salesboard.operators.sizing import collect_small
 from salesboard.plans.reports import aligned_cutoff
 
 CAMPAIGN_REPORT_COLUMNS = ("campaign_id", "bucket", *MEASURES)
@@ -27,7 +26,7 @@ CAMPAIGN_REPORT_COLUMNS = ("campaign_id", "bucket", *MEASURES)
 
 def campaign_specs(campaigns: DataFrame) -> list[CampaignSpec]:
     """One spec per campaigns row; it uses its own id for exclusions."""
-    rows = collect_small(campaigns, what="campaigns")
+    rows = campaigns.collect()
     return [
         CampaignSpec(r["campaign_id"], r["segment"], r["category"], Decimal(r["min_amount"]),
                      r["start_date"], r["end_date"], None, r["campaign_id"])
@@ -37,7 +36,7 @@ def campaign_specs(campaigns: DataFrame) -> list[CampaignSpec]:
 
 def prior_to_date_specs(campaigns: DataFrame, now: dt.datetime) -> list[CampaignSpec]:
     """For each campaign with a prior one: the prior's spec, cut at the aligned time, keyed by the current id."""
-    rows = {r["campaign_id"]: r for r in collect_small(campaigns, what="campaigns")}
+    rows = {r["campaign_id"]: r for r in campaigns.collect()}
     specs = []
     for c in rows.values():
         p = rows.get(c["prior_campaign_id"]) if c["prior_campaign_id"] is not None else None
@@ -146,7 +145,7 @@ def _campaign_pairs(campaigns: DataFrame) -> DataFrame:
         F.col("start_date").alias("prior_start"),
         F.col("end_date").alias("prior_end"),
     )
-    return campaigns.where(F.col("prior_campaign_id").isNotNull()).join(F.broadcast(prior), "prior_campaign_id")
+    return campaigns.where(F.col("prior_campaign_id").isNotNull()).join(prior, "prior_campaign_id")
 
 
 def campaign_vs_prior_by_day(payments, products, campaigns, order_exclusions) -> DataFrame:
@@ -307,7 +306,7 @@ def approx_sale_amount_quantiles(payments, products, campaigns, order_exclusions
 def category_campaign_summary(payments, products, *, start=config.CURRENT_START, end=config.CURRENT_END,
                               segment: str = "all", min_amount=config.MIN_AMOUNT) -> DataFrame:
     """The campaign's total row computed for every catalogue category."""
-    categories = [r["category"] for r in collect_small(products.select("category").distinct(), what="categories")]
+    categories = [r["category"] for r in products.select("category").distinct().collect()]
     if not categories:
         return payments.sparkSession.createDataFrame([], "category string, " + ", ".join(
             f"{m} {'decimal(28,2)' if m.endswith('cash') else 'bigint'}" for m in MEASURES))

@@ -1,8 +1,7 @@
 """The live checkout feed: parse, quarantine, deduplicate, merge and reconcile.
 
-Every payload is parsed once, against a declared shape (a JSON object of text
-values), into a map; key presence then tells an absent field from a JSON
-``null``, and numbers keep their JSON text so they can be validated exactly.
+Every payload is parsed into a variant, which keeps JSON types and exact numbers,
+and tells an absent field from a JSON ``null``.
 """
 
 from __future__ import annotations
@@ -12,14 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesboard import config
-from salesboard.functions.parsing import parse_amount, parse_integer, parse_local_time
+from salesboard.functions.parsing import EPOCH_MS_PATTERN, parse_amount, parse_local_time
 from salesboard.functions.timefn import elapsed_seconds_fraction, hour_of
 from salesboard.sources.storage import CommittedTable
 from salesboard.sources.tables import PAYMENTS, struct_of
 
-# Declared payload shape: a JSON object whose values are read as text.
-PAYLOAD_SCHEMA = T.MapType(T.StringType(), T.StringType())
-
 REASONS = ("not_json", "no_payment_id", "bad_time", "bad_amount")
 
 TYPED_FEED_COLUMNS = ("payment_id", "id_order", "transaction_date", "product", "amt", "payment_method",
@@ -33,21 +29,37 @@ QUARANTINE_SCHEMA = T.StructType([
 ])
 
 
-def _field(m: Column, key: str) -> Column:
-    return F.element_at(m, F.lit(key))
+def _payload_object(payload: Column) -> Column:
+    """The payload as a variant, if it is one JSON object and nothing else.
+
+    The parser stops at the end of the first value. What may follow it cannot
+    close both an array and an object, so a payload that parses inside each of
+    them is a single value.
+    """
+    single = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]")))
+    boxed = F.try_parse_json(F.concat(F.lit('{"p":'), payload, F.lit("}")))
+    value = F.when(boxed.isNotNull(), F.try_variant_get(single, "$[0]", "variant"))
+    return F.when(F.schema_of_variant(value).startswith("OBJECT"), value)
+
+
+def _field(m: Column, key: str, kind: str = "string") -> Column:
+    return F.try_variant_get(m, f"$.{key}", kind)
+
+
+def _is_integer(m: Column, key: str) -> Column:
+    return F.schema_of_variant(_field(m, key, "variant")) == "BIGINT"
 
 
 def parse_messages(feed: DataFrame, zone: str = config.ZONE) -> DataFrame:
     """One row per message with its parsed fields and ``reason`` (NULL when valid)."""
-    trimmed = F.trim(F.col("payload"))
-    looks_like_object = trimmed.startswith("{") & trimmed.endswith("}")
-    m = F.when(looks_like_object, F.from_json(F.col("payload"), PAYLOAD_SCHEMA))
-    parsed = feed.select("feed_offset", "received_at", "payload", m.alias("m"))
+    parsed = feed.select("feed_offset", "received_at", "payload", _payload_object(F.col("payload")).alias("m"))
     m = F.col("m")
-    amount_text = F.when(F.map_contains_key(m, F.lit("amt")), _field(m, "amt")).otherwise(_field(m, "amount"))
+    amount_text = F.when(_field(m, "amt", "variant").isNotNull(), _field(m, "amt")).otherwise(_field(m, "amount"))
     time_text = _field(m, "transaction_date")
-    pid = parse_integer(_field(m, "payment_id"))
-    ts = parse_local_time(time_text, zone)
+    pid = F.when(_is_integer(m, "payment_id"), _field(m, "payment_id", "bigint"))
+    # Epoch milliseconds come as a JSON integer, every other form as text.
+    is_text = F.schema_of_variant(_field(m, "transaction_date", "variant")) == "STRING"
+    ts = F.when(is_text != time_text.rlike(EPOCH_MS_PATTERN), parse_local_time(time_text, zone))
     amt = parse_amount(amount_text)
     reason = (
         F.when(m.isNull(), F.lit("not_json"))
@@ -120,13 +132,15 @@ def merge_missing(payments: DataFrame, typed: DataFrame, inserted: CommittedTabl
     ``inserted`` holds only the rows this merge added, as committed parts, so
     the warehouse table itself is never copied. A re-run finds every id already
     present and commits nothing; a run stopped before its commit leaves an
-    uncommitted part that readers ignore.
+    uncommitted part that readers ignore. An inserted payment gives way once the
+    warehouse has loaded it itself.
     """
     current = payments.unionByName(inserted.read(PAYMENTS_SCHEMA))
     new = missing_feed_payments(current, typed)
     if not new.isEmpty():
         inserted.append(new)
-    return payments.unionByName(inserted.read(PAYMENTS_SCHEMA))
+    still_missing = inserted.read(PAYMENTS_SCHEMA).join(payments.select("payment_id"), "payment_id", "left_anti")
+    return payments.unionByName(still_missing)
 
 
 def reconcile(payments: DataFrame, typed: DataFrame) -> DataFrame:

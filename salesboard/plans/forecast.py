@@ -23,7 +23,6 @@ from salesboard.functions.timefn import date_lit, elapsed_seconds, start_of_day
 from salesboard.operators.campaign import CampaignCohorts
 from salesboard.operators.payments import qualify
 from salesboard.operators.replay import RefreshSlots, per_run, replay_cohort_report
-from salesboard.operators.sizing import collect_small
 from salesboard.plans.campaigns import campaign_exclusions, campaign_specs
 from salesboard.plans.refresh import refresh_run_clock
 
@@ -56,13 +55,13 @@ def pacing_curves(payments: DataFrame, products: DataFrame, campaigns: DataFrame
 
 def pooled_pace(curves: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Per campaign and elapsed hour: the pooled share reached by earlier same-segment campaigns."""
-    rows = collect_small(campaigns, what="campaigns")
+    rows = campaigns.collect()
     pairs = [(c["campaign_id"], p["campaign_id"]) for c in rows for p in rows
              if p["segment"] == c["segment"] and p["end_date"] < c["start_date"]]
     spark = curves.sparkSession
     if not pairs:
         return spark.createDataFrame([], "campaign_id bigint, h int, pace_sales double, pace_cash double")
-    pair_df = F.broadcast(spark.createDataFrame(pairs, "campaign_id bigint, past_id bigint"))
+    pair_df = spark.createDataFrame(pairs, "campaign_id bigint, past_id bigint")
     own_hours = curves.select("campaign_id", "h")
     last_hour = curves.groupBy("campaign_id").agg(F.max("h").alias("last_h"))
     past = curves.select(F.col("campaign_id").alias("past_id"), F.col("h").alias("ph"), "cum_sales", "cum_cash",
@@ -70,7 +69,7 @@ def pooled_pace(curves: DataFrame, campaigns: DataFrame) -> DataFrame:
     past_last = last_hour.select(F.col("campaign_id").alias("past_id"), F.col("last_h").alias("past_last"))
     aligned = (
         own_hours.join(pair_df, "campaign_id")
-        .join(F.broadcast(past_last), "past_id")
+        .join(past_last, "past_id")
         .withColumn("ph", F.least("h", "past_last"))
         .join(past, ["past_id", "ph"])
     )
@@ -91,8 +90,8 @@ def to_date_by_run(payments: DataFrame, products: DataFrame, campaigns: DataFram
     exclusions = campaign_exclusions(order_exclusions)
     running = clock.select("run_id", F.col("local_now").cast("date").alias("day"))
     days = campaigns.select("campaign_id", F.explode(F.sequence("start_date", "end_date")).alias("day"))
-    active = running.join(F.broadcast(days), "day").select("run_id", "campaign_id")
-    ids = {r["campaign_id"] for r in collect_small(active.select("campaign_id").distinct(), what="campaigns")}
+    active = running.join(days, "day").select("run_id", "campaign_id")
+    ids = {r["campaign_id"] for r in active.select("campaign_id").distinct().collect()}
     parts = []
     ts = F.col("transaction_date")
     for spec in campaign_specs(campaigns):
@@ -129,7 +128,7 @@ def forecast_at(payments: DataFrame, products: DataFrame, campaigns: DataFrame,
     to_date = to_date_by_run(payments, products, campaigns, order_exclusions, clock)
     pace = pooled_pace(pacing_curves(payments, products, campaigns, order_exclusions), campaigns)
     starts = campaigns.select("campaign_id", "start_date", "end_date")
-    hours = (clock.join(to_date, "run_id").join(F.broadcast(starts), "campaign_id")
+    hours = (clock.join(to_date, "run_id").join(starts, "campaign_id")
              .withColumn("elapsed_hour", F.least(
                  F.greatest(F.floor(elapsed_seconds(start_of_day(F.col("start_date")), F.col("local_now")) / 3600),
                             F.lit(0)),

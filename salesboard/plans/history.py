@@ -12,7 +12,6 @@ from salesboard import config
 from salesboard.functions.timefn import day_of, minute_of, month_text, ntz, shift_minutes
 from salesboard.operators.measures import MEASURES, measure_inputs, measure_type, summarize
 from salesboard.operators.payments import first_payments, qualify
-from salesboard.operators.sizing import broadcast_if_small
 from salesboard.plans.views import first_sale_inputs
 
 
@@ -58,7 +57,7 @@ def sliding_hour_sales(payments, products, *, day: dt.date = config.SLIDING_DAY,
     upper = ntz(first_minute + dt.timedelta(days=1))
     common = dict(category=category, min_amount=min_amount, segment=segment)
     span = qualify(payments, products, row_filter=(ts >= lower) & (ts < upper), **common)
-    active = broadcast_if_small(span.select(F.col("id_order").alias("active_id")).distinct())
+    active = span.select(F.col("id_order").alias("active_id")).distinct()
     history = qualify(payments, products, **common)
     history = history.join(active, history["id_order"].eqNullSafe(active["active_id"]), "left_semi")
     sales = first_payments(history).where((F.col("sale.transaction_date") >= lower)

@@ -29,7 +29,6 @@ from salesboard.operators.measures import MEASURES, TOTAL_LABEL
 from salesboard.operators.payments import qualify
 from salesboard.operators.campaign import CampaignCohorts, CampaignSpec, exclusion_list
 from salesboard.operators.replay import RefreshSlots, per_run, replay_cohort_report, replay_trailing_report
-from salesboard.operators.sizing import broadcast_if_small
 from salesboard.plans import reports
 from salesboard.sources.storage import CommittedTable, work_root
 from salesboard.sources.tables import PAYMENTS, PRODUCTS
@@ -54,15 +53,16 @@ def refresh_run_clock(refresh_runs: DataFrame, *, current_start: dt.date = confi
 # -- one refresh -------------------------------------------------------------
 
 
-def report_frames(payments: DataFrame, products: DataFrame, now: dt.datetime) -> dict[str, DataFrame]:
-    """The five dashboard reports at ``now`` (business wall clock), keyed by report name."""
-    return {
-        "campaign": reports.campaign_sales(payments, products),
-        "prior_to_date": reports.prior_campaign_to_date(payments, products, now=now),
-        "prior_full": reports.prior_campaign_full(payments, products),
-        "last_hour": reports.last_hour_sales(payments, products, now=now),
-        "renewal": reports.renewal_sales(payments, products),
+def report_frame(payments: DataFrame, products: DataFrame, report: str, now: dt.datetime) -> DataFrame:
+    """One dashboard report at ``now`` (business wall clock), by its name."""
+    build = {
+        "campaign": lambda: reports.campaign_sales(payments, products),
+        "prior_to_date": lambda: reports.prior_campaign_to_date(payments, products, now=now),
+        "prior_full": lambda: reports.prior_campaign_full(payments, products),
+        "last_hour": lambda: reports.last_hour_sales(payments, products, now=now),
+        "renewal": lambda: reports.renewal_sales(payments, products),
     }
+    return build[report]()
 
 
 def dashboard_cohort_specs(now: dt.datetime) -> list[CampaignSpec]:
@@ -101,7 +101,7 @@ def snapshot_input(payments: DataFrame, products: DataFrame, category: str = con
     snapshot for all five reports and cuts their lineage back to the source.
     """
     work_root(payments.sparkSession)  # the checkpoint goes to the session's shared checkpoint folder
-    names = broadcast_if_small(products.where(F.col("category") == F.lit(category)).select("product").distinct())
+    names = products.where(F.col("category") == F.lit(category)).select("product").distinct()
     used = payments.where(F.col("amt") > F.lit(min_amount)).join(names, "product", "left_semi").select(
         *[f.name for f in PAYMENTS])
     return used.checkpoint(eager=True), products.select(*[f.name for f in PRODUCTS]).checkpoint(eager=True)
@@ -125,7 +125,7 @@ def dashboard_refresh(payments: DataFrame, products: DataFrame, now_utc: dt.date
     """
     pay, prod = snapshot_input(payments, products)
     snapshot.replace(dashboard_rows(pay, prod, now_utc, zone))
-    return in_report_order(snapshot.read(SNAPSHOT_SCHEMA))
+    return read_snapshot(snapshot)
 
 
 def _snapshot_schema():
@@ -152,19 +152,31 @@ def publish_report(payments: DataFrame, products: DataFrame, report: str, now_ut
                    snapshot: CommittedTable, zone: str = config.ZONE) -> DataFrame:
     """Replace one report's rows in the snapshot table, keeping the other reports' rows.
 
-    The new contents (other reports as they were, plus this report) are
-    committed as one replacement, so no reader sees the report half replaced.
-    Returns the published rows of that report, as read back.
+    Each report is committed as a part of its own that names the report, so
+    publishers of different reports cannot undo each other, and no reader sees
+    a report half replaced. Returns the published rows of that report.
     """
     if report not in config.REPORT_NAMES:
         raise ValueError(f"unknown report {report!r}; expected one of {config.REPORT_NAMES}")
     now = wall_clock_of(now_utc, zone)
     stamp = now.strftime("%m/%d/%Y, %H:%M:%S")
-    fresh = report_frames(payments, products, now)[report].select(
+    fresh = report_frame(payments, products, report, now).select(
         F.lit(report).alias("report"), "bucket", *MEASURES, F.lit(stamp).alias("last_update"))
-    kept = snapshot.read(SNAPSHOT_SCHEMA).where(F.col("report") != F.lit(report))
-    snapshot.replace(kept.unionByName(fresh))
-    return in_report_order(snapshot.read(SNAPSHOT_SCHEMA).where(F.col("report") == F.lit(report)))
+    snapshot.append(fresh, label=report)
+    return read_snapshot(snapshot).where(F.col("report") == F.lit(report))
+
+
+def read_snapshot(snapshot: CommittedTable) -> DataFrame:
+    """The published reports, each from the last commit that holds it."""
+    newer: list[str] = []
+    rows = snapshot.spark.createDataFrame([], SNAPSHOT_SCHEMA)
+    for label, part in reversed(snapshot.labelled_parts()):
+        if label not in newer:
+            found = snapshot.spark.read.schema(SNAPSHOT_SCHEMA).parquet(part)
+            rows = rows.unionByName(found.where(~F.col("report").isin(newer)) if newer else found)
+        if label is not None:
+            newer.append(label)
+    return in_report_order(rows)
 
 
 # -- replays of past refreshes -------------------------------------------------
@@ -244,4 +256,4 @@ def dashboard_history(payments, products, refresh_runs) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.join(F.broadcast(stamps), "run_id")
+    return out.join(stamps, "run_id")

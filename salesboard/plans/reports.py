@@ -30,7 +30,6 @@ from salesboard.operators.payments import (
     order_first_payments,
     qualify,
 )
-from salesboard.operators.sizing import broadcast_if_small
 
 REPORT_COLUMNS = ("bucket", *MEASURES)
 _SINGLE = 0  # report id of a stand-alone report inside the multi-campaign engine
@@ -55,15 +54,13 @@ def campaign_cohorts(
     exclude_orders: Sequence[str] = (),
     bucket: Callable[[Column], Column] = day_of,
     payload: Sequence[str] = (),
-    tag_rows: bool = False,
 ) -> CampaignCohorts:
     """The cohort engine for one campaign."""
     spec = CampaignSpec(_SINGLE, segment, category, Decimal(min_amount), start, end, cutoff, _SINGLE)
     exclusions = (
         exclusion_list(payments.sparkSession, list(exclude_orders), _SINGLE) if exclude_orders else None
     )
-    return CampaignCohorts(payments, products, [spec], exclusions, bucket=bucket, payload=payload,
-                           tag_rows=tag_rows)
+    return CampaignCohorts(payments, products, [spec], exclusions, bucket=bucket, payload=payload)
 
 
 def _single_report(cohorts: CampaignCohorts, newest_first: bool = False) -> DataFrame:
@@ -159,13 +156,13 @@ class TrailingWindow:
     aggregation touches only those orders.
     """
 
-    def __init__(self, payments, products, *, now, minutes, segment, category, min_amount, tag_rows=False):
+    def __init__(self, payments, products, *, now, minutes, segment, category, min_amount):
         self.lower = shift_minutes(ntz(now), F.lit(-int(minutes)))
         common = dict(category=category, min_amount=min_amount, segment=segment)
         self.window_rows = qualify(payments, products, row_filter=F.col("transaction_date") >= self.lower,
                                    **common)
-        active = broadcast_if_small(self.window_rows.select(F.col("id_order").alias("active_id")).distinct())
-        history = qualify(payments, products, tag_rows=tag_rows, **common)
+        active = self.window_rows.select(F.col("id_order").alias("active_id")).distinct()
+        history = qualify(payments, products, **common)
         self.history = history.join(active, history["id_order"].eqNullSafe(active["active_id"]),
                                     "left_semi")
 
@@ -215,7 +212,7 @@ def trailing_window_payments(
 ) -> DataFrame:
     """The payments the live report counts, with sale flags chosen over all history."""
     return TrailingWindow(payments, products, now=now, minutes=minutes, segment=segment, category=category,
-                          min_amount=min_amount, tag_rows=True).flagged_rows()
+                          min_amount=min_amount).flagged_rows()
 
 
 # -- payment and order views -------------------------------------------------
@@ -230,8 +227,7 @@ def qualified_payments(
     min_amount: Decimal = config.MIN_AMOUNT,
 ) -> DataFrame:
     """Catalogue-joined qualifying payments with each order's sale flagged (``sales`` = 1)."""
-    rows = qualify(payments, products, category=category, min_amount=min_amount, segment=segment,
-                   tag_rows=True)
+    rows = qualify(payments, products, category=category, min_amount=min_amount, segment=segment)
     return flag_sales(rows).select(*QUALIFIED_COLUMNS)
 
 
@@ -280,5 +276,5 @@ def cohort_payments(
 ) -> DataFrame:
     """The payments a campaign report sums, each with its sale flag."""
     cohorts = campaign_cohorts(payments, products, start=start, end=end, segment=segment, category=category,
-                               min_amount=min_amount, tag_rows=True)
+                               min_amount=min_amount)
     return cohorts.flagged_cohort_rows().select(*QUALIFIED_COLUMNS)

@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salesboard.operators.sizing import collect_small
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -84,7 +83,7 @@ class CommittedTable:
             raise
         last_replace = log.where(F.col("kind") == "replace").agg(F.max("token")).first()[0]
         live = log if last_replace is None else log.where(F.col("token") >= F.lit(last_replace))
-        return sorted(collect_small(live, what="commit log"), key=lambda r: r["token"])
+        return sorted(live.collect(), key=lambda r: r["token"])
 
     def parts(self) -> list[str]:
         """Committed parts that make up the current contents."""
@@ -105,6 +104,13 @@ class CommittedTable:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(*parts)
 
+    def labelled_parts(self) -> list[tuple[str | None, str]]:
+        """``(label, part)`` of the current contents, oldest first."""
+        live: list[tuple[str | None, str]] = []
+        for c in self._commits():
+            live = [*([] if c["kind"] == "replace" else live), (c["label"], c["part"])]
+        return live
+
     def latest_label(self) -> str | None:
         """The label of the last commit, if any."""
         commits = self._commits()

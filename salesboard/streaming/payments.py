@@ -30,7 +30,6 @@ from salesboard.functions.timefn import date_lit, start_of_day
 from salesboard.operators.campaign import CampaignCohorts, CampaignSpec
 from salesboard.operators.measures import MEASURES, in_display_order
 from salesboard.operators.payments import first_payments, qualify
-from salesboard.operators.sizing import broadcast_if_small
 from salesboard.plans import reports
 from salesboard.plans.campaigns import campaign_exclusions
 from salesboard.plans.refresh import SNAPSHOT_SCHEMA, dashboard_rows, in_report_order
@@ -208,7 +207,7 @@ def start_recent_sales(stream: DataFrame, products: DataFrame, state_root: str,
     """
     spark = stream.sparkSession
     parts = BatchParts(spark, state_root, PAYMENT_ROWS)
-    names = broadcast_if_small(products.where(F.col("category") == F.lit(category)).select("product").distinct())
+    names = products.where(F.col("category") == F.lit(category)).select("product").distinct()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         parts.write(batch.where(F.col("amt") > F.lit(min_amount)).join(names, "product", "left_semi"), batch_id)
@@ -234,8 +233,7 @@ def start_dashboard(stream: DataFrame, products: DataFrame, state_root: str, pub
     """Recompute and republish all five reports on every trigger from the payments received so far."""
     spark = stream.sparkSession
     parts = BatchParts(spark, state_root, PAYMENT_ROWS)
-    names = broadcast_if_small(
-        products.where(F.col("category") == F.lit(config.CATEGORY)).select("product").distinct())
+    names = products.where(F.col("category") == F.lit(config.CATEGORY)).select("product").distinct()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         parts.write(batch.where(F.col("amt") > F.lit(config.MIN_AMOUNT)).join(names, "product", "left_semi"),

@@ -1,10 +1,10 @@
 """Stream readers for the payment table and the checkout feed.
 
-A file stream watches a folder; ``table_glob`` narrows it to one table's files
-(``payments*.parquet``), so new files dropped beside the first are picked up as
-new micro-batches. The stored schema is checked with a static read first and
-the stream is declared with it, as file streams require. The files must be
-named ``<table>*.parquet`` directly inside the folder.
+A stream watches everything named ``<table>*.parquet`` in a folder. That may be
+single files, or tables that Spark wrote as folders of part files: new files
+beside the first and new parts inside a folder both arrive as new micro-batches.
+The stored schema is checked with a static read first and the stream is declared
+with it, as file streams require.
 """
 
 from __future__ import annotations
@@ -14,17 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from salesboard.sources.tables import PAYMENT_FEED, PAYMENTS, conform, struct_of
 
 
-def table_glob(name: str) -> str:
-    return f"{name}*.parquet"
+def table_glob(folder: str, name: str) -> str:
+    return f"{folder.rstrip('/')}/{name}*.parquet"
 
 
 def _stream(spark: SparkSession, folder: str, name: str, fields, max_files: int | None) -> DataFrame:
-    stored = spark.read.option("pathGlobFilter", table_glob(name)).parquet(folder.rstrip("/")).schema
+    stored = spark.read.parquet(table_glob(folder, name)).schema
     conform(spark.createDataFrame([], stored), fields, name)
-    reader = spark.readStream.schema(stored).option("pathGlobFilter", table_glob(name))
+    reader = spark.readStream.schema(stored)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return conform(reader.parquet(folder.rstrip("/")), fields, name)
+    return conform(reader.parquet(table_glob(folder, name)), fields, name)
 
 
 def payments_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:

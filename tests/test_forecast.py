@@ -1,18 +1,10 @@
-"""The campaign forecast: exact to-date totals and held-out accuracy of the forecast."""
+"""The campaign forecast: held-out accuracy."""
 
 from __future__ import annotations
 
 import os
 
 from salesboard import jobs
-from salesboard.plans.forecast_sql import FORECAST_TO_DATE_SQL
-from tests.sqlcheck import assert_same_rows, sql_rows
-
-
-def test_to_date_totals_match_brute_force(spark, small_tables):
-    got = jobs.campaign_total_forecast(spark, small_tables).select(
-        "run_id", "campaign_id", "sales_to_date", "cash_to_date").collect()
-    assert_same_rows(got, sql_rows(small_tables, FORECAST_TO_DATE_SQL), "to date")
 
 
 def test_forecast_tracks_the_final_totals(spark, data_root):

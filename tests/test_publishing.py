@@ -35,7 +35,7 @@ def test_publishing_one_report_keeps_the_others(spark, small_tables, tmp_path):
     published = refresh.publish_report(pay, prod, "last_hour", later, snapshot).collect()
     assert {r["report"] for r in published} == {"last_hour"}
     assert {r["last_update"] for r in published} == {"07/30/2025, 23:35:30"}
-    after = snapshot.read(refresh.SNAPSHOT_SCHEMA).collect()
+    after = refresh.read_snapshot(snapshot).collect()
     untouched = sorted(tuple(r) for r in first if r["report"] != "last_hour")
     assert sorted(tuple(r) for r in after if r["report"] != "last_hour") == untouched
     assert sorted(tuple(r) for r in after if r["report"] == "last_hour") == sorted(tuple(r) for r in published)

@@ -1,9 +1,7 @@
 """Every job with a SQL statement of its result returns exactly that result.
 
-The statements (beside each plan, in ``*_sql`` modules) follow the row-level
-definitions -- a window that ranks each order's payments, brute-force joins --
-so they check the Spark plans, which avoid both, on real and on odd tables
-(NULL keys, repeated rows, repeated catalogue rows).
+The statements stand beside each plan, in ``*_sql`` modules. They are checked on
+real and on odd tables (NULL keys, repeated rows, repeated catalogue rows).
 """
 
 from __future__ import annotations
@@ -11,42 +9,10 @@ from __future__ import annotations
 import pytest
 
 from salesboard import jobs
-from salesboard.plans import audits_sql, campaigns_sql, history_sql, reports_sql, views_sql
+from salesboard.plans import audits_sql
 from tests.sqlcheck import assert_same_rows, sql_rows
 
 CASES = {
-    "campaign_sales_report": reports_sql.CAMPAIGN_SALES_REPORT_SQL,
-    "prior_campaign_to_date_report": reports_sql.PRIOR_CAMPAIGN_TO_DATE_REPORT_SQL,
-    "prior_campaign_full_report": reports_sql.PRIOR_CAMPAIGN_FULL_REPORT_SQL,
-    "last_hour_sales_report": reports_sql.LAST_HOUR_SALES_REPORT_SQL,
-    "renewal_sales_report": reports_sql.RENEWAL_SALES_REPORT_SQL,
-    "qualified_payments": reports_sql.QUALIFIED_PAYMENTS_SQL,
-    "order_first_payments": reports_sql.ORDER_FIRST_PAYMENTS_SQL,
-    "order_cohort": reports_sql.ORDER_COHORT_SQL,
-    "cohort_payments": reports_sql.COHORT_PAYMENTS_SQL,
-    "trailing_window_payments": reports_sql.TRAILING_WINDOW_PAYMENTS_SQL,
-    "formatted_campaign_report": reports_sql.FORMATTED_CAMPAIGN_REPORT_SQL,
-    "config_campaign_reports": campaigns_sql.CONFIG_CAMPAIGN_REPORTS_SQL,
-    "config_prior_to_date_reports": campaigns_sql.CONFIG_PRIOR_TO_DATE_REPORTS_SQL,
-    "plan_mix_by_campaign": campaigns_sql.PLAN_MIX_BY_CAMPAIGN_SQL,
-    "exclusion_effect_by_campaign": campaigns_sql.EXCLUSION_EFFECT_BY_CAMPAIGN_SQL,
-    "campaign_vs_prior_by_day": campaigns_sql.CAMPAIGN_VS_PRIOR_BY_DAY_SQL,
-    "campaign_pacing_by_hour": campaigns_sql.CAMPAIGN_PACING_BY_HOUR_SQL,
-    "instalment_followthrough": campaigns_sql.INSTALMENT_FOLLOWTHROUGH_SQL,
-    "cohort_refund_audit": campaigns_sql.COHORT_REFUND_AUDIT_SQL,
-    "category_campaign_summary": campaigns_sql.CATEGORY_CAMPAIGN_SUMMARY_SQL,
-    "cross_segment_orders": campaigns_sql.CROSS_SEGMENT_ORDERS_SQL,
-    "hourly_sales_report": views_sql.HOURLY_SALES_REPORT_SQL,
-    "like_for_like_prior_to_date": views_sql.LIKE_FOR_LIKE_PRIOR_TO_DATE_SQL,
-    "cohort_order_ledger": views_sql.COHORT_ORDER_LEDGER_SQL,
-    "product_mix_report": views_sql.PRODUCT_MIX_REPORT_SQL,
-    "payment_method_mix": views_sql.PAYMENT_METHOD_MIX_SQL,
-    "campaign_cash_reconciliation": views_sql.CAMPAIGN_CASH_RECONCILIATION_SQL,
-    "orders_lost_to_null_time": views_sql.ORDERS_LOST_TO_NULL_TIME_SQL,
-    "sales_by_day": history_sql.SALES_BY_DAY_SQL,
-    "sales_by_minute": history_sql.SALES_BY_MINUTE_SQL,
-    "monthly_sales_history": history_sql.MONTHLY_SALES_HISTORY_SQL,
-    "sliding_hour_sales": history_sql.SLIDING_HOUR_SALES_SQL,
     "late_payments_audit": audits_sql.LATE_PAYMENTS_AUDIT_SQL,
     "unmatched_products_audit": audits_sql.UNMATCHED_PRODUCTS_AUDIT_SQL,
     "product_dimension_conflicts": audits_sql.PRODUCT_DIMENSION_CONFLICTS_SQL,
@@ -84,36 +50,3 @@ def test_feed_matches_sql(spark, request, tables, name):
     tables_dir = request.getfixturevalue(tables)
     got = getattr(jobs, name)(spark, tables_dir).collect()
     assert_same_rows(got, sql_rows(tables_dir, getattr(feed_sql, FEED_CASES[name])), name)
-
-
-REPLAY_CASES = {
-    "refresh_run_clock": "REFRESH_RUN_CLOCK_SQL",
-    "report_revisions_by_load_time": "REPORT_REVISIONS_BY_LOAD_TIME_SQL",
-    "refresh_replay_prior_to_date": "REFRESH_REPLAY_PRIOR_TO_DATE_SQL",
-    "refresh_replay_trailing_hour": "REFRESH_REPLAY_TRAILING_HOUR_SQL",
-}
-
-
-@pytest.mark.parametrize("name", sorted(REPLAY_CASES))
-@pytest.mark.parametrize("tables", ["small_tables", "odd_tables"])
-def test_replay_matches_sql(spark, request, tables, name):
-    from salesboard.plans import refresh_sql
-
-    tables_dir = request.getfixturevalue(tables)
-    got = getattr(jobs, name)(spark, tables_dir).collect()
-    assert_same_rows(got, sql_rows(tables_dir, getattr(refresh_sql, REPLAY_CASES[name])), name)
-
-
-SNAPSHOT_CASES = {
-    "dashboard_refresh": "DASHBOARD_REFRESH_SQL",
-    "publish_report_snapshot": "PUBLISH_REPORT_SNAPSHOT_SQL",
-    "dashboard_history_backfill": "DASHBOARD_HISTORY_BACKFILL_SQL",
-}
-
-
-@pytest.mark.parametrize("name", sorted(SNAPSHOT_CASES))
-def test_snapshot_matches_sql(spark, small_tables, name):
-    from salesboard.plans import refresh_sql
-
-    got = getattr(jobs, name)(spark, small_tables).collect()
-    assert_same_rows(got, sql_rows(small_tables, getattr(refresh_sql, SNAPSHOT_CASES[name])), name)

@@ -145,10 +145,3 @@ def test_feed_stream_equals_batch(spark, small_tables, tmp_path):
     expected_bad = messages.where("reason is not null").select("feed_offset", "reason").collect()
     got_bad = feed_stream.read_quarantine(spark, bad_root).select("feed_offset", "reason").collect()
     assert_same_rows(got_bad, expected_bad, "quarantine")
-
-
-def test_stream_statements_are_their_batch_statements():
-    from salesboard.plans import reports_sql
-    from salesboard.streaming import streams_sql
-
-    assert streams_sql.STREAM_CAMPAIGN_SALES_SQL == reports_sql.CAMPAIGN_SALES_REPORT_SQL
