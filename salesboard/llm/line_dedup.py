@@ -50,17 +50,17 @@ def remove_repeated_lines(documents: DataFrame, least_words: int = 5) -> DataFra
     `removed` lists (start, end, first_doc_id) for each line taken out, in order: where it stood, and
     the document that keeps it. An existing column of that name is replaced.
     """
-    documents = documents.drop("removed").withColumns({"doc_id": F.col("doc_id").cast("long"), "text_hash": F.xxhash64("text")})
-    lines = _lines(documents, least_words)
+    documents = documents.drop("removed").withColumn("doc_id", F.col("doc_id").cast("long"))
+    lines = _lines(documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash")), least_words)
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash", "start").alias("place")
     firsts = lines.groupBy("digest").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("times")).where("times > 1").drop("times")
     removed = (
         lines.join(firsts, "digest")
         .where(~F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash", "start").eqNullSafe(F.col("first")))
-        .groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
+        .groupBy(F.col("doc_id").alias("__id"), F.col("text_hash").alias("__hash"))
         .agg(F.array_sort(F.collect_set(F.struct("start", "end", F.col("first.doc_id").alias("first_doc_id")))).alias("removed"))
     )
-    joined = documents.join(removed, documents.doc_id.eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")), "left").drop("_id", "_hash", "text_hash")
+    joined = documents.join(removed, documents.doc_id.eqNullSafe(F.col("__id")) & (F.xxhash64(documents.text) == F.col("__hash")), "left").drop("__id", "__hash")
     schema = StructType([StructField("text", StringType()) if f.name == "text" else f for f in joined.schema.fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

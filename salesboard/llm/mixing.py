@@ -28,9 +28,9 @@ def token_count(text: str) -> Column:
     return F.coalesce(F.regexp_count(F.col(text), F.lit(r"\S+")), F.lit(0)).cast("long")
 
 
-def _place(seed: int, text_hash: Column) -> Column:
+def _place(seed: int, passes: str, text_hash: Column) -> Column:
     """Where a document stands in the pass after its leaf's whole ones: 0 to 2 ** 63 - 1."""
-    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), "passes", "doc_id", text_hash), 1)
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), passes, "doc_id", text_hash), 1)
 
 
 def _share_out(leaves: DataFrame, levels: Sequence[str], weights: Mapping[str, Mapping[str, float]], budget: int) -> DataFrame:
@@ -86,7 +86,7 @@ def mix_sources(
     leaf = [f"_{x}" for x in levels]
     placed = (
         sizes.join(plan.where("rest > 0"), same)
-        .withColumn("place", _place(seed, F.col("text_hash")))
+        .withColumn("place", _place(seed, "passes", F.col("text_hash")))
         .withColumn("slice", F.least(F.floor(F.col("place") / 2.0**63 * F.col("slices")), F.col("slices") - 1))
     )
     slices = placed.groupBy(*leaf, "slice", "rest").agg(F.sum("tokens").alias("held"), F.max("place").alias("last"))
@@ -104,7 +104,9 @@ def mix_sources(
         .agg(F.max("last").alias("last"))
     )
     ends = ends.select(*(F.col(x).alias(f"_{x}") for x in leaf), "last")
-    cuts = plan.join(ends, [F.col(x).eqNullSafe(F.col(f"_{x}")) for x in leaf], "left").select(*leaf, "passes", F.coalesce("last", F.lit(-1)).alias("last"))
-    times = F.col("passes") + F.when(_place(seed, F.xxhash64("text")) <= F.col("last"), 1).otherwise(0)
-    chosen = documents.join(cut(cuts), same).withColumn("_times", times).where("_times > 0")
-    return chosen.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("_times") - 1))).select(*documents.columns, "epoch")
+    cuts = plan.join(ends, [F.col(x).eqNullSafe(F.col(f"_{x}")) for x in leaf], "left").select(
+        *(F.col(x).alias(f"_{x}") for x in leaf), F.col("passes").alias("__passes"), F.coalesce("last", F.lit(-1)).alias("__last")
+    )
+    times = F.col("__passes") + F.when(_place(seed, "__passes", F.xxhash64("text")) <= F.col("__last"), 1).otherwise(0)
+    chosen = documents.join(cut(cuts), [F.col(x).eqNullSafe(F.col(f"__{x}")) for x in levels]).withColumn("__times", times).where("__times > 0")
+    return chosen.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("__times") - 1))).select(*documents.columns, "epoch")
