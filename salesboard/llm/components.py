@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from salesboard.sources.storage import work_root
+from salesboard.sources.storage import run_token, work_path, work_root
 
 
 def cut(rows: DataFrame) -> DataFrame:
@@ -16,6 +16,13 @@ def cut(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Write rows to the shared work folder and read them again: Spark then plans joins by their true size."""
+    path = work_path(rows.sparkSession, "stored", run_token())
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """(id, component) for every node of edges (a, b): the smallest id that it can reach.
 

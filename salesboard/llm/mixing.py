@@ -17,7 +17,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from salesboard.llm.components import cut
+from salesboard.llm.components import cut, stored
 
 #: Documents of a leaf whose order is worked out at once, on average.
 SLICE = 10_000
@@ -76,7 +76,7 @@ def mix_sources(
     leaves = sizes.groupBy(*levels).agg(F.sum("tokens").alias("held"), F.count(F.lit(1)).alias("rows")).withColumn("capacity", F.col("held") * max_epochs)
     budgets = _share_out(leaves, levels, weights, int(total * budget_share))
     passes = F.when(F.col("held") > 0, F.floor((F.col("budget") + 1e-6 * F.col("held")) / F.col("held"))).otherwise(0).cast("int")
-    plan = cut(
+    plan = stored(
         budgets.withColumn("passes", passes)
         .withColumn("rest", F.floor(F.col("budget") - F.col("passes") * F.col("held")))
         .withColumn("slices", F.ceil(F.col("rows") / SLICE))
@@ -108,5 +108,5 @@ def mix_sources(
         *(F.col(x).alias(f"_{x}") for x in leaf), F.col("passes").alias("__passes"), F.coalesce("last", F.lit(-1)).alias("__last")
     )
     times = F.col("__passes") + F.when(_place(seed, "__passes", F.xxhash64("text")) <= F.col("__last"), 1).otherwise(0)
-    chosen = documents.join(cut(cuts), [F.col(x).eqNullSafe(F.col(f"__{x}")) for x in levels]).withColumn("__times", times).where("__times > 0")
+    chosen = documents.join(stored(cuts), [F.col(x).eqNullSafe(F.col(f"__{x}")) for x in levels]).withColumn("__times", times).where("__times > 0")
     return chosen.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("__times") - 1))).select(*documents.columns, "epoch")
