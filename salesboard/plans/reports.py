@@ -152,7 +152,7 @@ class TrailingWindow:
 
     Sales are still chosen over all history, but only for orders active in the
     window: history is semi-joined (NULL-safe, so the NULL order counts as one)
-    to the window's order ids, broadcast after a size check, so the full-history
+    to the window's order ids, so the full-history
     aggregation touches only those orders.
     """
 
