@@ -1,61 +1,105 @@
-"""Remove lines that repeat anywhere in the corpus, keeping the first occurrence of each.
+"""Remove lines and passages that repeat anywhere in the corpus, keeping the first occurrence of each.
 
-Lines are compared by a digest of their words, whatever their case and spacing. Lines of fewer than
-`least_words` words stay, since they recur by chance. The occurrence that stays is the one in the
-smallest doc_id, and the earliest within it. Offsets count code points of the original text, the end
-exclusive and with the line break. Null texts stay null, texts may become empty, and rows alike in
-id and text count as one document with one result.
+Lines are compared by a digest of their words, whatever their case, spacing and punctuation. Long lines
+are first cut into pieces of about seven words. The words themselves decide where to cut, so a passage
+falls into the same pieces in every text, also where it begins or ends within a line.
+
+A repeated stretch goes if it consists of whole lines, or has at least `least_passage` words; shorter
+phrases recur by chance, as do lines of fewer than `least_words` words. The first and last few words of
+a passage within a line may stay, since they share a piece with other text. The occurrence that stays
+is the one in the smallest doc_id, and the earliest within it. Offsets count code points of the original
+text, the end exclusive and with the line break. Null texts stay null, texts may become empty, and rows
+alike in id and text count as one document with one result.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from salesboard.llm.words import small_batches
+from salesboard.llm.words import MULTIPLIER, mix, small_batches, text_bytes, words_of
 
+#: A line is cut before a word whose hash, with the word before, is the smallest among so many on each side.
+REACH = 3
 
-def _lines(documents: DataFrame, least_words: int) -> DataFrame:
-    """(doc_id, text_hash, start, end, digest) of every line that is long enough."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "text"):
-            rows, starts, ends, digests = [], [], [], []
-            for row, text in enumerate(batch.column("text").to_pylist()):
-                at = 0
-                for line in (text or "").split("\n"):
-                    end = at + len(line) + 1
-                    if len(words := line.lower().split()) >= least_words:
-                        rows.append(row)
-                        starts.append(at)
-                        ends.append(min(end, len(text)))
-                        digests.append(hashlib.blake2b(" ".join(words).encode("utf-8", "replace"), digest_size=16).digest())
-                    at = end
-            owner = pa.array(rows, pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(owner), batch.column("text_hash").take(owner), pa.array(starts, pa.int64()), pa.array(ends, pa.int64()), pa.array(digests, pa.binary())],
-                ["doc_id", "text_hash", "start", "end", "digest"],
-            )
-
-    return documents.select("doc_id", "text_hash", "text").mapInArrow(run, "doc_id long, text_hash long, start long, end long, digest binary")
-
-
-def remove_repeated_lines(documents: DataFrame, least_words: int = 5) -> DataFrame:
+def _cuts(hashes: np.ndarray) -> np.ndarray:
+    """Whether a piece may begin at each word, judged by the words around it."""
+    pairs = mix(hashes * np.uint64(MULTIPLIER) + np.concatenate([hashes[:1], hashes[:-1]]))
+    cut = np.ones(len(pairs), bool)
+    for step in range(1, REACH + 1):
+        cut[step:] &= pairs[step:] < pairs[:-step]
+        cut[:-step] &= pairs[:-step] <= pairs[step:]
+    return cut
+
+
+def _pieces(texts: pa.Array, least_words: int) -> tuple[np.ndarray, ...]:
+    """(text, start, end, digest, check) of every piece of the lines that are long enough."""
+    data, offsets = text_bytes(texts)
+    words = words_of(texts)
+    lines = np.unique(np.concatenate([offsets, np.flatnonzero(data == 10) + 1]))  # where each begins, and the end
+    first = np.searchsorted(words.starts, lines)
+    line = np.repeat(np.arange(len(lines) - 1), np.diff(first))
+    at = np.arange(len(line))
+    margin = max(least_words, REACH + 1)
+    opens = at == first[line]
+    begins = (np.diff(first)[line] >= least_words) & (
+        opens | (_cuts(words.hashes) & (at - first[line] >= margin) & (first[line + 1] - at >= margin))
+    )
+    begin = np.flatnonzero(begins)
+    end = np.minimum(np.append(begin[1:], len(line)), first[line[begin] + 1])
+    last = end == first[line[begin] + 1]
+    start = np.where(opens[begin], lines[line[begin]], words.starts[begin])
+    stop = np.where(last, lines[line[begin] + 1], words.starts[np.minimum(end, len(line) - 1)])
+    points = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
+    text = words.texts()[begin]
+    before = points[offsets[text]]
+    return text, points[start] - before, points[stop] - before, *(x.view(np.int64) for x in words.spans(begin, end))
+
+
+def _repeats(text: str, spans: list[dict], least_passage: int) -> list[dict]:
+    """Those repeated pieces that form whole lines or long passages with their neighbours."""
+    kept, at = [], 0
+    while at < len(spans):
+        after = at + 1
+        while after < len(spans) and spans[after]["start"] == spans[after - 1]["end"]:
+            after += 1
+        begin, end = spans[at]["start"], spans[after - 1]["end"]
+        if len(text[begin:end].split()) < least_passage:
+            if begin and text[begin - 1] != "\n":
+                begin = text.find("\n", begin, end) + 1 or end
+            if end < len(text):
+                end = text.rfind("\n", begin, end) + 1
+        kept += [s for s in spans[at:after] if begin <= s["start"] and s["end"] <= end]
+        at = after
+    return kept
+
+
+def remove_repeated_lines(documents: DataFrame, least_words: int = 5, least_passage: int = 16) -> DataFrame:
     """documents (doc_id, text, ...) with shortened texts, and `removed` added.
 
-    `removed` lists (start, end, first_doc_id) for each line taken out, in order: where it stood, and
-    the document that keeps it. An existing column of that name is replaced.
+    `removed` lists (start, end, first_doc_id) for each piece taken out, in order: where it stood, and
+    the document that keeps it; it is null where nothing went. An existing column of that name is replaced.
     """
     documents = documents.drop("removed").withColumn("doc_id", F.col("doc_id").cast("long"))
-    lines = _lines(documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash")), least_words)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, "text"):
+            text, *values = _pieces(batch.column("text"), least_words)
+            owners = [batch.column(name).take(pa.array(text)) for name in ("doc_id", "text_hash")]
+            yield pa.RecordBatch.from_arrays([*owners, *map(pa.array, values)], ["doc_id", "text_hash", "start", "end", "digest", "check"])
+
+    pieces = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(
+        cut, "doc_id long, text_hash long, start long, end long, digest long, check long"
+    )
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash", "start").alias("place")
-    firsts = lines.groupBy("digest").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("times")).where("times > 1").drop("times")
+    firsts = pieces.groupBy("digest", "check").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("times")).where("times > 1").drop("times")
     removed = (
-        lines.join(firsts, "digest")
+        pieces.join(firsts, ["digest", "check"])
         .where(~F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash", "start").eqNullSafe(F.col("first")))
         .groupBy(F.col("doc_id").alias("__id"), F.col("text_hash").alias("__hash"))
         .agg(F.array_sort(F.collect_set(F.struct("start", "end", F.col("first.doc_id").alias("first_doc_id")))).alias("removed"))
@@ -63,14 +107,18 @@ def remove_repeated_lines(documents: DataFrame, least_words: int = 5) -> DataFra
     joined = documents.join(removed, documents.doc_id.eqNullSafe(F.col("__id")) & (F.xxhash64(documents.text) == F.col("__hash")), "left").drop("__id", "__hash")
     schema = StructType([StructField("text", StringType()) if f.name == "text" else f for f in joined.schema.fields])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
-            texts = batch.column("text").to_pylist()
-            for row, spans in enumerate(batch.column("removed").to_pylist()):
+            texts, removed = batch.column("text").to_pylist(), batch.column("removed").to_pylist()
+            for row, spans in enumerate(removed):
+                removed[row] = spans = _repeats(texts[row], spans, least_passage) or None if spans else None
                 if spans:
                     edges = [0, *(x for s in spans for x in (s["start"], s["end"])), len(texts[row])]
                     texts[row] = "".join(texts[row][a:b] for a, b in zip(edges[::2], edges[1::2]))
-            at = batch.schema.get_field_index("text")
-            yield batch.set_column(at, "text", pa.array(texts, pa.string()))
+            for name, values in (("text", texts), ("removed", removed)):
+                at = batch.schema.get_field_index(name)
+                kind = pa.string() if name == "text" else batch.schema.field(at).type
+                batch = batch.set_column(at, name, pa.array(values, kind))
+            yield batch
 
-    return joined.mapInArrow(run, schema)
+    return joined.mapInArrow(shorten, schema)

@@ -49,11 +49,15 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Words:
-    """The words of several texts in order; text i has those from first[i] to first[i + 1]."""
+    """The words of several texts in order; text i has those from first[i] to first[i + 1].
+
+    Word k begins at byte starts[k] of all texts in a row.
+    """
 
     hashes: np.ndarray
     first: np.ndarray
     prefixes: np.ndarray | None = None
+    starts: np.ndarray | None = None
 
     def texts(self) -> np.ndarray:
         """The text that each word belongs to."""
@@ -71,6 +75,16 @@ class Words:
             total += self.hashes[i : i + count] * factor
         return mix(total[at]), at
 
+    def spans(self, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Two independent hashes of the words begin[i] to end[i], exclusive, wherever they stand."""
+        back = _power_table(pow(MULTIPLIER, -1, 2**64), len(self.hashes) + 1)[begin]
+        found = []
+        for values in (self.hashes, mix(self.hashes + np.uint64(1))):
+            sums = np.zeros(len(values) + 1, np.uint64)
+            np.cumsum(values * _power_table(MULTIPLIER, len(values)), out=sums[1:])
+            found.append(mix((sums[end] - sums[begin]) * back))
+        return found[0], found[1]
+
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts in a row, and where each begins, with the end of the last."""
@@ -116,8 +130,8 @@ def words_of(texts: pa.Array, prefix: int = 0) -> Words:
             prefixes.append(mix((sums[np.minimum(start + prefix, stop)] - sums[start]) * back + np.uint64(1)))
         starts.append(start + begin)
         begin = end
-    first = np.searchsorted(np.concatenate(starts), offsets)
-    return Words(np.concatenate(hashes), first, np.concatenate(prefixes) if prefix else None)
+    begins = np.concatenate(starts)
+    return Words(np.concatenate(hashes), np.searchsorted(begins, offsets), np.concatenate(prefixes) if prefix else None, begins)
 
 
 def small_batches(batches: Iterator[pa.RecordBatch], column: str, size: int = 4 * PIECE) -> Iterator[pa.RecordBatch]:

@@ -129,6 +129,22 @@ def test_repeated_lines(documents):
     assert remove_repeated_lines(documents([])).count() == 0
 
 
+def test_repeated_passages_within_lines(documents):
+    shared, phrase = prose(77, 60).replace("a", "é"), " ".join(prose(78, 8).split())
+    rows = [(i, f"{prose(i, 30 + i)} {shared} {prose(i + 50, 20)} {phrase} {prose(i + 90, 20)}") for i in range(6)]
+    rows += [(10, prose(500, 90)), (11, "one two " * 400), (12, "7 " * 3000 + "\n" + shared), (13, f"\n\n{shared}\n")]
+    found = {r.doc_id: r for r in remove_repeated_lines(documents(rows)).collect()}
+    texts = dict(rows)
+    for i in (0, 10, 11):
+        assert found[i].text == texts[i] and found[i].removed is None
+    for i in range(1, 6):
+        gone = "".join(texts[i][s.start : s.end] for s in found[i].removed)
+        assert gone in shared + " " and len(gone.split()) >= 40
+        assert min(s.first_doc_id for s in found[i].removed) == 0 and max(s.first_doc_id for s in found[i].removed) < i
+        assert found[i].text == texts[i].replace(gone, "") and phrase in found[i].text
+    assert found[13].text.startswith("\n\n") and len(found[13].text.split()) <= 20
+
+
 def test_toxicity_on_held_out_rows(spark, documents):
     rnd = random.Random(0)
     bad = ["grumblor", "snarkfit", "vexling"]  # stand for insults
