@@ -15,18 +15,21 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesboard import config
+from salesboard.functions.text import in_segment
 from salesboard.functions.timefn import (
     date_lit,
     elapsed_seconds,
     local_wall_clock,
     minute_of,
+    ntz,
+    shift_minutes,
     shift_seconds,
     stamp_text,
     start_of_day,
     wall_clock_of,
 )
 from salesboard.operators.measures import MEASURES, TOTAL_LABEL
-from salesboard.operators.payments import qualify
+from salesboard.operators.payments import SALE_ORDER, qualify
 from salesboard.operators.campaign import CampaignCohorts, CampaignSpec, exclusion_list
 from salesboard.operators.replay import RefreshSlots, per_run, replay_cohort_report, replay_trailing_report
 from salesboard.plans import reports
@@ -93,18 +96,43 @@ def dashboard_reports(payments: DataFrame, products: DataFrame, now: dt.datetime
         hour.select(F.lit("last_hour").alias("report"), *hour.columns))
 
 
-def snapshot_input(payments: DataFrame, products: DataFrame, category: str = config.CATEGORY,
+def snapshot_input(payments: DataFrame, products: DataFrame, now: dt.datetime, category: str = config.CATEGORY,
                    min_amount=config.MIN_AMOUNT) -> tuple[DataFrame, DataFrame]:
-    """Read the input once: the payments any report can use, and the catalogue, checkpointed.
+    """Read the input once: the payments the reports at ``now`` need, and the catalogue, checkpointed.
+
+    A report sums payments of its campaign days or of the trailing hour; of
+    all others it needs only each order's first, to tell when the order was
+    sold. So one aggregate keeps the former as they are, copies included, and
+    per order and segment the first of the rest, with the first dated one
+    where that has no time (a report cut at a moment ignores undated rows).
 
     The reliable checkpoint (in ``spark.checkpoint.dir``) pins one consistent
     snapshot for all five reports and cuts their lineage back to the source.
     """
     work_root(payments.sparkSession)  # the checkpoint goes to the session's shared checkpoint folder
-    names = products.where(F.col("category") == F.lit(category)).select("product").distinct()
-    used = payments.where(F.col("amt") > F.lit(min_amount)).join(names, "product", "left_semi").select(
-        *[f.name for f in PAYMENTS])
-    return used.checkpoint(eager=True), products.select(*[f.name for f in PRODUCTS]).checkpoint(eager=True)
+    catalogue = products.select(*[f.name for f in PRODUCTS]).checkpoint(eager=True)
+    names = catalogue.where(F.col("category") == F.lit(category)).select("product").distinct()
+    ts = F.col("transaction_date")
+    summed = ts >= shift_minutes(ntz(now), F.lit(-config.LAST_HOUR_MINUTES))
+    for spec in dashboard_cohort_specs(now):
+        after_end = start_of_day(date_lit(spec.end + dt.timedelta(days=1)))
+        summed = summed | ((ts >= start_of_day(date_lit(spec.start))) & (ts < after_end))
+
+    order = [c for c in SALE_ORDER if c != "num_payments"]  # the plan comes with the product
+    row = F.struct(*order, *[f.name for f in PAYMENTS if f.name not in order])
+    needed = (
+        payments.where(F.col("amt") > F.lit(min_amount)).join(names, "product", "left_semi")
+        .groupBy("id_order", in_segment(F.col("product"), "renewal").alias("renewal"), F.when(summed, row).alias("kept"))
+        .agg(F.min(row).alias("first"), F.min(F.when(ts.isNotNull(), row)).alias("dated"), F.count("*").alias("copies"))
+    )
+    undated_first = F.col("first.transaction_date").isNull() & F.col("dated").isNotNull()
+    rows = F.when(F.col("kept").isNotNull(), F.col("copies")).when(undated_first, 2).otherwise(1).cast("bigint")
+    used = (
+        needed.select("kept", "first", "dated", F.explode(F.sequence(F.lit(1).cast("bigint"), rows)).alias("n"))
+        .select(F.coalesce("kept", F.when(F.col("n") == 1, F.col("first")).otherwise(F.col("dated"))).alias("row"))
+        .select(*[F.col(f"row.{f.name}").alias(f.name) for f in PAYMENTS])
+    )
+    return used.checkpoint(eager=True), catalogue
 
 
 def dashboard_rows(payments: DataFrame, products: DataFrame, now_utc: dt.datetime,
@@ -123,7 +151,7 @@ def dashboard_refresh(payments: DataFrame, products: DataFrame, now_utc: dt.date
     Readers of ``snapshot`` see the previous snapshot or the new one, never a
     mix. Returns the snapshot as published.
     """
-    pay, prod = snapshot_input(payments, products)
+    pay, prod = snapshot_input(payments, products, wall_clock_of(now_utc, zone))
     snapshot.replace(dashboard_rows(pay, prod, now_utc, zone))
     return read_snapshot(snapshot)
 

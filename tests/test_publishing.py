@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesboard import config, jobs
+from salesboard.functions.timefn import wall_clock_of
 from salesboard.plans import refresh
 from salesboard.sources.storage import CommittedTable
 from salesboard.sources.tables import SchemaMismatch, read_payments, read_products
@@ -41,3 +42,12 @@ def test_publishing_one_report_keeps_the_others(spark, small_tables, tmp_path):
     assert sorted(tuple(r) for r in after if r["report"] == "last_hour") == sorted(tuple(r) for r in published)
     with pytest.raises(ValueError):
         refresh.publish_report(pay, prod, "weekly", later, snapshot)
+
+
+def test_reduced_snapshot_gives_the_same_reports(spark, odd_tables):
+    pay, prod = read_payments(spark, odd_tables), read_products(spark, odd_tables)
+    now = wall_clock_of(config.default_now_utc(), config.ZONE)
+    reduced, catalogue = refresh.snapshot_input(pay, prod, now)
+    rows = lambda *tables: sorted(map(tuple, refresh.dashboard_reports(*tables, now).collect()), key=str)
+    assert rows(reduced, catalogue) == rows(pay, prod)
+    assert reduced.count() < pay.count()
