@@ -6,8 +6,9 @@ For every refresh run and every campaign running at that moment:
   then: payments loaded by the refresh and dated by it (sales chosen over those
   rows only), computed for all runs in one pass (``operators.replay``);
 * **pace** -- from earlier campaigns of the same segment that ended before this
-  one started: the share of their final sales (and cash) reached by the same
-  elapsed hour since their start, pooled over those campaigns;
+  one started: the share of their final sales (and cash) reached after the same
+  elapsed time since their start, pooled over those campaigns; within an hour
+  the share is taken to grow evenly;
 * **forecast** -- to-date divided by pace (NULL while the pace is zero or no
   earlier campaign exists).
 """
@@ -133,7 +134,14 @@ def forecast_at(payments: DataFrame, products: DataFrame, campaigns: DataFrame,
                  F.greatest(F.floor(elapsed_seconds(start_of_day(F.col("start_date")), F.col("local_now")) / 3600),
                             F.lit(0)),
                  (F.datediff("end_date", "start_date") + 1) * 24 - 1).cast("int")))
-    joined = hours.join(pace.withColumnRenamed("h", "elapsed_hour"), ["campaign_id", "elapsed_hour"], "left")
+    hourly = Window.partitionBy("campaign_id").orderBy("h")
+    pace = pace.select("campaign_id", F.col("h").alias("elapsed_hour"), *[
+        F.struct(F.coalesce(F.lag(c).over(hourly), F.lit(0.0)).alias("before"), F.col(c).alias("after")).alias(c)
+        for c in ("pace_sales", "pace_cash")])
+    part = F.pmod(elapsed_seconds(start_of_day(F.col("start_date")), F.col("local_now")), F.lit(3600)) / 3600
+    joined = hours.join(pace, ["campaign_id", "elapsed_hour"], "left").withColumns({
+        c: F.col(f"{c}.before") + (F.col(f"{c}.after") - F.col(f"{c}.before")) * part
+        for c in ("pace_sales", "pace_cash")})
     return joined.select(
         "run_id", "campaign_id", "elapsed_hour",
         F.col("total_sales").alias("sales_to_date"),

@@ -19,3 +19,9 @@ def test_forecast_tracks_the_final_totals(spark, data_root):
         errors = [abs(r["forecast_sales"] - finals[cid]) / finals[cid] for r in late]
         # Held out: the campaign's own final total never enters its forecast.
         assert sum(errors) / len(errors) <= 0.15, (cid, sum(errors) / len(errors))
+    clock = {r["run_id"]: r["local_now"] for r in jobs.refresh_run_clock(spark, tables).collect()}
+    timed = sorted((r["campaign_id"], clock[r["run_id"]], r["elapsed_hour"], r["pace_sales"]) for r in fc if r["pace_sales"] is not None)
+    steps = [(a, b) for a, b in zip(timed, timed[1:]) if a[0] == b[0]]
+    # The pace follows the time of the refresh, also between two refreshes of one hour.
+    assert all(a[3] <= b[3] + 1e-12 for a, b in steps)
+    assert any(a[2] == b[2] and a[3] < b[3] for a, b in steps)
