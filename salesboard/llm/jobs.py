@@ -90,7 +90,7 @@ def word_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents without the lines that an earlier document already has."""
+    """All documents without the lines and passages that an earlier document already has."""
     return remove_repeated_lines(_table(spark, tables_dir, "documents").select("doc_id", "text"))
 
 

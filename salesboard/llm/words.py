@@ -30,7 +30,7 @@ _powers: dict[int, np.ndarray] = {}
 
 def _power_table(base: int, size: int) -> np.ndarray:
     """base ** 0, 1, ... modulo 2 ** 64, kept between calls."""
-    if len(_powers.get(base, ())) < size:
+    if base not in _powers or len(_powers[base]) < size:
         factors = np.full(max(size, PIECE + 4096), base % 2**64, np.uint64)
         factors[0] = 1
         _powers[base] = np.cumprod(factors)
