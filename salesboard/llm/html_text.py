@@ -5,6 +5,10 @@ links say what labelling it as content or boilerplate costs; these costs are its
 two terminals. Edges to the block before it, and to the last block under the same parent, cost
 something when the labels differ. The minimum cut of this graph is the cheapest labelling.
 
+An element whose class, id or role sounds like boilerplate is a node too, tied to the blocks in it. It
+costs something once to call it content, so enough text in it outweighs its name: a layout is often
+named for a sidebar that stands elsewhere.
+
 Scripts, styles, comments and form controls are no text at all. Null, empty and text-free pages give
 an empty text. Broken markup is read as far as it goes: an element that never closes ends with its parent.
 """
@@ -35,42 +39,63 @@ EMPTY = frozenset("area base br col embed hr img input link meta source track wb
 #: Elements that the next of their kind closes.
 SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
 CONTENT_TAGS = frozenset("article main".split())
-BOILERPLATE_TAGS = frozenset("nav footer aside form menu dialog".split())
+BOILERPLATE_TAGS = frozenset("nav footer aside menu dialog".split())
 CONTENT_NAMES = frozenset("article content entry main post story".split())
 BOILERPLATE_NAMES = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies copyright disqus footer header masthead menu modal nav"
     " navbar navigation newsletter notice pager pagination popup promo related share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Those that wrappers of a whole page carry as well; an article or main part within starts content again.
+LAYOUT_NAMES = frozenset("banner footer form header masthead menu nav navbar navigation sidebar toolbar".split())
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 #: Cost of a label against what a block's surroundings say, and of parting from a neighbour or a sibling.
 SURROUNDINGS, NEIGHBOUR, SIBLING = 6.0, 0.5, 0.5
+#: Cost of calling an element content against its name, and of parting a block from it.
+NAMED = 2.5
+#: Zone of an element that only its name calls content.
+LIKELY = 0.25
+
+
+@dataclass(frozen=True)
+class Zone:
+    """What the elements around a block say of it."""
+
+    value: float = 0  # 1 within content, -1 within boilerplate, 0 unknown
+    named: int = 0  # number of the element that sounds like boilerplate, if any
+    layout: bool = False  # whether that name may be a layout's
 
 
 @dataclass
 class Block:
     text: str
-    zone: int  # 1 within content, -1 within boilerplate, 0 unknown
+    zone: Zone
     parent: int
     linked: int  # characters within links
 
 
-def _zone(tag: str, attributes: str, outer: int) -> int:
+def _zone(tag: str, attributes: str, outer: Zone, number: int) -> Zone:
     """What an element says of its inside; a header within an article belongs to it."""
-    if tag in BOILERPLATE_TAGS or tag == "header" and outer < 1:
-        return -1
-    if attributes:
+    if outer.value < 0 or tag in BOILERPLATE_TAGS or tag == "header" and outer.value <= 0:
+        return Zone(-1)
+    names = set()
+    if attributes and tag not in ("html", "body"):
         names = {x for value in NAMES.findall(attributes) for x in re.split(r"[^a-z]+", value.lower())}
-        if names & BOILERPLATE_NAMES:
-            return -1
-        if outer == 0 and names & CONTENT_NAMES:
-            return 1
-    return 1 if tag in CONTENT_TAGS and outer > -1 else outer
+    telling = names & BOILERPLATE_NAMES
+    if outer.value > 0 or names & CONTENT_NAMES:
+        telling.discard("header")
+    if tag == "form":
+        telling.add(tag)
+    if telling:
+        return Zone(0, number, telling <= LAYOUT_NAMES and (outer.layout or not outer.named))
+    if tag in CONTENT_TAGS and (outer.layout or not outer.named):
+        return Zone(1)
+    return Zone(LIKELY) if outer == Zone() and names & CONTENT_NAMES else outer
 
 
 def blocks_of(page: str) -> list[Block]:
     """The text between block-level tags, in order, white space run together."""
     blocks, parts, linked, in_link, count, at = [], [], 0, 0, 0, 0
-    open_tags = [("", 0, 0)]  # tag, zone, number of the element
+    open_tags = [("", Zone(), 0)]  # tag, zone, number of the element
 
     def end_block() -> None:
         nonlocal linked
@@ -105,7 +130,7 @@ def blocks_of(page: str) -> list[Block]:
             if tag in SELF_CLOSING and open_tags[-1][0] == tag:
                 open_tags.pop()
             count += 1
-            open_tags.append((tag, _zone(tag, found[4], open_tags[-1][1]), count))
+            open_tags.append((tag, _zone(tag, found[4], open_tags[-1][1], count), count))
     add(page[at:])
     end_block()
     return blocks
@@ -116,23 +141,24 @@ def minimum_cut(gains: list[float], edges: list[tuple[int, int, float]]) -> list
 
     gains[i] is node i's capacity from the source, or to the sink if negative; edges hold both ways.
     """
-    rest, near = list(gains), [{} for _ in gains]
+    rest, near, closed = list(gains), [{} for _ in gains], set()  # closed nodes reach no sink any more
     for a, b, capacity in edges:
         near[a][b] = near[a].get(b, 0.0) + capacity
         near[b][a] = near[b].get(a, 0.0) + capacity
     for start in range(len(rest)):
-        while rest[start] > 1e-9:
+        while rest[start] > 1e-9 and start not in closed:
             came, queue, end = {start: start}, deque([start]), None
             while queue and end is None:
                 node = queue.popleft()
                 for other, capacity in near[node].items():
-                    if capacity > 1e-9 and other not in came:
+                    if capacity > 1e-9 and other not in came and other not in closed:
                         came[other] = node
                         if rest[other] < -1e-9:
                             end = other
                             break
                         queue.append(other)
             if end is None:
+                closed.update(came)
                 break
             path = [end]
             while path[-1] != start:
@@ -156,15 +182,19 @@ def minimum_cut(gains: list[float], edges: list[tuple[int, int, float]]) -> list
 def main_text(page: str | None) -> str:
     """The content blocks of a page, with an empty line between them."""
     blocks, gains, edges, last = blocks_of(page or ""), [], [], {}
+    named = {number: len(blocks) + i for i, number in enumerate(dict.fromkeys(b.zone.named for b in blocks if b.zone.named))}
     for i, block in enumerate(blocks):
         words = block.text.count(" ") + 1
-        looks = (0.6 if words >= 12 else -0.3) - 2.0 * min(1.0, block.linked / len(block.text))
-        gains.append(SURROUNDINGS * block.zone + looks)
+        looks = (0.6 + words / 50 if words >= 12 else -0.3) - 2.0 * min(1.0, block.linked / len(block.text))
+        gains.append(SURROUNDINGS * block.zone.value + looks)
         if i:
             edges.append((i - 1, i, NEIGHBOUR))
         if block.parent in last and last[block.parent] != i - 1:
             edges.append((last[block.parent], i, SIBLING))
+        if block.zone.named:
+            edges.append((i, named[block.zone.named], NAMED))
         last[block.parent] = i
+    gains += [-NAMED] * len(named)
     return "\n\n".join(block.text for block, kept in zip(blocks, minimum_cut(gains, edges)) if kept)
 
 

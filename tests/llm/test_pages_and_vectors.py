@@ -45,6 +45,17 @@ def test_main_text(spark):
     assert [r.text for r in extract_text(rows).orderBy("page_id").collect()] == [main_text(page), "", "", "", ""]
 
 
+def test_names_of_wrappers_do_not_hide_the_text():
+    long = "These are the words of a paragraph that says a good deal about its subject, at length."
+    story = f"<h1>Head</h1><p>{long}</p>"
+    assert main_text(f"<body class='has-sidebar'>{story}</body>") == f"Head\n\n{long}"
+    assert main_text(f"<div class='with-sidebar'><article>{story}</article><div class='sidebar'>{long}</div></div>") == f"Head\n\n{long}"
+    assert main_text(f"<form id=form1><main>{story}</main></form>") == f"Head\n\n{long}"
+    assert main_text(f"<article><div class='post-header'><h1>Head</h1><p>Lead</p></div><p>{long}</p><div class='related'>{long}</div></article>") == f"Head\n\nLead\n\n{long}"
+    assert main_text(f"<div class='page-sidebar-left'>{story * 6}</div><div class='ad'>{long}</div>") == "\n\n".join(["Head", long] * 6)
+    assert main_text(f"<div class='related'><article>{story}</article></div><aside><article>{story}</article></aside>") == ""
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     rnd = random.Random(1)
     for _ in range(60):
