@@ -30,12 +30,16 @@ from salesboard.llm.words import small_batches
 #: A comment, a declaration, an element whose inside is no markup, or a tag with its attributes.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)"
-    r"|<(script|style|noscript|template|textarea|select|svg|iframe|title|button)\b.*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|textarea|iframe|title)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)(?:>|\Z)""",
     re.S | re.I,
 )
 INLINE = frozenset("a abbr b bdi bdo big br cite code em font i img input ins kbd label mark q s small span strong sub sup time tt u var wbr".split())
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
+#: Elements whose inside is markup but no text of the page.
+SKIPPED = frozenset("button noscript select svg template".split())
+#: Elements that cannot stand in a drawing, so one that is still open ends there.
+NOT_DRAWN = frozenset("article blockquote div h1 h2 h3 h4 h5 h6 li main ol p section table ul".split())
 #: Elements that the next of their kind closes.
 SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
 CONTENT_TAGS = frozenset("article main".split())
@@ -96,6 +100,7 @@ def blocks_of(page: str) -> list[Block]:
     """The text between block-level tags, in order, white space run together."""
     blocks, parts, linked, in_link, count, at = [], [], 0, 0, 0, 0
     open_tags = [("", Zone(), 0)]  # tag, zone, number of the element
+    skipped = []  # the tags open within an element of SKIPPED, its own first
 
     def end_block() -> None:
         nonlocal linked
@@ -106,8 +111,9 @@ def blocks_of(page: str) -> list[Block]:
 
     def add(text: str) -> None:
         nonlocal linked
-        parts.append(text)
-        linked += len(text) if in_link else 0
+        if not skipped:
+            parts.append(text)
+            linked += len(text) if in_link else 0
 
     for found in MARKUP.finditer(page):
         if found.start() > at:
@@ -115,6 +121,22 @@ def blocks_of(page: str) -> list[Block]:
         at, tag = found.end(), (found[3] or "").lower()
         if not tag:
             continue
+        if skipped and not found[2] and skipped[0] == "svg" and tag in NOT_DRAWN and "foreignobject" not in skipped:
+            skipped.clear()
+        if skipped or tag in SKIPPED and not found[2]:
+            if not found[2]:
+                if tag not in EMPTY and not (found[4].endswith("/") and "svg" in (tag, *skipped)):
+                    skipped.append(tag)
+                continue
+            if tag in skipped:
+                while skipped.pop() != tag:
+                    pass
+                continue
+            if tag not in INLINE and all(name != tag for name, _, _ in open_tags):
+                continue
+            skipped.clear()  # the parent closes
+        if tag in SKIPPED:
+            continue
         if tag in INLINE:
             if tag == "br":
                 parts.append(" ")

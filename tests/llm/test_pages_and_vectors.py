@@ -56,6 +56,16 @@ def test_names_of_wrappers_do_not_hide_the_text():
     assert main_text(f"<div class='related'><article>{story}</article></div><aside><article>{story}</article></aside>") == ""
 
 
+def test_skipped_elements_end_where_they_should():
+    long = "These are the words of a paragraph that says a good deal about its subject, at length."
+    for odd in (
+        "<svg viewBox='0 0 1 1'/>", "<svg/>", "<svg><path d='M0'/><g><text>x</text></g></svg>", "<svg><path d='M0'>", "<button-group></button-group>", "<title-bar></title-bar>",
+        "<div><button>Buy</div>", "<div><select><option>One<option>Two</div>", "<button><div>Buy</div></button>", "<span><button>Buy</span>", "<noscript><p>Old</noscript>",
+    ):
+        assert main_text(f"<article>{odd}<p>{long}</p><button>Go</button><p>{long}</p><svg></svg></article>") == f"{long}\n\n{long}", odd
+    assert main_text(f"<p>{long} <button>Go</button>{long}</p>") == f"{long} {long}"
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     rnd = random.Random(1)
     for _ in range(60):
