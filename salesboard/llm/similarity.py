@@ -46,8 +46,8 @@ def shingle_sets(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     owner = words.texts()[at]
     short = np.flatnonzero((np.diff(words.first) > 0) & (np.diff(words.first) < size))
     if len(short):
-        whole = [mix(np.cumprod(np.append(words.hashes[words.first[i] : words.first[i + 1]] | np.uint64(1), np.uint64(3))))[-1:] for i in short]
-        hashes, owner = np.concatenate([hashes, *whole]), np.concatenate([owner, short])
+        whole = words.spans(words.first[short], words.first[short + 1])[0]
+        hashes, owner = np.concatenate([hashes, whole]), np.concatenate([owner, short])
     order = np.lexsort((hashes, owner))
     hashes, owner = hashes[order], owner[order]
     fresh = np.ones(len(hashes), bool)

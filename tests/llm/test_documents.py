@@ -100,7 +100,7 @@ def test_near_duplicates(documents):
             for _ in range(copy % 3):
                 own[rnd.randrange(len(own))] = f"w{copy}"
             texts.append(" ".join(own))
-    texts += ["", None, "a b", "A, b", "...", texts[0], texts[0]]
+    texts += ["", None, "a b", "A, b", "b a", "dog bites man", "man bites dog", "...", texts[0], texts[0]]
     sets = [{tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if (w := split(t)) else set() for t in texts]
     alike = lambda a, b: bool(a) and len(a & b) >= 0.8 * len(a | b)
     links = [[j for j in range(len(texts)) if j != i and alike(sets[i], sets[j])] for i in range(len(texts))]
