@@ -2,7 +2,9 @@
 
 Lines are compared by a digest of their words, whatever their case, spacing and punctuation. Long lines
 are first cut into pieces of about seven words. The words themselves decide where to cut, so a passage
-falls into the same pieces in every text, also where it begins or ends within a line.
+falls into the same pieces in every text, also where it begins or ends within a line. Short lines in a
+row, as in verse or lists, are cut like one long line, but only between lines. A few words that stand
+alone between long lines count as repeated where the words around them are the same too.
 
 A repeated stretch goes if it consists of whole lines, or has at least `least_passage` words; shorter
 phrases recur by chance, as do lines of fewer than `least_words` words. The first and last few words of
@@ -14,6 +16,7 @@ alike in id and text count as one document with one result.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,6 +28,9 @@ from salesboard.llm.words import MULTIPLIER, mix, small_batches, text_bytes, wor
 
 #: A line is cut before a word whose hash, with the word before, is the smallest among so many on each side.
 REACH = 3
+WORD = re.compile(r"[0-9A-Za-z\x80-\U0010ffff]+")
+#: Characters that count as words, and letters of which four do, in scripts without spaces.
+CHARACTERS, LETTERS = re.compile("[\u3000-\u9fff]"), re.compile("[\u0e00-\u0eff\u1000-\u107f\u1780-\u17ff]")
 
 
 def _cuts(hashes: np.ndarray) -> np.ndarray:
@@ -38,30 +44,46 @@ def _cuts(hashes: np.ndarray) -> np.ndarray:
 
 
 def _pieces(texts: pa.Array, least_words: int) -> tuple[np.ndarray, ...]:
-    """(text, start, end, digest, check) of every piece of the lines that are long enough."""
+    """(text, start, end, digest, check) of every piece of the lines, short ones in a row taken together."""
     data, offsets = text_bytes(texts)
-    words = words_of(texts)
+    words = words_of(texts, unspaced=True)
     lines = np.unique(np.concatenate([offsets, np.flatnonzero(data == 10) + 1]))  # where each begins, and the end
-    first = np.searchsorted(words.starts, lines)
-    line = np.repeat(np.arange(len(lines) - 1), np.diff(first))
-    at = np.arange(len(line))
+    opening = np.searchsorted(words.starts, lines)
+    short = np.diff(opening) < least_words
+    units = np.delete(lines, 1 + np.flatnonzero(short[1:] & short[:-1] & ~np.isin(lines[1:-1], offsets)))
+    first = np.searchsorted(words.starts, units)
+    unit = np.repeat(np.arange(len(units) - 1), np.diff(first))
+    at = np.arange(len(unit))
     margin = max(least_words, REACH + 1)
-    opens = at == first[line]
-    begins = (np.diff(first)[line] >= least_words) & (
-        opens | (_cuts(words.hashes) & (at - first[line] >= margin) & (first[line + 1] - at >= margin))
-    )
+    begins = at == first[unit]
+    cut = np.flatnonzero(_cuts(words.hashes) & (at - first[unit] >= margin) & (first[unit + 1] - at >= margin))
+    line = np.searchsorted(opening, cut, "right") - 1
+    begins[np.where(short[line], opening[line], cut)] = True
+    places, filled = words.starts.copy(), short & (np.diff(opening) > 0)
+    places[opening[:-1][filled]] = lines[:-1][filled]
     begin = np.flatnonzero(begins)
-    end = np.minimum(np.append(begin[1:], len(line)), first[line[begin] + 1])
-    last = end == first[line[begin] + 1]
-    start = np.where(opens[begin], lines[line[begin]], words.starts[begin])
-    stop = np.where(last, lines[line[begin] + 1], words.starts[np.minimum(end, len(line) - 1)])
-    points = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
+    end = np.append(begin, len(unit))[1:]
+    start = np.where(begin == first[unit[begin]], units[unit[begin]], places[begin])
+    stop = np.where(end == first[unit[begin] + 1], units[unit[begin] + 1], places[np.minimum(end, len(unit) - 1)])
     text = words.texts()[begin]
+    alone = np.diff(first)[unit[begin]] < least_words
+    since = np.where(alone, np.maximum(begin - least_words, words.first[text]), begin)
+    until = np.where(alone, np.minimum(end + least_words, words.first[text + 1]), end)
+    digest, check = words.spans(since, until)
+    digest[alone] = ~digest[alone]  # equals no piece that goes by its own words
+    points = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
     before = points[offsets[text]]
-    return text, points[start] - before, points[stop] - before, *(x.view(np.int64) for x in words.spans(begin, end))
+    found = text, points[start] - before, points[stop] - before, digest.view(np.int64), check.view(np.int64)
+    told = ~alone | (until - since >= 2 * least_words)
+    return tuple(x[told] for x in found)
+
+
+def _length(text: str) -> int:
+    """Words of a text, also in scripts without spaces."""
+    return len(text.split()) + (0 if text.isascii() else len(CHARACTERS.findall(text)) + len(LETTERS.findall(text)) // 4)
 
 
-def _repeats(text: str, spans: list[dict], least_passage: int) -> list[dict]:
+def _repeats(text: str, spans: list[dict], least_words: int, least_passage: int) -> list[dict]:
     """Those repeated pieces that form whole lines or long passages with their neighbours."""
     kept, at = [], 0
     while at < len(spans):
@@ -69,12 +91,13 @@ def _repeats(text: str, spans: list[dict], least_passage: int) -> list[dict]:
         while after < len(spans) and spans[after]["start"] == spans[after - 1]["end"]:
             after += 1
         begin, end = spans[at]["start"], spans[after - 1]["end"]
-        if len(text[begin:end].split()) < least_passage:
+        if (length := _length(text[begin:end])) < least_passage:
             if begin and text[begin - 1] != "\n":
                 begin = text.find("\n", begin, end) + 1 or end
             if end < len(text):
                 end = text.rfind("\n", begin, end) + 1
-        kept += [s for s in spans[at:after] if begin <= s["start"] and s["end"] <= end]
+        if length >= least_words or len(WORD.findall(text, begin, end)) >= least_words:
+            kept += [s for s in spans[at:after] if begin <= s["start"] and s["end"] <= end]
         at = after
     return kept
 
@@ -111,7 +134,7 @@ def remove_repeated_lines(documents: DataFrame, least_words: int = 5, least_pass
         for batch in small_batches(batches, "text"):
             texts, removed = batch.column("text").to_pylist(), batch.column("removed").to_pylist()
             for row, spans in enumerate(removed):
-                removed[row] = spans = _repeats(texts[row], spans, least_passage) or None if spans else None
+                removed[row] = spans = _repeats(texts[row], spans, least_words, least_passage) or None if spans else None
                 if spans:
                     edges = [0, *(x for s in spans for x in (s["start"], s["end"])), len(texts[row])]
                     texts[row] = "".join(texts[row][a:b] for a, b in zip(edges[::2], edges[1::2]))

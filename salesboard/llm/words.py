@@ -107,8 +107,20 @@ def _piece_end(data: np.ndarray, begin: int) -> int:
     return len(data)
 
 
-def words_of(texts: pa.Array, prefix: int = 0) -> Words:
-    """Hash every word; with prefix, also the first so many bytes of each word."""
+def _unspaced(data: np.ndarray) -> np.ndarray:
+    """Where words are cut in scripts without spaces.
+
+    Each Chinese or Japanese character is a word; Thai, Lao, Burmese and Khmer are cut before about every fourth letter.
+    """
+    lead = np.flatnonzero((data >= 0xE0) & (data <= 0xE9))
+    kind, after = data[lead], data[lead + 1]
+    whole = lead[kind >= 0xE3]
+    letters = lead[(kind == 0xE0) & (after >= 0xB8) & (after <= 0xBB) | (kind == 0xE1) & np.isin(after, (0x80, 0x81, 0x9E, 0x9F))]
+    return np.concatenate([whole, whole + 3, letters[data[letters + 2] % 4 == 0]])
+
+
+def words_of(texts: pa.Array, prefix: int = 0, unspaced: bool = False) -> Words:
+    """Hash every word; with prefix, also the first so many bytes of each word; with unspaced, cut scripts without spaces."""
     data, offsets = text_bytes(texts)
     inverse = pow(MULTIPLIER, -1, 2**64)
     hashes, starts, prefixes, begin = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], 0
@@ -119,6 +131,8 @@ def words_of(texts: pa.Array, prefix: int = 0) -> Words:
         inside[1:-1] = codes > 0
         opens, closes = inside[1:] & ~inside[:-1], inside[:-1] & ~inside[1:]
         borders = offsets[np.searchsorted(offsets, begin, "right") : np.searchsorted(offsets, end, "left")] - begin
+        if unspaced:
+            borders = np.concatenate([borders, _unspaced(data[begin:end])])
         joined = borders[inside[borders] & inside[borders + 1]]  # a text that ends in a word, then one that begins with one
         opens[joined] = closes[joined] = True
         start, stop = np.flatnonzero(opens), np.flatnonzero(closes)

@@ -145,6 +145,26 @@ def test_repeated_passages_within_lines(documents):
     assert found[13].text.startswith("\n\n") and len(found[13].text.split()) <= 20
 
 
+def test_repeated_passages_of_short_lines(documents):
+    def verse(seed, lengths):
+        own = iter(prose(seed, sum(lengths)).split())
+        return "".join(" ".join(next(own) for _ in range(n)) + "\n" for n in lengths)
+
+    shared, mixed = verse(300, [3, 4, 2, 1] * 8), verse(301, [7, 3, 6, 4] * 5)
+    line = "\u4eca\u65e5\u306f\u5929\u6c17\u304c\u3068\u3066\u3082\u826f\u3044\n"  # "the weather is very fine today"
+    rows = [(i, verse(310 + i, [2, 3, 4]) + shared + verse(320 + i, [3, 1, 4])) for i in range(3)]
+    rows += [(i, verse(310 + i, [9]) + mixed + verse(320 + i, [8])) for i in (3, 4)]
+    rows += [(i, verse(310 + i, [9]) + line + "Yes\n" + verse(320 + i, [8])) for i in (5, 6)]
+    found, texts = {r.doc_id: r.text for r in remove_repeated_lines(documents(rows)).collect()}, dict(rows)
+    assert all(found[i] == texts[i] for i in (0, 3, 5))
+    for i in (1, 2):
+        left = set(found[i].splitlines())
+        assert set((verse(310 + i, [2, 3, 4]) + verse(320 + i, [3, 1, 4])).splitlines()) <= left <= set(texts[i].splitlines())
+        assert len(found[i].split()) <= 17 + 25
+    assert found[4] == texts[4].replace("".join(mixed.splitlines(True)[:-1]), "")  # the last words may stay
+    assert found[6] == texts[6].replace(line, "")
+
+
 def test_toxicity_on_held_out_rows(spark, documents):
     rnd = random.Random(0)
     bad = ["grumblor", "snarkfit", "vexling"]  # stand for insults
