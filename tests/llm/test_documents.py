@@ -49,16 +49,19 @@ def test_personal_data(documents):
         "card 4111 1111 1111 1111, not 4111 1111 1111 1112; call +1 (415) 555-1234",
         "IBAN GB82 WEST 1234 5698 7654 32 and GB82 WEST 1234 5698 7654 33",
         "social security 123-45-6789", "item 123-45-6789", "", None, "7 " * 20000, "a." * 20000,
+        "IBAN GB82 WEST 1234 5698 7654 32 BIC NWBKGB2L, NO93 8601 1117 947 DUE 30 DAYS, DE89370400440532013000 EUR",
     ]
     rows = find_pii(documents(list(enumerate(texts)))).orderBy("doc_id").collect()
     found = [[(s.kind, s.match) for s in row.pii] for row in rows]
     assert found[0] == [("email", "a.b@c.de"), ("email", "x@y.z"), ("ip", "10.0.0.255")]
     assert found[1] == [("card", "4111 1111 1111 1111"), ("phone", "+1 (415) 555-1234")]
     assert found[2] == [("iban", "GB82 WEST 1234 5698 7654 32")]
-    assert found[3] == [("ssn", "123-45-6789")] and not any(found[4:])
+    assert found[3] == [("ssn", "123-45-6789")] and not any(found[4:9])
+    assert found[9] == [("iban", "GB82 WEST 1234 5698 7654 32"), ("iban", "NO93 8601 1117 947"), ("iban", "DE89370400440532013000")]
     assert all(texts[i][s.start : s.end] == s.match for i, row in enumerate(rows) for s in row.pii)
     masked = [r.text for r in mask_pii(documents(list(enumerate(texts)))).orderBy("doc_id").collect()]
-    assert masked[1] == "card [card], not 4111 1111 1111 1112; call [phone]" and masked[5:] == texts[5:]
+    assert masked[1] == "card [card], not 4111 1111 1111 1112; call [phone]" and masked[5:9] == texts[5:9]
+    assert masked[9] == "IBAN [iban] BIC NWBKGB2L, [iban] DUE 30 DAYS, [iban] EUR"
 
 
 def test_benchmark_overlap(spark, documents):
