@@ -6,13 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from salesboard.llm.decontamination import find_benchmark_overlap
 from salesboard.llm.embeddings import near_vectors
+from salesboard.llm.filter_audit import REPEATED, audit_filters, failure_counts, text_filters
 from salesboard.llm.html_text import extract_text
+from salesboard.llm.language import predict_language, train_language_model
 from salesboard.llm.line_dedup import remove_repeated_lines
 from salesboard.llm.mixing import mix_sources
 from salesboard.llm.pii import find_pii
 from salesboard.llm.scoring import score_documents, train_word_model
 from salesboard.llm.similarity import near_duplicates
 from salesboard.llm.toxicity import score_toxicity, train_toxicity
+from salesboard.llm.vector_codes import encode_vectors
 from salesboard.llm.warc import read_records, write_archives
 from salesboard.sources.storage import run_token, work_path
 
@@ -110,3 +113,22 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each embedding's links to others of its label with a cosine of 0.98 or more, and its group."""
     return near_vectors(_table(spark, tables_dir, "embeddings")).withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, by a model that never learns from held-out documents."""
+    documents = _table(spark, tables_dir, "documents")
+    model = train_language_model(documents.where(~held_out("doc_id")).select("text", "lang"))
+    return predict_language(documents.select("doc_id", "text"), model).select("doc_id", held_out("doc_id").alias("held_out"), "lang_pred", "score")
+
+
+def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every usable embedding as sixteen one-byte codes, with what the codes lose."""
+    return encode_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five quality filters remove in every order, for each language."""
+    filters = {**text_filters(F.col("text")), "E": REPEATED}
+    counts = failure_counts(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"), filters, "lang")
+    return audit_filters(counts, list(filters))
