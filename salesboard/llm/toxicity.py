@@ -1,8 +1,8 @@
 """Score whole texts for toxicity with a classifier that learns from weak voters.
 
 1. Terms (whole words and word beginnings) that stand mostly in toxic labelled texts become a
-   lexicon, dealt into groups. Each group votes "toxic" on a text that holds one of its terms;
-   a further voter says "clean" where no term stands, and pattern voters watch for shouting.
+   lexicon. Each term is a voter of its own and votes "toxic" on the texts that hold it; a further
+   voter says "clean" where no term stands, and pattern voters watch for shouting.
 2. A generative label model estimates how often each voter is right, and how strongly voters
    agree beyond what the class explains; the votes of correlated voters count for less. It starts
    from the labels, and expectation maximisation refines it on all sampled texts.
@@ -33,7 +33,6 @@ PREFIX = 4
 LEAST_TEXTS, LEAST_RATIO = 3, 8.0
 #: Its log-likelihood ratio grows with the number of terms tried, since some stand out by chance.
 CHANCE_TERMS_PER_TEXT = 0.1
-GROUPS = 12
 #: Share of capital letters, and of exclamation marks, from which the pattern voters vote.
 SHOUTING, EXCLAIMING = 0.5, 0.02
 
@@ -98,7 +97,7 @@ def _choose_terms(text: np.ndarray, term: np.ndarray, clean: np.ndarray, toxic:
         evidence = explained * np.log(share / base) + clean * np.log((1 - share + 1e-9) / (1 - base))
         evidence[(share <= base) | np.isin(np.arange(len(clean)), chosen)] = 0
         best = int(evidence.argmax())
-        if evidence[best] < least:
+        if evidence[best] <= max(least, 0):  # with few texts, nothing is asked for but that a term explains something
             break
         chosen.append(best)
         left[text[order[first[best] : first[best + 1]]]] /= 2
@@ -206,11 +205,11 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE
     chosen_terms = _choose_terms(text, term, clean, truth)
     kept = np.isin(term, chosen_terms)
     text, term, terms = text[kept], np.searchsorted(chosen_terms, term[kept]), terms[chosen_terms]
-    votes = np.zeros((len(rows), GROUPS + 3))
-    votes[text, (terms[term] % np.uint64(GROUPS)).astype(np.int64)] = 1
-    votes[:, GROUPS] = np.bincount(text, minlength=len(rows)) == 0
-    votes[:, GROUPS + 1] = rows["shouts"].to_numpy()
-    votes[:, GROUPS + 2] = rows["exclaims"].to_numpy()
+    votes = np.zeros((len(rows), len(terms) + 3))
+    votes[text, term] = 1
+    votes[:, -3] = np.bincount(text, minlength=len(rows)) == 0
+    votes[:, -2] = rows["shouts"].to_numpy()
+    votes[:, -1] = rows["exclaims"].to_numpy()
     posterior = _label_model(votes, truth)
     weights, bias = _regression(text, term, (len(rows), len(terms)), posterior)
     return ToxicityModel(terms, weights, bias)
