@@ -36,12 +36,14 @@ def _place(seed: int, passes: str, text_hash: Column) -> Column:
 def _share_out(leaves: DataFrame, levels: Sequence[str], weights: Mapping[str, Mapping[str, float]], budget: int) -> DataFrame:
     """Add `budget` to the leaves (levels, capacity): siblings fill up evenly by weight."""
     above = F.struct(F.lit(0).alias("root"))
-    parts = leaves.withColumn("budget", F.lit(float(budget)))
+    weight_of = {level: F.lit(1.0) for level in levels}
+    for level in levels:
+        if own := weights.get(level):
+            weight_of[level] = F.coalesce(F.create_map(*(F.lit(x) for name, w in own.items() for x in (name, float(w))))[F.col(level)], F.lit(1.0))
+    taken = F.least(F.lit(1.0), *weight_of.values()) > 0  # a leaf below a branch of weight 0 has room for nothing
+    parts = leaves.withColumns({"capacity": F.when(taken, F.col("capacity")).otherwise(0), "budget": F.lit(float(budget))})
     for depth, level in enumerate(levels):
-        own = weights.get(level, {})
-        weight = F.lit(1.0)
-        if own:
-            weight = F.coalesce(F.create_map(*(F.lit(x) for name, w in own.items() for x in (name, float(w))))[F.col(level)], F.lit(1.0))
+        weight = weight_of[level]
         path = [above, *(F.col(x) for x in levels[:depth])]
         nodes = parts.groupBy(*levels[: depth + 1]).agg(F.sum("capacity").alias("room"), F.first("budget").alias("given")).withColumn("weight", weight)
         nodes = nodes.withColumn("full_at", F.when(F.col("weight") > 0, F.col("room") / F.col("weight")))
