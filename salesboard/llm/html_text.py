@@ -31,7 +31,7 @@ from salesboard.llm.words import small_batches
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)"
     r"|<(script|style|textarea|iframe|title)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
-    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)(?:>|\Z)""",
+    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)(?:>|\Z)""",  # a quote opens a value only after "="
     re.S | re.I,
 )
 INLINE = frozenset("a abbr b bdi bdo big br cite code em font i img input ins kbd label mark q s small span strong sub sup time tt u var wbr".split())

@@ -180,6 +180,13 @@ def test_toxicity_on_held_out_rows(spark, documents):
     assert score_toxicity(documents([]), train_toxicity(documents([]), labels)).count() == 0
 
 
+def test_few_labels_end_and_find_what_the_toxic_texts_share(spark, documents):
+    rows = [(i, prose(i, 20) + (" grumblor" if i < 4 else "")) for i in range(12)]  # the last word stands for an insult
+    labels = spark.createDataFrame([(i, int(i < 4)) for i in range(9)], "doc_id long, toxic int")
+    scores = {r.doc_id: r.toxicity for r in score_toxicity(documents([*rows, (20, "grumblor")]), train_toxicity(documents(rows), labels)).collect()}
+    assert min(scores[i] for i in (0, 1, 2, 3, 20)) > max(scores[i] for i in range(4, 12))
+
+
 def test_word_order_raises_the_score(documents):
     rnd = random.Random(0)
     phrases = ["the cat sat", "a dog ran", "my bird flew"]
@@ -204,3 +211,11 @@ def test_source_mix(spark):
     assert mix.groupBy("doc_id", "epoch").count().where("count > 1").count() == 0
     assert mix.where("epoch = 1").count() == 120
     assert mix_sources(table.limit(0), ("domain",), {}).count() == 0
+
+
+def test_no_budget_is_lost_below_a_branch_of_weight_0(spark):
+    leaves = [("web", "a", 500), ("web", "b", 300), ("books", "c", 250)]
+    rows = [(i * 1000 + k, "word", domain, source) for i, (domain, source, n) in enumerate(leaves) for k in range(n)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, domain string, source string")
+    mix = mix_sources(table, ("domain", "source"), {"source": {"a": 0}}, max_epochs=4)
+    assert mix.count() == 1050 and mix.where("source = 'a'").count() == 0

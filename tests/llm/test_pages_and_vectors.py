@@ -56,6 +56,12 @@ def test_names_of_wrappers_do_not_hide_the_text():
     assert main_text(f"<div class='related'><article>{story}</article></div><aside><article>{story}</article></aside>") == ""
 
 
+def test_quotes_in_tags_open_values_only_after_an_equals_sign():
+    long = "These are the words of a paragraph that says a good deal about its subject, at length."
+    for tag in ("<p title=it's>", '<p class="a"">', "<p 'x>", '<p title="a > b" id = \'c>d\'>', '<p title="">', "<p a=b=c>", "<p title= =>"):
+        assert main_text(f"<article>{tag}{long}</p><p>{long}</p><p>{long}</p></article>") == "\n\n".join([long] * 3), tag
+
+
 def test_skipped_elements_end_where_they_should():
     long = "These are the words of a paragraph that says a good deal about its subject, at length."
     for odd in (
