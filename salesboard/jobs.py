@@ -18,6 +18,7 @@ from salesboard.functions.formatting import format_report
 from salesboard.plans import audits, campaigns, feed, forecast, history, refresh, reports, views
 from salesboard.streaming import feed as feed_stream
 from salesboard.streaming import payments as payment_streams
+from salesboard.streaming.orders import definition_key
 from salesboard.streaming.sources import payment_feed_stream, payments_stream
 from salesboard.sources.storage import CommittedTable, work_path, write_partitions
 from salesboard.sources.tables import (
@@ -408,47 +409,55 @@ def stream_first_payments(spark: SparkSession, source: str) -> DataFrame:
     return payment_streams.read_first_payments(spark, state)
 
 
-def stream_campaign_sales(spark: SparkSession, source: str) -> DataFrame:
-    """The current campaign's daily report, republished after every micro-batch."""
-    state, checkpoint = _stream_dirs(spark, "campaign_sales", source)
-    published = CommittedTable(spark, f"{state}/published")
+def _campaign_stream(spark: SparkSession, source: str, name: str, specs: list, exclusions: DataFrame | None = None,
+                     key_name: str | None = None) -> DataFrame:
+    """Run a campaign report stream over the payments present, and return the published reports.
+
+    Its state is kept under what it computes: with other campaigns, exclusions or products it starts anew.
+    """
     products = read_products(spark, source)
-    spec, _ = payment_streams.single_campaign_spec("new")
-    query = payment_streams.start_campaign_reports(payments_stream(spark, source), products, [spec],
-                                                   f"{state}/payments", published, checkpoint, trigger=RUN_ONCE)
+    key = definition_key(specs, products, *([exclusions] if exclusions is not None else []))
+    state, checkpoint = _stream_dirs(spark, f"{name}/{key}", source)
+    published = CommittedTable(spark, f"{state}/published")
+    query = payment_streams.start_campaign_reports(payments_stream(spark, source), products, specs, f"{state}/changes",
+                                                   published, checkpoint, trigger=RUN_ONCE, exclusions=exclusions,
+                                                   key_name=key_name)
     query.awaitTermination()
     if not published.exists():
-        payment_streams.publish_campaign_reports(
-            payment_streams.CampaignStreamState(spark, f"{state}/payments", [spec]), products, published)
-    return payment_streams.read_campaign_reports(published)
+        parts = payment_streams.report_change_parts(spark, f"{state}/changes", specs)
+        payment_streams.publish_campaign_reports(parts, specs, published, key_name)
+    return payment_streams.read_campaign_reports(published, key_name)
+
+
+def stream_campaign_sales(spark: SparkSession, source: str) -> DataFrame:
+    """The current campaign's daily report, republished after every micro-batch."""
+    return _campaign_stream(spark, source, "campaign_sales", [payment_streams.single_campaign_spec("new")[0]])
 
 
 def stream_config_campaign_reports(spark: SparkSession, source: str) -> DataFrame:
     """Every configured campaign's daily report, republished after every micro-batch."""
-    state, checkpoint = _stream_dirs(spark, "config_campaign_reports", source)
-    published = CommittedTable(spark, f"{state}/published")
-    products = read_products(spark, source)
-    specs = campaigns.campaign_specs(read_campaigns(spark, source))
-    exclusions = campaigns.campaign_exclusions(read_order_exclusions(spark, source))
-    query = payment_streams.start_campaign_reports(payments_stream(spark, source), products, specs,
-                                                   f"{state}/payments", published, checkpoint, trigger=RUN_ONCE,
-                                                   exclusions=exclusions, key_name="campaign_id")
-    query.awaitTermination()
-    if not published.exists():
-        payment_streams.publish_campaign_reports(
-            payment_streams.CampaignStreamState(spark, f"{state}/payments", specs), products, published,
-            exclusions, "campaign_id")
-    return payment_streams.read_campaign_reports(published, "campaign_id")
+    return _campaign_stream(spark, source, "config_campaign_reports", campaigns.campaign_specs(read_campaigns(spark, source)),
+                            campaigns.campaign_exclusions(read_order_exclusions(spark, source)), "campaign_id")
+
+
+def stream_report_changes(spark: SparkSession, source: str) -> DataFrame:
+    """What arriving payments changed in every campaign's daily report, as signed measures per loading time."""
+    products, specs = read_products(spark, source), campaigns.campaign_specs(read_campaigns(spark, source))
+    state, checkpoint = _stream_dirs(spark, f"report_changes/{definition_key(specs, products)}", source)
+    parts = payment_streams.report_change_parts(spark, state, specs, timed=True)
+    payment_streams.start_report_changes(payments_stream(spark, source), products, specs, parts, checkpoint,
+                                         trigger=RUN_ONCE).awaitTermination()
+    return payment_streams.read_report_changes(parts).withColumnRenamed("report_id", "campaign_id")
 
 
 def stream_recent_sales(spark: SparkSession, source: str) -> DataFrame:
     """The trailing-hour report read at the default moment, from the payments streamed so far."""
-    state, checkpoint = _stream_dirs(spark, "recent_sales", source)
     products = read_products(spark, source)
+    state, checkpoint = _stream_dirs(spark, f"recent_sales/{definition_key([], products)}", source)
     query = payment_streams.start_recent_sales(payments_stream(spark, source), products, state, checkpoint,
                                                trigger=RUN_ONCE)
     query.awaitTermination()
-    return payment_streams.read_recent_sales(spark, state, products, config.DEFAULT_NOW)
+    return payment_streams.read_recent_sales(spark, state, config.DEFAULT_NOW)
 
 
 def stream_dashboard_refresh(spark: SparkSession, source: str) -> DataFrame:

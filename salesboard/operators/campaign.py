@@ -54,13 +54,20 @@ class CampaignSpec:
         return (self.segment, self.category, Decimal(self.min_amount), self.cutoff)
 
 
-def _key_type(values: Iterable[object]) -> T.DataType:
+def key_type(values: Iterable[object]) -> T.DataType:
+    """The column type for report or exclusion keys."""
     values = [v for v in values if v is not None]
     if values and all(isinstance(v, int) for v in values):
         return T.LongType()
     return T.StringType()
 
 
+def report_keys(spark, specs: Sequence[CampaignSpec]) -> DataFrame:
+    """One row per report: its ``report_id``."""
+    schema = T.StructType([T.StructField("report_id", key_type(s.report_id for s in specs), False)])
+    return spark.createDataFrame([(s.report_id,) for s in specs], schema)
+
+
 def _spec_frames(spark, specs: Sequence[CampaignSpec]) -> tuple[DataFrame, DataFrame]:
     rank_ids: dict[tuple, int] = {}
     for s in specs:
@@ -75,8 +82,8 @@ def _spec_frames(spark, specs: Sequence[CampaignSpec]) -> tuple[DataFrame, DataF
     ranks = spark.createDataFrame(
         [(i, k[0], k[1], k[2], k[3]) for k, i in rank_ids.items()], rank_schema
     )
-    report_type = _key_type(s.report_id for s in specs)
-    excl_type = _key_type(s.exclusion_key for s in specs)
+    report_type = key_type(s.report_id for s in specs)
+    excl_type = key_type(s.exclusion_key for s in specs)
     campaign_schema = T.StructType([
         T.StructField("report_id", report_type, False),
         T.StructField("spec_id", T.IntegerType(), False),
@@ -99,9 +106,6 @@ class CampaignCohorts:
     ``exclusions`` has columns ``exclusion_key, id_order`` (ids already cleaned);
     a campaign uses the rows whose key equals its ``exclusion_key``.
     ``bucket`` maps a payment time to the report's bucket (day by default).
-    ``known_sales`` (``spec_id, id_order, sale``) supplies each order's sale
-    from elsewhere -- a stream's state -- so ``payments`` then needs only the
-    payments dated on campaign days.
     """
 
     def __init__(
@@ -113,12 +117,10 @@ class CampaignCohorts:
         bucket: Callable[[Column], Column] = day_of,
         payload: Sequence[str] = (),
         bounded: bool = True,
-        known_sales: DataFrame | None = None,
     ):
         if not specs:
             raise ValueError("at least one campaign is required")
         self.specs = list(specs)
-        self.known_sales = known_sales
         self.bucket = bucket
         self.payload = tuple(payload)
         spark = payments.sparkSession
@@ -152,8 +154,6 @@ class CampaignCohorts:
     # -- orders -----------------------------------------------------------
     def sales(self) -> DataFrame:
         """Each order's sale per ranking spec: ``spec_id, id_order, sale``."""
-        if self.known_sales is not None:
-            return self.known_sales.select("spec_id", "id_order", "sale")
         return self.rows.groupBy("spec_id", "id_order").agg(F.min(sale_key(*self.payload)).alias("sale"))
 
     def cohort(self, apply_exclusions: bool = True) -> DataFrame:
@@ -266,7 +266,7 @@ def exclusion_list(spark, ids: Sequence[str], key: object = None) -> DataFrame:
     if any(i is None for i in ids):
         raise ValueError("excluded order ids must not contain NULL")
     schema = T.StructType([
-        T.StructField("exclusion_key", _key_type([key]), True),
+        T.StructField("exclusion_key", key_type([key]), True),
         T.StructField("id_order", T.StringType(), False),
     ])
     return spark.createDataFrame([(key, str(i)) for i in ids], schema)

@@ -3,15 +3,15 @@
 Payments arrive in any order and in micro-batches of any size. A late payment
 can become an order's first one, which moves its sale to another bucket and
 can move all of the order's cash into or out of a cohort, so no report row is
-final and no watermark may drop late rows. Each query keeps its state as
-per-batch parts (see ``state.BatchParts``) and, after every micro-batch,
-recomputes its result from the state and republishes it as a whole through a
-``CommittedTable``.
-
-The campaign streams keep each order's earliest payment per ranking spec
-(compacted to one row per order) and the payments dated on campaign days; the
-first-payment stream keeps only the former; the trailing-hour and dashboard
-streams keep every qualifying payment, since their window moves with ``now``.
+final and no watermark may drop late rows.
+
+The campaign and trailing-window streams keep every order's payments in Spark's
+state store (see ``orders``). A micro-batch writes what its orders change, as
+signed measures, and a report is the sum of these few rows. The first-payment
+stream writes each order's earliest payment per batch and takes the minimum.
+The dashboard stream keeps every qualifying payment and recomputes all reports.
+Per-batch rows are stored as parts that a replayed batch overwrites (see
+``state.BatchParts``); reports are replaced as a whole in a ``CommittedTable``.
 """
 
 from __future__ import annotations
@@ -26,15 +26,15 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from salesboard import config
-from salesboard.functions.timefn import date_lit, start_of_day
-from salesboard.operators.campaign import CampaignCohorts, CampaignSpec
-from salesboard.operators.measures import MEASURES, in_display_order
+from salesboard.functions.timefn import EPOCH_NTZ, minute_of, ntz, shift_minutes
+from salesboard.operators.campaign import CampaignCohorts, CampaignSpec, key_type, report_keys
+from salesboard.operators.changes import report_changes
+from salesboard.operators.measures import MEASURES, in_display_order, measure_type, summarize_with_totals, with_total_rows
 from salesboard.operators.payments import first_payments, qualify
-from salesboard.plans import reports
-from salesboard.plans.campaigns import campaign_exclusions
 from salesboard.plans.refresh import SNAPSHOT_SCHEMA, dashboard_rows, in_report_order
 from salesboard.sources.storage import CommittedTable
 from salesboard.sources.tables import PAYMENTS, struct_of
+from salesboard.streaming.orders import SIGN, before_and_after, orders_with_payments
 from salesboard.streaming.state import BatchParts
 
 PAYMENT_ROWS = struct_of(PAYMENTS)
@@ -51,16 +51,17 @@ FIRST_SCHEMA = T.StructType([
 ])
 
 
+def measure_fields() -> list[T.StructField]:
+    return [T.StructField(m, T.DecimalType(28, 2) if m.endswith("cash") else T.LongType()) for m in MEASURES]
+
+
 def _report_schema(key: tuple[str, T.DataType] | None = None) -> T.StructType:
     fields = [T.StructField(key[0], key[1])] if key else []
-    fields.append(T.StructField("bucket", T.StringType()))
-    for m in MEASURES:
-        fields.append(T.StructField(m, T.DecimalType(28, 2) if m.endswith("cash") else T.LongType()))
-    return T.StructType(fields)
+    return T.StructType([*fields, T.StructField("bucket", T.StringType()), *measure_fields()])
 
 
 def _start(stream: DataFrame, handler, checkpoint: str, trigger: dict, name: str) -> StreamingQuery:
-    return (stream.writeStream.queryName(name).foreachBatch(handler)
+    return (stream.writeStream.queryName(name).outputMode("update").foreachBatch(handler)
             .option("checkpointLocation", checkpoint).trigger(**trigger).start())
 
 
@@ -103,48 +104,41 @@ def read_first_payments(spark, state_root: str) -> DataFrame:
 # -- campaign reports ------------------------------------------------------------
 
 
-SALE_SCHEMA = T.StructType([T.StructField("spec_id", T.IntegerType()), *FIRST_SCHEMA.fields])
+def report_change_parts(spark, root: str, specs: Sequence[CampaignSpec], timed: bool = False) -> BatchParts:
+    """Per-batch changes of campaign reports; ``timed`` keeps the time at which each payment was loaded."""
+    keys = [T.StructField("report_id", key_type(s.report_id for s in specs)), T.StructField("day", T.DateType())]
+    keys += [T.StructField("loaded_at", T.TimestampNTZType())] if timed else []
+    schema = T.StructType([*keys, *measure_fields()])
+
+    def add_up(parts: DataFrame) -> DataFrame:
+        sums = parts.groupBy(*[k.name for k in keys]).agg(*[F.sum(m).cast(measure_type(m)).alias(m) for m in MEASURES])
+        return sums.where(" or ".join(f"{m} <> 0" for m in MEASURES))
 
+    return BatchParts(spark, root, schema, reducer=add_up)
 
-def _earliest_per_spec_order(parts: DataFrame) -> DataFrame:
-    return parts.groupBy("spec_id", "id_order").agg(F.min("sale").alias("sale"))
 
+def start_report_changes(stream: DataFrame, products: DataFrame, specs: Sequence[CampaignSpec], parts: BatchParts,
+                         checkpoint: str, *, trigger: dict, exclusions: DataFrame | None = None,
+                         compact_every: int = 20, after_batch: Callable[[], None] = lambda: None) -> StreamingQuery:
+    """Write what every micro-batch of payments changes in the campaigns' daily reports, as signed measures."""
+    orders = orders_with_payments(stream, products, sorted({s.category for s in specs}), min(Decimal(s.min_amount) for s in specs))
+    timed = "loaded_at" in parts.schema.fieldNames()
 
-class CampaignStreamState:
-    """What the campaign streams keep between micro-batches.
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = before_and_after(batch.where(F.col("id_order").isNotNull()))
+        if not timed:
+            rows = rows.withColumn("loaded_at", ntz(EPOCH_NTZ))
+        changes = report_changes(CampaignCohorts(rows, products, specs, exclusions), ("id_order", SIGN), F.col(SIGN))
+        parts.write(parts.reducer(changes), batch_id)
+        parts.maybe_compact(batch_id, compact_every)
+        after_batch()
 
-    * ``sales``: per batch, each order's earliest qualifying payment per ranking
-      spec; compaction keeps one row per (spec, order), and readers take the
-      minimum, which is the order's sale over everything received so far;
-    * ``rows``: the qualifying-amount payments dated on a campaign day, the only
-      payments a report row can count.
+    return _start(orders, handle, checkpoint, trigger, "report_changes")
 
-    Each republish reads the (compact) sale state and the campaign-day
-    payments instead of all history.
-    """
 
-    def __init__(self, spark, root: str, specs: Sequence[CampaignSpec]):
-        self.specs = list(specs)
-        self.sales = BatchParts(spark, f"{root}/sales", SALE_SCHEMA, reducer=_earliest_per_spec_order)
-        self.rows = BatchParts(spark, f"{root}/rows", PAYMENT_ROWS)
-        self.lowest = min(Decimal(s.min_amount) for s in self.specs)
-        self.first_day = min(s.start for s in self.specs)
-        self.after_last = max(s.end for s in self.specs) + dt.timedelta(days=1)
-
-    def add(self, batch: DataFrame, products: DataFrame, batch_id: int, compact_every: int) -> None:
-        ts = F.col("transaction_date")
-        candidates = CampaignCohorts(batch, products, self.specs).sales()
-        self.sales.write(candidates, batch_id)
-        in_days = batch.where((F.col("amt") > F.lit(self.lowest))
-                              & (ts >= start_of_day(date_lit(self.first_day)))
-                              & (ts < start_of_day(date_lit(self.after_last))))
-        self.rows.write(in_days, batch_id)
-        self.sales.maybe_compact(batch_id, compact_every)
-        self.rows.maybe_compact(batch_id, compact_every)
-
-    def cohorts(self, products: DataFrame, exclusions: DataFrame | None = None) -> CampaignCohorts:
-        known = _earliest_per_spec_order(self.sales.read())
-        return CampaignCohorts(self.rows.read(), products, self.specs, exclusions, known_sales=known)
+def read_report_changes(parts: BatchParts) -> DataFrame:
+    """One row per report, day and loading time that changed; rows up to any time add up to the report then."""
+    return parts.reducer(parts.read())
 
 
 def start_campaign_reports(stream: DataFrame, products: DataFrame, specs: Sequence[CampaignSpec],
@@ -153,27 +147,21 @@ def start_campaign_reports(stream: DataFrame, products: DataFrame, specs: Sequen
                            compact_every: int = 20) -> StreamingQuery:
     """Keep daily campaign reports current; restate days when late payments arrive.
 
-    Each batch adds its sale candidates and campaign-day payments to the
-    state, then the reports are recomputed from the state and republished as
-    a whole.
+    Each batch adds its changes, one row per changed day, and publishes the sums of all changes as a whole. The state
+    belongs to these ``specs``: give other ones a folder and a checkpoint of their own (see ``definition_key``).
     """
-    state = CampaignStreamState(stream.sparkSession, state_root, specs)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        state.add(batch, products, batch_id, compact_every)
-        publish_campaign_reports(state, products, published, exclusions, key_name)
-
-    return _start(stream, handle, checkpoint, trigger, "campaign_reports")
+    parts = report_change_parts(stream.sparkSession, state_root, specs)
+    publish = lambda: publish_campaign_reports(parts, specs, published, key_name)
+    return start_report_changes(stream, products, specs, parts, checkpoint, trigger=trigger, exclusions=exclusions,
+                                compact_every=compact_every, after_batch=publish)
 
 
-def publish_campaign_reports(state: CampaignStreamState, products: DataFrame, published: CommittedTable,
-                             exclusions: DataFrame | None = None, key_name: str | None = None) -> None:
-    reports_df = state.cohorts(products, exclusions).reports()
-    if key_name:
-        out = reports_df.withColumnRenamed("report_id", key_name)
-    else:
-        out = reports_df.drop("report_id")
-    published.replace(out)
+def publish_campaign_reports(parts: BatchParts, specs: Sequence[CampaignSpec], published: CommittedTable,
+                             key_name: str | None = None) -> None:
+    """Replace the published reports by the sums of all changes, with a total row for every report."""
+    days = parts.reducer(parts.read()).select("report_id", F.col("day").cast("string").alias("bucket"), *MEASURES)
+    reports_df = with_total_rows(days, ["report_id"], report_keys(parts.spark, specs))
+    published.replace(reports_df.withColumnRenamed("report_id", key_name) if key_name else reports_df.drop("report_id"))
 
 
 def read_campaign_reports(published: CommittedTable, key_name: str | None = None,
@@ -191,36 +179,58 @@ def single_campaign_spec(segment: str = "new") -> tuple[CampaignSpec, tuple[str,
                         config.CURRENT_END, None, 0), ()
 
 
-def configured_exclusions(order_exclusions: DataFrame) -> DataFrame:
-    return campaign_exclusions(order_exclusions)
+# -- trailing window -------------------------------------------------------------
 
+WINDOW_SCHEMA = T.StructType([
+    T.StructField("transaction_date", T.TimestampNTZType()),
+    T.StructField("num_payments", T.IntegerType()),
+    T.StructField("amt", T.DecimalType(28, 2)),
+    T.StructField("sales", T.LongType()),
+])
+
+
+def _add_up_moments(parts: DataFrame) -> DataFrame:
+    """One row per payment time and plan, in order of time, so that files outside a window are skipped unread."""
+    sums = parts.groupBy("transaction_date", "num_payments").agg(F.sum("amt").cast("decimal(28,2)").alias("amt"), F.sum("sales").alias("sales"))
+    return sums.where("amt <> 0 or sales <> 0").repartitionByRange("transaction_date").sortWithinPartitions("transaction_date")
 
-# -- trailing window -------------------------------------------------------------
+
+def _window_parts(spark, root: str) -> tuple[BatchParts, BatchParts]:
+    """Signed cash and sales by payment time, and the earliest payments without an order id."""
+    return (BatchParts(spark, f"{root}/moments", WINDOW_SCHEMA, reducer=_add_up_moments),
+            BatchParts(spark, f"{root}/unowned", FIRST_SCHEMA, reducer=_earliest_per_order))
 
 
 def start_recent_sales(stream: DataFrame, products: DataFrame, state_root: str, checkpoint: str, *,
                        trigger: dict, segment: str = "new", category: str = config.CATEGORY,
                        min_amount: Decimal = config.MIN_AMOUNT, compact_every: int = 20) -> StreamingQuery:
-    """Keep the qualifying payments the trailing-hour report needs; the bound is applied when read.
+    """Keep the cash and the sales of every moment, from which the trailing-window report is read.
 
-    Sales are chosen over all history, so every qualifying payment is kept.
+    A new payment adds its cash, and where it becomes its order's first one, the sale leaves the moment it had before.
+    Payments without an order id count as one order; only the earliest of them is kept for its sale.
     """
-    spark = stream.sparkSession
-    parts = BatchParts(spark, state_root, PAYMENT_ROWS)
-    names = products.where(F.col("category") == F.lit(category)).select("product").distinct()
+    moments, unowned = _window_parts(stream.sparkSession, state_root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parts.write(batch.where(F.col("amt") > F.lit(min_amount)).join(names, "product", "left_semi"), batch_id)
-        parts.maybe_compact(batch_id, compact_every)
-
-    return _start(stream, handle, checkpoint, trigger, "recent_sales")
-
-
-def read_recent_sales(spark, state_root: str, products: DataFrame, now: dt.datetime,
-                      minutes: int = config.LAST_HOUR_MINUTES, segment: str = "new") -> DataFrame:
-    """The trailing-window report at ``now`` over all payments received so far."""
-    stored = BatchParts(spark, state_root, PAYMENT_ROWS).read()
-    return reports.last_hour_sales(stored, products, now=now, minutes=minutes, segment=segment)
+        rows = qualify(before_and_after(batch), products, category=category, min_amount=min_amount, segment=segment)
+        cash = rows.select("transaction_date", "num_payments", (F.col("amt") * F.col(SIGN)).alias("amt"), F.lit(0).alias("sales"))
+        first = first_payments(rows.where(F.col("id_order").isNotNull()), ("id_order", SIGN))
+        sales = first.select("sale.transaction_date", "sale.num_payments", F.lit(0).alias("amt"), F.col(SIGN).alias("sales"))
+        moments.write(_add_up_moments(cash.unionByName(sales).where(F.col("transaction_date").isNotNull())), batch_id)
+        unowned.write(first_payments(rows.where(F.col("id_order").isNull())), batch_id)
+        for parts in (moments, unowned):
+            parts.maybe_compact(batch_id, compact_every)
+
+    orders = orders_with_payments(stream, products, [category], min_amount)
+    return _start(orders, handle, checkpoint, trigger, "recent_sales")
+
+
+def read_recent_sales(spark, state_root: str, now: dt.datetime, minutes: int = config.LAST_HOUR_MINUTES) -> DataFrame:
+    """The trailing-window report at ``now`` over all payments received so far, reading that window only."""
+    moments, unowned = _window_parts(spark, state_root)
+    first = _earliest_per_order(unowned.read()).select("sale.transaction_date", "sale.num_payments", F.lit(0).cast("decimal(28,2)").alias("amt"), F.lit(1).cast("bigint").alias("sales"))
+    rows = moments.read().unionByName(first).where(F.col("transaction_date") >= shift_minutes(ntz(now), F.lit(-int(minutes))))
+    return in_display_order(summarize_with_totals(rows.withColumn("bucket", minute_of(F.col("transaction_date")))), newest_first=True)
 
 
 # -- whole dashboard -----------------------------------------------------------------

@@ -112,7 +112,7 @@ def test_recent_sales_stream_applies_bound_when_read(spark, small_tables, tmp_pa
                                     trigger=ONCE))
     pay = read_payments(spark, small_tables)
     for now in (config.DEFAULT_NOW, config.DEFAULT_NOW.replace(hour=12)):
-        got = streams.read_recent_sales(spark, state, products, now).collect()
+        got = streams.read_recent_sales(spark, state, now).collect()
         expected = reports.last_hour_sales(pay, products, now=now).collect()
         assert [tuple(r) for r in got] == [tuple(r) for r in expected]
 
