@@ -7,16 +7,18 @@ from pyspark.sql import functions as F
 
 from salesboard.functions.timefn import ntz_from_epoch_seconds
 
+# Patterns end in \z, since $ would also match before a final line break.
+
 # Accepted amount text: optional '-', optional '$', digits (plain or with thousands
 # commas), optional decimals -- e.g. 400.50, -400.50, $1,234.00, -$90.00.
-AMOUNT_PATTERN = r"^-?\$?(\d+|\d{1,3}(,\d{3})+)(\.\d+)?$"
+AMOUNT_PATTERN = r"^-?\$?(\d+|\d{1,3}(,\d{3})+)(\.\d+)?\z"
 
 # Accepted time text, all business-local wall clock.
-ISO_T_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
-ISO_SPACE_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
-US_PATTERN = r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2}$"
+ISO_T_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
+ISO_SPACE_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
+US_PATTERN = r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2}\z"
 # Integer epoch milliseconds: a UTC instant.
-EPOCH_MS_PATTERN = r"^-?\d{1,15}$"
+EPOCH_MS_PATTERN = r"^-?\d{1,15}\z"
 
 
 def parse_amount(text: Column) -> Column:

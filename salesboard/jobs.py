@@ -8,19 +8,22 @@ for other campaigns, dates or sources.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from salesboard import config
 from salesboard.functions.formatting import format_report
 from salesboard.plans import audits, campaigns, feed, forecast, history, refresh, reports, views
 from salesboard.streaming import feed as feed_stream
 from salesboard.streaming import payments as payment_streams
+from salesboard.streaming.live import LiveDashboard, with_clock
 from salesboard.streaming.orders import definition_key
 from salesboard.streaming.sources import payment_feed_stream, payments_stream
-from salesboard.sources.storage import CommittedTable, work_path, write_partitions
+from salesboard.sources.storage import CommittedTable, stored, work_path, write_partitions
 from salesboard.sources.tables import (
     read_campaigns,
     read_order_exclusions,
@@ -283,7 +286,9 @@ def load_products(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _messages(spark: SparkSession, source: str) -> DataFrame:
-    return feed.parse_messages(read_payment_feed(spark, source))
+    """The parsed feed, stored so that no payload is parsed twice; only rejected messages keep their payload."""
+    parsed = feed.parse_messages(read_payment_feed(spark, source))
+    return stored(parsed.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload"))), "parsed_feed")
 
 
 def ingest_payment_feed(spark: SparkSession, source: str) -> DataFrame:
@@ -474,10 +479,35 @@ def stream_dashboard_refresh(spark: SparkSession, source: str) -> DataFrame:
     return payment_streams.read_dashboard(published)
 
 
+def _ingested_feed(spark: SparkSession, source: str) -> feed_stream.FeedTables:
+    """The feed's tables after ingesting the messages present."""
+    state, checkpoint = _stream_dirs(spark, "feed_ingest", source)
+    tables = feed_stream.FeedTables(spark, state)
+    feed_stream.start_feed_ingest(payment_feed_stream(spark, source), tables, checkpoint, trigger=RUN_ONCE).awaitTermination()
+    return tables
+
+
 def stream_ingest_payment_feed(spark: SparkSession, source: str) -> DataFrame:
     """Typed feed payments from continuous ingestion, one per payment id."""
-    state, checkpoint = _stream_dirs(spark, "feed_ingest", source)
-    query = feed_stream.start_feed_ingest(payment_feed_stream(spark, source), f"{state}/typed",
-                                          f"{state}/quarantine", checkpoint, trigger=RUN_ONCE)
-    query.awaitTermination()
-    return feed_stream.read_typed_feed(spark, f"{state}/typed")
+    return _ingested_feed(spark, source).payments()
+
+
+def stream_feed_quarantine(spark: SparkSession, source: str) -> DataFrame:
+    """Every message that continuous ingestion rejects, with its reason."""
+    return _ingested_feed(spark, source).quarantine()
+
+
+def stream_live_dashboard(spark: SparkSession, source: str) -> DataFrame:
+    """All five reports over the warehouse's payments and the feed messages present, at the default moment."""
+    state, checkpoint = _stream_dirs(spark, "live_dashboard", source)
+    board = LiveDashboard(*_pp(spark, source), state, config.default_now_utc())
+    board.start(payment_feed_stream(spark, source), checkpoint, trigger=RUN_ONCE, clock=config.default_now_utc).awaitTermination()
+    board.refresh(config.default_now_utc())
+    return refresh.read_snapshot(board.published)
+
+
+def run_live_dashboard(spark: SparkSession, source: str) -> StreamingQuery:
+    """Keep the live dashboard running: take in messages and refresh every minute, also without any. Stop the query to end it."""
+    state, checkpoint = _stream_dirs(spark, "live_dashboard_continuous", source)
+    board = LiveDashboard(*_pp(spark, source), state, dt.datetime.now(dt.timezone.utc))
+    return board.start(with_clock(payment_feed_stream(spark, source)), checkpoint, trigger=EVERY_MINUTE)

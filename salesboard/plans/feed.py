@@ -24,8 +24,9 @@ TYPED_FEED_COLUMNS = ("payment_id", "id_order", "transaction_date", "product", "
 QUARANTINE_SCHEMA = T.StructType([
     T.StructField("feed_offset", T.LongType()),
     T.StructField("received_at", T.TimestampNTZType()),
-    T.StructField("reason", T.StringType()),
+    T.StructField("topic_partition", T.IntegerType()),
     T.StructField("payload", T.StringType()),
+    T.StructField("reason", T.StringType()),
 ])
 
 
@@ -46,29 +47,41 @@ def _field(m: Column, key: str, kind: str = "string") -> Column:
     return F.try_variant_get(m, f"$.{key}", kind)
 
 
+def _amount(m: Column) -> tuple[Column, Column]:
+    """The amount in cents, from ``amt`` or else ``amount``, and whether there is one that cannot be read."""
+    given = F.coalesce(_field(m, "amt", "variant"), _field(m, "amount", "variant"))
+    kind = F.schema_of_variant(given)
+    number = kind.isin("BIGINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
+    amount = F.when(number, F.try_variant_get(given, "$", "decimal(18,2)")).when(kind == "STRING", parse_amount(F.try_variant_get(given, "$", "string")))
+    return amount, (kind != "VOID") & amount.isNull()
+
+
 def _is_integer(m: Column, key: str) -> Column:
     return F.schema_of_variant(_field(m, key, "variant")) == "BIGINT"
 
 
 def parse_messages(feed: DataFrame, zone: str = config.ZONE) -> DataFrame:
-    """One row per message with its parsed fields and ``reason`` (NULL when valid)."""
-    parsed = feed.select("feed_offset", "received_at", "payload", _payload_object(F.col("payload")).alias("m"))
+    """One row per message with its parsed fields and ``reason`` (NULL when valid).
+
+    Store the result before filtering it: Spark moves a filter on ``reason`` below the parse and parses again there.
+    """
+    partition = F.col("topic_partition") if "topic_partition" in feed.columns else F.lit(None).cast("int").alias("topic_partition")
+    parsed = feed.select("feed_offset", "received_at", partition, "payload", _payload_object(F.col("payload")).alias("m"))
     m = F.col("m")
-    amount_text = F.when(_field(m, "amt", "variant").isNotNull(), _field(m, "amt")).otherwise(_field(m, "amount"))
     time_text = _field(m, "transaction_date")
     pid = F.when(_is_integer(m, "payment_id"), _field(m, "payment_id", "bigint"))
     # Epoch milliseconds come as a JSON integer, every other form as text.
     is_text = F.schema_of_variant(_field(m, "transaction_date", "variant")) == "STRING"
     ts = F.when(is_text != time_text.rlike(EPOCH_MS_PATTERN), parse_local_time(time_text, zone))
-    amt = parse_amount(amount_text)
+    amt, bad_amount = _amount(m)
     reason = (
         F.when(m.isNull(), F.lit("not_json"))
         .when(pid.isNull(), F.lit("no_payment_id"))
         .when(time_text.isNotNull() & ts.isNull(), F.lit("bad_time"))
-        .when(amount_text.isNotNull() & amt.isNull(), F.lit("bad_amount"))
+        .when(bad_amount, F.lit("bad_amount"))
     )
     return parsed.select(
-        "feed_offset", "received_at", "payload",
+        "feed_offset", "received_at", "topic_partition", "payload",
         pid.alias("payment_id"),
         _field(m, "id_order").alias("id_order"),
         ts.alias("transaction_date"),
@@ -88,10 +101,7 @@ def typed_payments(messages: DataFrame) -> DataFrame:
     """One row per payment id among valid messages, taken from its smallest feed offset.
 
     A grouped ``min`` over ``(feed_offset, fields...)`` of valid messages keeps
-    the earliest copy and combines re-sent copies map-side. Validity is applied
-    inside the aggregate rather than as a filter, so each payload is parsed
-    once: a filter on the parse result would be pushed below the parse and
-    evaluate it a second time.
+    the earliest copy and combines re-sent copies map-side.
     """
     fields = [c for c in TYPED_FEED_COLUMNS if c not in ("payment_id", "feed_offset")]
     valid = F.col("reason").isNull()
@@ -171,19 +181,28 @@ def reconcile(payments: DataFrame, typed: DataFrame) -> DataFrame:
     )
 
 
+#: Steps of the grid of quantiles from which a rank is picked.
+RANKS = 200
+
+
 def latency_quantiles(messages: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 95th-percentile feed delay per hour of arrival.
 
-    Messages that are invalid or undated contribute NULL latencies, which the
-    aggregates skip, so the payload parse is evaluated once per message.
+    Each is the delay at the rank nearest to ``q`` times the hour's messages. Spark's estimate takes fixed shares
+    only and rounds ranks up, so a whole grid of them is estimated, fine enough to hit every rank of a small hour.
+    Invalid and undated messages contribute NULL delays, which the aggregates skip.
     """
     usable = F.col("reason").isNull() & F.col("transaction_date").isNotNull()
     latency = F.when(usable, elapsed_seconds_fraction(F.col("transaction_date"), F.col("received_at")))
+    shares = [(i - 0.25) / RANKS for i in range(1, RANKS + 1)]  # a little below i / RANKS, which may fall on a rank
     per_hour = (
         messages.select(hour_of(F.col("received_at")).alias("hour"), latency.alias("latency"))
         .groupBy("hour")
-        .agg(F.count("latency").cast("bigint").alias("messages"),
-             F.percentile_approx("latency", [0.5, 0.95], accuracy).alias("q"))
+        .agg(F.count("latency").cast("bigint").alias("messages"), F.percentile_approx("latency", shares, accuracy).alias("grid"))
     )
-    return per_hour.where(F.col("messages") > 0).select(
-        "hour", "messages", F.col("q")[0].alias("p50_seconds"), F.col("q")[1].alias("p95_seconds"))
+
+    def at(q: float) -> Column:
+        rank = F.greatest(F.lit(1), F.floor(F.col("messages") * q + 0.5))
+        return F.element_at("grid", F.floor(rank * RANKS / F.col("messages")).cast("int"))
+
+    return per_hour.where(F.col("messages") > 0).select("hour", "messages", at(0.5).alias("p50_seconds"), at(0.95).alias("p95_seconds"))

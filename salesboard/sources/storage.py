@@ -47,6 +47,14 @@ def run_token() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
 
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """Write rows to the work folder and read them again: what follows neither computes them twice nor depends on
+    the executors that made them."""
+    path = work_path(rows.sparkSession, name, run_token())
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 _COMMIT_SCHEMA = T.StructType([
     T.StructField("token", T.StringType(), False),
     T.StructField("part", T.StringType(), False),

@@ -31,35 +31,47 @@ TYPED_SCHEMA = T.StructType([
 ])
 
 
-def start_feed_ingest(stream: DataFrame, typed_root: str, quarantine_root: str, checkpoint: str, *,
-                      trigger: dict, zone: str = config.ZONE, compact_every: int = 20) -> StreamingQuery:
-    spark = stream.sparkSession
-    typed_parts = BatchParts(spark, typed_root, TYPED_SCHEMA)
-    bad_parts = BatchParts(spark, quarantine_root, QUARANTINE_SCHEMA)
+class FeedTables:
+    """What feed ingestion writes: typed payments, and the messages that cannot be read.
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        messages = parse_messages(batch, zone)
-        bad_parts.write(quarantine(messages), batch_id)
-        seen = (typed_parts.read(before_batch=batch_id).groupBy("payment_id")
+    ``known`` lists payment ids that are not to be taken in again (a table sorted by ``payment_id``). Payment ids of a
+    batch stand close together, so only a small part of it is read.
+    """
+
+    def __init__(self, spark, root: str, known: DataFrame | None = None, zone: str = config.ZONE):
+        self.typed = BatchParts(spark, f"{root}/typed", TYPED_SCHEMA)
+        self.rejected = BatchParts(spark, f"{root}/quarantine", QUARANTINE_SCHEMA)
+        self.known, self.zone = known, zone
+
+    def take_in(self, batch: DataFrame, batch_id: int, compact_every: int) -> None:
+        messages = parse_messages(batch, self.zone).persist()  # both tables read it; without it every filter would parse again
+        self.rejected.write(quarantine(messages), batch_id)
+        seen = (self.typed.read(before_batch=batch_id).groupBy("payment_id")
                 .agg(F.min("feed_offset").alias("seen_offset")))
         fresh = typed_payments(messages).join(seen, "payment_id", "left").where(
             F.col("seen_offset").isNull() | (F.col("feed_offset") < F.col("seen_offset")))
-        typed_parts.write(fresh, batch_id)
-        typed_parts.maybe_compact(batch_id, compact_every)
-        bad_parts.maybe_compact(batch_id, compact_every)
+        if self.known is not None:
+            low, high = messages.agg(F.min("payment_id"), F.max("payment_id")).first()
+            fresh = fresh.join(self.known.where(F.col("payment_id").between(low, high)), "payment_id", "left_anti")
+        self.typed.write(fresh, batch_id)
+        messages.unpersist()
+        for parts in (self.typed, self.rejected):
+            parts.maybe_compact(batch_id, compact_every)
 
-    return (stream.writeStream.queryName("feed_ingest").foreachBatch(handle)
-            .option("checkpointLocation", checkpoint).trigger(**trigger).start())
+    def payments(self) -> DataFrame:
+        """One row per payment id: the copy with the smallest offset among all batches."""
+        fields = [c for c in TYPED_SCHEMA.fieldNames() if c not in ("payment_id", "feed_offset")]
+        first = self.typed.read().groupBy("payment_id").agg(F.min(F.struct("feed_offset", *fields)).alias("f"))
+        return first.select("payment_id", *[F.col(f"f.{c}").alias(c) for c in fields],
+                            F.col("f.feed_offset").alias("feed_offset"))
 
+    def quarantine(self) -> DataFrame:
+        """Every rejected message once, with its reason and its payload as received."""
+        return self.rejected.read()
 
-def read_typed_feed(spark, typed_root: str) -> DataFrame:
-    """One row per payment id: the copy with the smallest offset among all batches."""
-    parts = BatchParts(spark, typed_root, TYPED_SCHEMA).read()
-    fields = [c for c in TYPED_SCHEMA.fieldNames() if c not in ("payment_id", "feed_offset")]
-    first = parts.groupBy("payment_id").agg(F.min(F.struct("feed_offset", *fields)).alias("f"))
-    return first.select("payment_id", *[F.col(f"f.{c}").alias(c) for c in fields],
-                        F.col("f.feed_offset").alias("feed_offset"))
 
-
-def read_quarantine(spark, quarantine_root: str) -> DataFrame:
-    return BatchParts(spark, quarantine_root, QUARANTINE_SCHEMA).read()
+def start_feed_ingest(stream: DataFrame, tables: FeedTables, checkpoint: str, *, trigger: dict,
+                      compact_every: int = 20) -> StreamingQuery:
+    return (stream.writeStream.queryName("feed_ingest")
+            .foreachBatch(lambda batch, batch_id: tables.take_in(batch, batch_id, compact_every))
+            .option("checkpointLocation", checkpoint).trigger(**trigger).start())

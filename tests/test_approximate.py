@@ -34,6 +34,13 @@ def _rank_ok(values, answer, q):
     return any(abs(p - q * n) <= max(0.01 * n, 1.0) + 1e-9 for p in positions)
 
 
+def _nearest_rank(values, answer, q):
+    """``answer`` stands within 0.01 n of position q n, or at the nearest position where none is that close."""
+    target, n = q * len(values), len(values)
+    nearest = min(abs(p - target) for p in range(1, n + 1))
+    return any(v == answer and abs(p - target) <= max(0.01 * n, nearest) + 1e-9 for p, v in enumerate(sorted(values), 1))
+
+
 @pytest.mark.parametrize("tables", ["small_tables", "odd_tables"])
 def test_daily_active_orders_within_bounds(spark, request, tables):
     src = request.getfixturevalue(tables)
@@ -84,5 +91,5 @@ def test_feed_latency_quantiles_within_bounds(spark, request, tables):
     assert set(got) == set(lat)
     for h, row in got.items():
         assert row["messages"] == len(lat[h])
-        assert _rank_ok(lat[h], row["p50_seconds"], 0.5) and _rank_ok(lat[h], row["p95_seconds"], 0.95)
+        assert _nearest_rank(lat[h], row["p50_seconds"], 0.5) and _nearest_rank(lat[h], row["p95_seconds"], 0.95)
         assert not math.isnan(row["p50_seconds"])

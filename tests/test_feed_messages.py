@@ -22,6 +22,13 @@ MESSAGES = [
     ('{"payment_id":5,"amount":3}', None, Decimal("3.00"), None),
     ('{"payment_id":5,"transaction_date":1753777709000}', None, None, dt.datetime(2025, 7, 29, 1, 28, 29)),
     ('{"payment_id":5,"transaction_date":"1753777709000"}', "bad_time", None, None),
+    ('{"payment_id":5,"transaction_date":"2025-07-29 01:28:29\\n"}', "bad_time", None, None),
+    ('{"payment_id":5,"amt":1e7}', None, Decimal("10000000.00"), None),
+    ('{"payment_id":5,"amt":-2.5E-1}', None, Decimal("-0.25"), None),
+    ('{"payment_id":5,"amt":"1e7"}', "bad_amount", None, None),
+    ('{"payment_id":5,"amt":"12.00\\n"}', "bad_amount", None, None),
+    ('{"payment_id":5,"amt":true}', "bad_amount", None, None),
+    ('{"payment_id":5,"amt":[1]}', "bad_amount", None, None),
     ('{"payment_id":5,"amt":"N/A"}', "bad_amount", None, None),
     ('{"payment_id":"5"}', "no_payment_id", None, None),
     ("{'payment_id':5}", "not_json", None, None),

@@ -136,12 +136,10 @@ def test_feed_stream_equals_batch(spark, small_tables, tmp_path):
     folder = tmp_path / "feed"
     folder.mkdir()
     _split(small_tables, str(folder), "payment_feed", 4, shuffle=False)
-    typed_root, bad_root, ckpt = str(tmp_path / "typed"), str(tmp_path / "bad"), str(tmp_path / "ckpt")
-    _run(feed_stream.start_feed_ingest(payment_feed_stream(spark, str(folder), max_files=1), typed_root, bad_root,
-                                       ckpt, trigger=ONCE, compact_every=2))
+    tables = feed_stream.FeedTables(spark, str(tmp_path / "state"))
+    _run(feed_stream.start_feed_ingest(payment_feed_stream(spark, str(folder), max_files=1), tables,
+                                       str(tmp_path / "ckpt"), trigger=ONCE, compact_every=2))
     messages = parse_messages(read_payment_feed(spark, small_tables))
-    assert_same_rows(feed_stream.read_typed_feed(spark, typed_root).collect(),
-                     typed_payments(messages).collect(), "typed feed")
-    expected_bad = messages.where("reason is not null").select("feed_offset", "reason").collect()
-    got_bad = feed_stream.read_quarantine(spark, bad_root).select("feed_offset", "reason").collect()
-    assert_same_rows(got_bad, expected_bad, "quarantine")
+    assert_same_rows(tables.payments().collect(), typed_payments(messages).collect(), "typed feed")
+    columns = ("feed_offset", "received_at", "topic_partition", "payload", "reason")
+    assert_same_rows(tables.quarantine().collect(), messages.where("reason is not null").select(*columns).collect(), "quarantine")
