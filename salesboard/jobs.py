@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from salesboard import config
 from salesboard.functions.formatting import format_report
-from salesboard.plans import audits, campaigns, feed, forecast, history, refresh, reports, views
+from salesboard.plans import audits, buyers, campaigns, feed, forecast, history, instalments, refresh, reports, restatement, views
 from salesboard.streaming import feed as feed_stream
 from salesboard.streaming import payments as payment_streams
 from salesboard.streaming.live import LiveDashboard, with_clock
@@ -26,6 +26,7 @@ from salesboard.streaming.sources import payment_feed_stream, payments_stream
 from salesboard.sources.storage import CommittedTable, stored, work_path, write_partitions
 from salesboard.sources.tables import (
     read_campaigns,
+    read_order_buyers,
     read_order_exclusions,
     read_payment_feed,
     read_payments,
@@ -163,6 +164,40 @@ def cross_segment_orders(spark: SparkSession, source: str) -> DataFrame:
     return campaigns.cross_segment_orders(*_pp(spark, source))
 
 
+def _with_buyers(spark: SparkSession, source: str) -> tuple[DataFrame, ...]:
+    return *_ppce(spark, source), read_order_buyers(spark, source)
+
+
+def buyer_renewals_by_campaign(spark: SparkSession, source: str) -> DataFrame:
+    """Of the buyers each campaign won, how many bought a renewal afterwards, by month."""
+    return buyers.buyer_renewals_by_campaign(*_with_buyers(spark, source))
+
+
+def repeat_buyers_across_campaigns(spark: SparkSession, source: str) -> DataFrame:
+    """Buyers who are a sale in more than one campaign."""
+    return buyers.repeat_buyers_across_campaigns(*_with_buyers(spark, source))
+
+
+def buyer_value_by_month(spark: SparkSession, source: str) -> DataFrame:
+    """Net cash per buyer that each campaign won, month by month since then."""
+    return buyers.buyer_value_by_month(*_with_buyers(spark, source))
+
+
+def plan_completion_by_campaign(spark: SparkSession, source: str) -> DataFrame:
+    """Share of each campaign's payment-plan orders that paid all instalments, by plan length."""
+    return instalments.plan_completion_by_campaign(*_ppce(spark, source))
+
+
+def unpaid_instalments_by_month(spark: SparkSession, source: str) -> DataFrame:
+    """Payment-plan cash still to come, by the month it falls due."""
+    return instalments.unpaid_instalments_by_month(*_pp(spark, source))
+
+
+def campaign_day_restatement(spark: SparkSession, source: str) -> DataFrame:
+    """Each campaign day as first reported after its end, beside the latest report."""
+    return restatement.campaign_day_restatement(*_pp(spark, source), read_campaigns(spark, source), read_refresh_runs(spark, source))
+
+
 # -- breakdowns of the current campaign ----------------------------------------
 
 

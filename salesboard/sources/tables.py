@@ -61,6 +61,12 @@ ORDER_EXCLUSIONS = (
     Field("excluded_at", T.TimestampNTZType(), required=False),
 )
 
+ORDER_BUYERS = (
+    Field("link_id", T.LongType(), required=False),
+    Field("id_order", T.StringType()),
+    Field("buyer_id", T.LongType()),
+)
+
 REFRESH_RUNS = (
     Field("run_id", T.LongType()),
     Field("requested_at", T.TimestampType()),
@@ -161,6 +167,11 @@ def read_order_exclusions(spark: SparkSession, source: str) -> DataFrame:
     return read_table(spark, source, "order_exclusions", ORDER_EXCLUSIONS)
 
 
+def read_order_buyers(spark: SparkSession, source: str) -> DataFrame:
+    """Which buyer placed each order; an order can have several buyers, and a link can be repeated."""
+    return read_table(spark, source, "order_buyers", ORDER_BUYERS)
+
+
 def read_refresh_runs(spark: SparkSession, source: str) -> DataFrame:
     return read_table(spark, source, "refresh_runs", REFRESH_RUNS)
 
