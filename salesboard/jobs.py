@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from salesboard import config
 from salesboard.functions.formatting import format_report
-from salesboard.plans import audits, buyers, campaigns, feed, forecast, history, instalments, refresh, reports, restatement, views
+from salesboard.plans import audits, buyers, campaigns, feed, forecast, history, instalments, publishing, refresh, reports, restatement, views
 from salesboard.streaming import feed as feed_stream
 from salesboard.streaming import payments as payment_streams
 from salesboard.streaming.live import LiveDashboard, with_clock
@@ -423,6 +423,14 @@ def dashboard_history_backfill(spark: SparkSession, source: str) -> DataFrame:
     return spark.read.parquet(path).select(F.col("run_id").cast("bigint"), *refresh.SNAPSHOT_COLUMNS)
 
 
+def publish_concurrent_refreshes(spark: SparkSession, source: str) -> DataFrame:
+    """Publish every past refresh from several writers at once, and return what the store then holds."""
+    runs = read_refresh_runs(spark, source)
+    store = CommittedTable(spark, work_path(spark, "published_refreshes", _source_key(source)))
+    publishing.publish_refreshes(refresh.dashboard_history(*_pp(spark, source), runs), runs, store)
+    return publishing.published_refreshes(store)
+
+
 # -- streams -------------------------------------------------------------------------
 #
 # Each stream job runs its streaming query over the files present in the table

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from salesboard import config
 from salesboard.functions.parsing import EPOCH_MS_PATTERN, parse_amount, parse_local_time
 from salesboard.functions.timefn import elapsed_seconds_fraction, hour_of
-from salesboard.sources.storage import CommittedTable
+from salesboard.sources.storage import CommitConflict, CommittedTable, stored
 from salesboard.sources.tables import PAYMENTS, struct_of
 
 REASONS = ("not_json", "no_payment_id", "bad_time", "bad_amount")
@@ -141,14 +141,20 @@ def merge_missing(payments: DataFrame, typed: DataFrame, inserted: CommittedTabl
 
     ``inserted`` holds only the rows this merge added, as committed parts, so
     the warehouse table itself is never copied. A re-run finds every id already
-    present and commits nothing; a run stopped before its commit leaves an
+    present and commits nothing, of two runs at once the second looks again
+    before it inserts, and a run stopped before its commit leaves an
     uncommitted part that readers ignore. An inserted payment gives way once the
     warehouse has loaded it itself.
     """
-    current = payments.unionByName(inserted.read(PAYMENTS_SCHEMA))
-    new = missing_feed_payments(current, typed)
-    if not new.isEmpty():
-        inserted.append(new)
+    while True:
+        version = inserted.version()
+        part = stored(missing_feed_payments(payments.unionByName(inserted.read(PAYMENTS_SCHEMA)), typed), "feed_payments_to_insert")
+        try:
+            if not part.isEmpty():
+                inserted.append(part, after=version)
+            break
+        except CommitConflict:  # another run inserted meanwhile, perhaps the same payments: look again
+            continue
     still_missing = inserted.read(PAYMENTS_SCHEMA).join(payments.select("payment_id"), "payment_id", "left_anti")
     return payments.unionByName(still_missing)
 

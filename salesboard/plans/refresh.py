@@ -198,12 +198,12 @@ def read_snapshot(snapshot: CommittedTable) -> DataFrame:
     """The published reports, each from the last commit that holds it."""
     newer: list[str] = []
     rows = snapshot.spark.createDataFrame([], SNAPSHOT_SCHEMA)
-    for label, part in reversed(snapshot.labelled_parts()):
-        if label not in newer:
-            found = snapshot.spark.read.schema(SNAPSHOT_SCHEMA).parquet(part)
+    for commit in reversed(snapshot.commits()):
+        if commit.label not in newer:
+            found = snapshot.spark.read.schema(SNAPSHOT_SCHEMA).parquet(commit.part)
             rows = rows.unionByName(found.where(~F.col("report").isin(newer)) if newer else found)
-        if label is not None:
-            newer.append(label)
+        if commit.label is not None:
+            newer.append(commit.label)
     return in_report_order(rows)
 
 

@@ -6,20 +6,26 @@ folder of its own, as tests do; on a cluster a missing setting is an error,
 because a machine-local folder would not survive the loss of that machine.
 
 ``CommittedTable`` is a folder of immutable parts plus a commit log. A writer
-first writes a complete part, then appends one small commit record naming it;
-readers list the commit log and read only committed parts. A part is never
-modified, so a reader sees either the state before a commit or after it, and a
-writer that stops part-way leaves only an uncommitted part that nobody reads.
+first writes a complete part, then a small commit record naming it under the
+next number; readers follow the numbers and read only committed parts. A part
+is never modified, so a reader sees either the state before a commit or after
+it, and a writer that stops part-way leaves only an uncommitted part that
+nobody reads. A number is given once: of two writers that want it, one takes
+the next. So commits have one order, whatever the writers' clocks say.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import tempfile
+import threading
 import uuid
+from collections.abc import Iterator
+from dataclasses import asdict, dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -55,53 +61,110 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-_COMMIT_SCHEMA = T.StructType([
-    T.StructField("token", T.StringType(), False),
-    T.StructField("part", T.StringType(), False),
-    T.StructField("kind", T.StringType(), False),
-    T.StructField("committed_at", T.TimestampType(), False),
-    T.StructField("label", T.StringType(), True),
-])
+@dataclass(frozen=True)
+class Commit:
+    """``replace`` makes ``part`` the whole contents, ``append`` adds it; ``label`` is the writer's own."""
+
+    number: int
+    kind: str
+    part: str
+    label: str | None = None
+
+
+class CommitConflict(RuntimeError):
+    """Another writer committed first."""
+
+
+class CommitLog:
+    """Numbered records, one small file each, without gaps from 1 on.
+
+    A record gets its name by a rename that does not overwrite, which distributed file systems carry out at once or not
+    at all. Local folders check first and rename then, so there the writers of this process take turns.
+    """
+
+    _turn = threading.Lock()
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._jvm, self._gateway, self._conf = spark._jvm, spark.sparkContext._gateway, spark._jsc.hadoopConfiguration()
+        self.folder = folder
+
+    def _path(self, name: str):
+        return self._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{name}")
+
+    def _files(self):
+        return self._path("x").getFileSystem(self._conf)
+
+    def last_number(self) -> int:
+        """The number of the last record, found by looking for a few of them."""
+        files, high = self._files(), 1
+        there = lambda number: files.exists(self._path(f"{number:012d}.json"))
+        while there(high):
+            high *= 2
+        low = high // 2
+        while high - low > 1:
+            middle = (low + high) // 2
+            low, high = (middle, high) if there(middle) else (low, middle)
+        return low
+
+    def read(self, number: int) -> Commit:
+        stream = self._files().open(self._path(f"{number:012d}.json"))
+        try:
+            return Commit(**json.loads(bytes(stream.readAllBytes())))
+        finally:
+            stream.close()
+
+    def newest_first(self) -> Iterator[Commit]:
+        yield from map(self.read, range(self.last_number(), 0, -1))
+
+    def write(self, commit: Commit) -> bool:
+        """Store the record under its number; False if the number is taken."""
+        draft, path, files = self._path(f"_{uuid.uuid4().hex}"), self._path(f"{commit.number:012d}.json"), self._files()
+        stream = files.create(draft, True)
+        stream.write(bytearray(json.dumps(asdict(commit)).encode()))
+        stream.close()
+        never_overwrite = self._gateway.new_array(getattr(self._jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+        context = self._jvm.org.apache.hadoop.fs.FileContext.getFileContext(files.getUri(), self._conf)
+        try:
+            with self._turn:
+                context.rename(draft, path, never_overwrite)
+            return True
+        except Py4JJavaError as err:
+            files.delete(draft, False)
+            if err.java_exception.getClass().getSimpleName() == "FileAlreadyExistsException":
+                return False
+            raise
 
 
 class CommittedTable:
     """A table of immutable Parquet parts made visible by commit records.
 
-    ``append`` adds a part to the current contents; ``replace`` makes a part the
-    whole contents. The commit log holds one small row per commit, so listing
-    it stays cheap while the parts hold the data.
+    ``append`` adds a part to the current contents; ``replace`` makes a part the whole contents.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.log = f"{self.root}/_commits"
-
-    def _commits(self) -> list:
-        """Commit records from the last replacement on, oldest first.
+        self.log = CommitLog(spark, f"{self.root}/_log")
 
-        Earlier records no longer matter to readers, so the collected part of
-        the log stays small however long a table has been published to.
-        """
-        try:
-            log = self.spark.read.schema(_COMMIT_SCHEMA).parquet(self.log)
-        except Exception as err:  # the log folder does not exist before the first commit
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return []
-            raise
-        last_replace = log.where(F.col("kind") == "replace").agg(F.max("token")).first()[0]
-        live = log if last_replace is None else log.where(F.col("token") >= F.lit(last_replace))
-        return sorted(live.collect(), key=lambda r: r["token"])
+    def commits(self) -> list[Commit]:
+        """The commits that make up the current contents, oldest first; older ones are not read."""
+        live: list[Commit] = []
+        for commit in self.log.newest_first():
+            live.append(commit)
+            if commit.kind == "replace":
+                break
+        return live[::-1]
 
     def parts(self) -> list[str]:
         """Committed parts that make up the current contents."""
-        live: list[str] = []
-        for c in self._commits():
-            live = [c["part"]] if c["kind"] == "replace" else [*live, c["part"]]
-        return live
+        return [c.part for c in self.commits()]
+
+    def version(self) -> int:
+        """The number of the last commit, 0 before the first."""
+        return self.log.last_number()
 
     def exists(self) -> bool:
-        return bool(self._commits())
+        return self.version() > 0
 
     def read(self, schema: T.StructType | None = None) -> DataFrame:
         parts = self.parts()
@@ -112,33 +175,34 @@ class CommittedTable:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(*parts)
 
-    def labelled_parts(self) -> list[tuple[str | None, str]]:
-        """``(label, part)`` of the current contents, oldest first."""
-        live: list[tuple[str | None, str]] = []
-        for c in self._commits():
-            live = [*([] if c["kind"] == "replace" else live), (c["label"], c["part"])]
-        return live
-
     def latest_label(self) -> str | None:
         """The label of the last commit, if any."""
-        commits = self._commits()
-        return commits[-1]["label"] if commits else None
+        number = self.version()
+        return self.log.read(number).label if number else None
+
+    def commit(self, part: str, kind: str, label: str | None = None, after: int | None = None) -> int:
+        """Make a finished part visible under the next free number, and return that.
 
-    def _commit(self, df: DataFrame, kind: str, label: str | None = None) -> str:
-        token = run_token()
-        part = f"{self.root}/parts/{token}"
+        With ``after``, it has to be the number after that version; ``CommitConflict`` if another commit has it.
+        """
+        number = (self.version() if after is None else after) + 1
+        while not self.log.write(Commit(number, kind, part, label)):
+            if after is not None:
+                raise CommitConflict(f"{self.root} has changed since version {after}")
+            number += 1
+        return number
+
+    def _add(self, df: DataFrame, kind: str, label: str | None, after: int | None) -> str:
+        part = f"{self.root}/parts/{run_token()}"
         df.write.mode("errorifexists").parquet(part)
-        record = self.spark.createDataFrame(
-            [(token, part, kind, dt.datetime.now(dt.timezone.utc), label)], _COMMIT_SCHEMA
-        )
-        record.coalesce(1).write.mode("append").parquet(self.log)
+        self.commit(part, kind, label, after)
         return part
 
-    def append(self, df: DataFrame, label: str | None = None) -> str:
-        return self._commit(df, "append", label)
+    def append(self, df: DataFrame, label: str | None = None, after: int | None = None) -> str:
+        return self._add(df, "append", label, after)
 
-    def replace(self, df: DataFrame, label: str | None = None) -> str:
-        return self._commit(df, "replace", label)
+    def replace(self, df: DataFrame, label: str | None = None, after: int | None = None) -> str:
+        return self._add(df, "replace", label, after)
 
 
 def write_partitions(df: DataFrame, path: str, partition_column: str) -> None:
