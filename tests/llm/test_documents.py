@@ -200,6 +200,38 @@ def test_word_order_raises_the_score(documents):
     assert (found[3].n_words, found[3].log_likelihood, found[4].mean_log_likelihood) == (0, 0.0, None)
 
 
+def test_every_word_has_its_own_place_in_the_score(documents, monkeypatch):
+    """The probabilities of all words at one place add up to 1, and neighbours decide between equally frequent words."""
+    from salesboard.llm import scoring
+
+    monkeypatch.setattr(scoring, "AT_HAND", 20)
+    rnd = random.Random(1)
+    pairs = [("red", "apple"), ("blue", "ocean"), ("tall", "tower"), ("cold", "winter")]
+    fillers = [f"f{i}" for i in range(300)]
+    text = lambda: " ".join(" ".join((*rnd.choice(pairs), rnd.choice(fillers))) for _ in range(400))
+    rows = [(i, text()) for i in range(150)] + [(900, "once"), (901, "twice twice")]
+    model = train_word_model(documents(rows).coalesce(1))
+    vocabulary = sorted({w for _, t in rows for w in t.split()})
+    asked = [(i, f"f1 red {w} f2 blue") for i, w in enumerate(vocabulary)]
+    asked += [(1000, "f1 red apple f2 blue ocean f3"), (1001, "f1 red ocean f2 blue apple f3"), (1002, "once"), (1003, "twice"), (1004, "never")]
+    found = {r.doc_id: r for r in score_documents(documents(asked), model).collect()}
+    assert found[1000].log_likelihood > found[1001].log_likelihood + 2
+    assert found[1003].log_likelihood != found[1002].log_likelihood
+    # The probability of the word in the middle alone, in plain numbers.
+    hashes = words_of_each(vocabulary)
+    classes, cells = model.classes[scoring._buckets(hashes)], scoring._cells(hashes)
+    near = np.repeat([[model.classes[scoring._buckets(words_of_each([w]))[0]]] for w in ("f1", "red", "f2", "blue")], len(vocabulary), axis=1)
+    _, chances, _, inner = scoring._forward(model.weights, scoring._shares(model.totals), near, classes)
+    counts = Counter(w for _, t in rows for w in t.split())
+    share = np.array([counts[w] for w in vocabulary]) / model.totals[classes, cells]
+    at = np.arange(len(vocabulary))
+    assert float((chances[at, classes] * inner[at, cells] * share).sum()) == pytest.approx(1, abs=0.02)
+
+
+def words_of_each(texts):
+    return words.words_of(pa.array(texts)).hashes
+
+
 def test_source_mix(spark):
     sizes = {("web", "en", "a"): 300, ("web", "en", "b"): 20, ("web", "de", "c"): 100, ("books", "en", "d"): 180, (None, "en", "e"): 0}
     rows = [(i * 1000 + k, "one two three four five", *leaf, "x") for i, (leaf, n) in enumerate(sizes.items()) for k in range(n)]
