@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from salesboard import config
 from salesboard.functions.formatting import format_report
-from salesboard.plans import audits, buyers, campaigns, feed, forecast, history, instalments, publishing, refresh, reports, restatement, views
+from salesboard.plans import audits, books, buyers, campaigns, feed, forecast, history, instalments, publishing, refresh, reports, restatement, views
 from salesboard.streaming import feed as feed_stream
 from salesboard.streaming import payments as payment_streams
 from salesboard.streaming.live import LiveDashboard, with_clock
@@ -375,6 +375,58 @@ def campaign_total_forecast(spark: SparkSession, source: str) -> DataFrame:
     return forecast.campaign_total_forecast(*_ppce(spark, source), read_refresh_runs(spark, source))
 
 
+# -- clean books ---------------------------------------------------------------------
+
+
+def book_table(spark: SparkSession, source: str, name: str) -> CommittedTable:
+    """A table that repairing payments or closing the books of ``source`` wrote last."""
+    return CommittedTable(spark, work_path(spark, name, _source_key(source)))
+
+
+def _publish(spark: SparkSession, source: str, name: str, rows: DataFrame) -> DataFrame:
+    table = book_table(spark, source, name)
+    table.replace(rows)
+    return table.read(rows.schema)
+
+
+def repair_payments(spark: SparkSession, source: str) -> DataFrame:
+    """Each payment once, repaired for reporting; usable ones and those with a problem are also written as tables."""
+    repaired = stored(books.repair_payments(*_pp(spark, source)), "repair")
+    _publish(spark, source, "repaired_payments", repaired.where("problem is null"))
+    _publish(spark, source, "payments_with_a_problem", repaired.where("problem is not null"))
+    return repaired
+
+
+def _match_refunds(spark: SparkSession, source: str, name: str, payments: DataFrame) -> DataFrame:
+    """Matched refunds; those that reverse no charge are written to a table for review."""
+    matched = stored(books.match_refunds(payments), "matched_refunds")
+    _publish(spark, source, name, matched.where("amt < 0").select("payment_id", "amt"))
+    return matched
+
+
+def net_campaign_reports(spark: SparkSession, source: str) -> DataFrame:
+    """Every campaign's daily report after refunds."""
+    payments, *others = _ppce(spark, source)
+    return books.net_campaign_reports(payments, *others, _match_refunds(spark, source, "refunds_without_charge", payments))
+
+
+def close_campaign_books(spark: SparkSession, source: str) -> DataFrame:
+    """Final figures of every campaign from all payments, repaired and less refunds, beside the reported ones.
+
+    Writes the rejected messages, the repaired payments, those with a problem, refunds that reverse no charge, and the report.
+    """
+    payments, products, *others = _ppce(spark, source)
+    messages = _messages(spark, source)
+    quarantine_table(spark, source).replace(feed.quarantine(messages))
+    merged = feed.merge_missing(payments, feed.typed_payments(messages), feed_merge_table(spark, source))
+    repaired = stored(books.repair_payments(merged, products), "repair")
+    _publish(spark, source, "closing_payments_with_a_problem", repaired.where("problem is not null"))
+    usable = _publish(spark, source, "closing_payments", repaired.where("problem is null"))
+    matched = _match_refunds(spark, source, "closing_refunds_without_charge", usable)
+    bare = usable.drop("category", "num_payments", "problem")
+    return _publish(spark, source, "closing_report", books.closing_report(bare, payments, products, *others, matched))
+
+
 # -- dashboard refreshes ----------------------------------------------------------
 
 
