@@ -24,7 +24,6 @@ import uuid
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -78,15 +77,14 @@ class CommitConflict(RuntimeError):
 class CommitLog:
     """Numbered records, one small file each, without gaps from 1 on.
 
-    A record gets its name by a rename that does not overwrite, which distributed file systems carry out at once or not
-    at all. Local folders check first and rename then, so there the writers of this process take turns.
+    A record gets its name by a rename, which HDFS refuses if the name is taken. A local folder would overwrite, so the
+    writers of a process take turns and look first.
     """
 
     _turn = threading.Lock()
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._jvm, self._gateway, self._conf = spark._jvm, spark.sparkContext._gateway, spark._jsc.hadoopConfiguration()
-        self.folder = folder
+        self._jvm, self._conf, self.folder = spark._jvm, spark._jsc.hadoopConfiguration(), folder
 
     def _path(self, name: str):
         return self._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{name}")
@@ -119,20 +117,18 @@ class CommitLog:
     def write(self, commit: Commit) -> bool:
         """Store the record under its number; False if the number is taken."""
         draft, path, files = self._path(f"_{uuid.uuid4().hex}"), self._path(f"{commit.number:012d}.json"), self._files()
+        if files.exists(path):
+            return False
         stream = files.create(draft, True)
         stream.write(bytearray(json.dumps(asdict(commit)).encode()))
         stream.close()
-        never_overwrite = self._gateway.new_array(getattr(self._jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
-        context = self._jvm.org.apache.hadoop.fs.FileContext.getFileContext(files.getUri(), self._conf)
-        try:
-            with self._turn:
-                context.rename(draft, path, never_overwrite)
-            return True
-        except Py4JJavaError as err:
-            files.delete(draft, False)
-            if err.java_exception.getClass().getSimpleName() == "FileAlreadyExistsException":
-                return False
-            raise
+        with self._turn:
+            if not files.exists(path) and files.rename(draft, path):
+                return True
+        files.delete(draft, False)
+        if not files.exists(path):
+            raise OSError(f"cannot write commit {commit.number} to {self.folder}")
+        return False
 
 
 class CommittedTable:
