@@ -21,6 +21,7 @@ from salesboard.plans import audits, books, buyers, campaigns, feed, forecast, h
 from salesboard.streaming import feed as feed_stream
 from salesboard.streaming import payments as payment_streams
 from salesboard.streaming.live import LiveDashboard, with_clock
+from salesboard.streaming.minutes import MinuteArchive
 from salesboard.streaming.orders import definition_key
 from salesboard.streaming.sources import payment_feed_stream, payments_stream
 from salesboard.sources.storage import CommittedTable, stored, work_path, write_partitions
@@ -606,3 +607,27 @@ def run_live_dashboard(spark: SparkSession, source: str) -> StreamingQuery:
     state, checkpoint = _stream_dirs(spark, "live_dashboard_continuous", source)
     board = LiveDashboard(*_pp(spark, source), state, dt.datetime.now(dt.timezone.utc))
     return board.start(with_clock(payment_feed_stream(spark, source)), checkpoint, trigger=EVERY_MINUTE)
+
+
+def _minute_archive(spark: SparkSession, source: str, state: str) -> MinuteArchive:
+    """The archive of all minutes of the current campaign's days."""
+    first = dt.datetime.combine(config.CURRENT_START, dt.time(0, 0))
+    last = dt.datetime.combine(config.CURRENT_END, dt.time(23, 59))
+    return MinuteArchive(read_products(spark, source), state, first, last)
+
+
+def stream_live_minutes(spark: SparkSession, source: str) -> DataFrame:
+    """All five reports at every minute of the current campaign, as payments loaded by then gave them."""
+    state, checkpoint = _stream_dirs(spark, "live_minutes", source)
+    archive = _minute_archive(spark, source, state)
+    archive.start(payments_stream(spark, source), checkpoint, trigger=RUN_ONCE).awaitTermination()
+    archive.publish(archive.last)
+    return archive.read()
+
+
+def run_live_minutes(spark: SparkSession, source: str) -> StreamingQuery:
+    """Publish every minute of the current campaign as it ends, also without payments. Stop the query to end it."""
+    state, checkpoint = _stream_dirs(spark, "live_minutes_continuous", source)
+    return _minute_archive(spark, source, state).start(
+        with_clock(payments_stream(spark, source)), checkpoint, trigger=EVERY_MINUTE,
+        clock=lambda: dt.datetime.now(dt.timezone.utc))
