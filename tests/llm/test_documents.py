@@ -11,14 +11,14 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from salesboard.llm import words
+from salesboard.llm import similarity, words
 from salesboard.llm.components import connected_components
 from salesboard.llm.decontamination import find_benchmark_overlap
 from salesboard.llm.line_dedup import remove_repeated_lines
 from salesboard.llm.mixing import mix_sources
 from salesboard.llm.pii import find_pii, mask_pii
 from salesboard.llm.scoring import score_documents, train_word_model
-from salesboard.llm.similarity import matching_depth, near_duplicates
+from salesboard.llm.similarity import Audit, audited_depth, matching_depth, near_duplicates, shingle_sets, signatures
 from salesboard.llm.toxicity import score_toxicity, train_toxicity
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -94,7 +94,9 @@ def test_benchmark_overlap(spark, documents):
     assert not find_benchmark_overlap(rows, benchmark.limit(0)).where("contaminated").count()
 
 
-def test_near_duplicates(documents):
+@pytest.mark.parametrize("strip", [2048, 3])
+def test_near_duplicates(documents, monkeypatch, strip):
+    monkeypatch.setattr(similarity, "STRIP", strip)  # with 3, nodes of the forest hold more rows than a block
     texts = []
     for group in range(12):
         base = prose(group, 60).split()
@@ -117,6 +119,33 @@ def test_near_duplicates(documents):
     assert 1 - (1 - 0.8 ** matching_depth(0.8, 0.999)) ** 24 >= 0.999
 
 
+def test_an_audit_measures_which_links_the_forest_finds():
+    base, texts = prose(5, 120).split(), []
+    for changes in range(25):
+        rnd, own = random.Random(changes), list(base)
+        for at in rnd.sample(range(len(own)), changes // 4):
+            own[at] = f"new{changes}"
+        texts.append(" ".join(own))
+    texts += [prose(i, 50) for i in range(20)]
+    hashes, first = shingle_sets(words.words_of(pa.array(texts)), 5)
+    names, paths, _ = signatures(hashes, first)
+    sets = [set(hashes[a:b].tolist()) for a, b in zip(first, first[1:])]
+    expected = Counter()
+    for i, j in ((i, j) for i in range(10) for j in range(len(texts)) if sets[i] != sets[j]):
+        if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j]):
+            ends = [[int(p).to_bytes(8, "big") for p in paths[k]] for k in (i, j)]
+            expected[i, max(next((n for n in range(8) if a[n] != b[n]), 8) for a, b in zip(*ends))] += 1
+    assert expected and Audit(texts[:10], 5, 0.8).links(hashes, first, names, paths) == expected
+    assert not Audit([], 5, 0.8).links(hashes, first, names, paths)
+
+
+def test_paths_are_shortened_until_recall_is_reached():
+    assert audited_depth({}, 6, 0.999) == 6
+    assert audited_depth({(0, 8): 5, (1, 6): 1}, 6, 0.999) == 6
+    assert audited_depth({(0, 8): 1000, (1, 4): 1, (1, 8): 1}, 6, 0.9) == 4  # the text with many links does not hide the other
+    assert audited_depth({(0, 0): 1}, 6, 0.9) == 1
+
+
 def test_connected_components(spark):
     edges = [(i, i + 1) for i in range(0, 40)] + [(100, 50), (60, 100), (7, 7), (None, 3)]
     found = {r.id: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
