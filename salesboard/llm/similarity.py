@@ -259,7 +259,7 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.8, size: int = 5
     )
     found = connected_components(_candidates(classes, depth, similarity)).withColumnRenamed("id", "class")
     blocks = found.join(found.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks")), "component")
-    members = classes.select("class", "copies", "member.*").join(blocks.withColumn("block", F.pmod(F.xxhash64("class"), "blocks").cast("int")), "class")
+    members = stored(classes.select("class", "copies", "member.*").join(blocks.withColumn("block", F.pmod(F.xxhash64("class"), "blocks").cast("int")), "class"))
     texts = rows.join(members, rows.doc_id.eqNullSafe(members.doc_id) & (rows.text_hash == members.text_hash)).select("class", "text")
     sets = _shingles(texts, size).dropDuplicates(["class"])
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
