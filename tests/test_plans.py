@@ -24,3 +24,9 @@ def test_campaign_report_broadcasts_catalogue_and_pushes_filters(spark, small_ta
     assert "BroadcastHashJoin" in plan
     assert "PushedFilters: [IsNotNull(amt), GreaterThan(amt,10.00)" in plan
     assert "Window" not in plan.split("AdaptiveSparkPlan")[-1].replace("WindowGroupLimit", "")
+
+
+def test_campaign_reports_never_deal_payments_out_by_product_or_campaign(spark, small_tables):
+    plan = _plan(jobs.config_campaign_reports(spark, small_tables))
+    assert "hashpartitioning(product#" not in plan  # a few products would get all payments
+    assert all("id_order#" in keys.split(")")[0] for keys in plan.split("hashpartitioning(spec_id#")[1:])
