@@ -67,8 +67,8 @@ def match_refunds(payments: DataFrame) -> DataFrame:
     """
     key = ["id_order", "product", "size"]
     rows = payments.where(" and ".join(f"{c} is not null" for c in ("id_order", "product", "transaction_date", "amt")) + " and amt <> 0")
-    events = rows.select("payment_id", "id_order", "product", "transaction_date", "amt", F.abs("amt").alias("size")).dropDuplicates(["payment_id"])
-    events = events.join(events.where("amt < 0").select(*key).distinct(), key, "left_semi")
+    events = rows.select("payment_id", "id_order", "product", "transaction_date", "amt", F.abs("amt").alias("size"))
+    events = events.join(events.where("amt < 0").select(*key).distinct(), key, "left_semi").dropDuplicates(["payment_id"])
     step = F.when(F.col("amt") > 0, 1).otherwise(-1)
     in_time = [F.col("transaction_date"), step.desc(), F.col("payment_id")]  # a charge can be reversed at its own moment
     so_far = Window.partitionBy(*key).orderBy(*in_time).rowsBetween(Window.unboundedPreceding, 0)
@@ -90,10 +90,10 @@ def net_campaign_reports(payments, products, campaigns, order_exclusions, matche
     """
     matched = match_refunds(payments) if matched is None else matched
     cohorts = CampaignCohorts(payments, products, campaign_specs(campaigns), campaign_exclusions(order_exclusions))
-    back = cohorts.flagged_cohort_rows().join(matched.where("amt > 0").select("payment_id"), "payment_id", "left_semi")
+    back = cohorts.joined_rows().join(matched.where("amt > 0").select("payment_id"), "payment_id", "left_semi")
     buckets = F.explode(F.array(day_of(F.col("transaction_date")).cast("string"), F.lit(TOTAL_LABEL)))
-    refunded = back.select("report_id", buckets.alias("bucket"), "sales", "amt").groupBy("report_id", "bucket").agg(
-        F.sum("sales").alias("sales"), F.sum("amt").alias("cash"))
+    refunded = back.select("report_id", buckets.alias("bucket"), "is_sale", "amt", "copies").groupBy("report_id", "bucket").agg(
+        F.sum(F.col("is_sale").cast("int")).alias("sales"), F.sum(F.col("amt") * F.col("copies")).alias("cash"))
     sales, cash = F.coalesce("sales", F.lit(0)).cast(COUNT_TYPE), F.coalesce("cash", F.lit(0)).cast(CASH_TYPE)
     return cohorts.reports().join(refunded, ["report_id", "bucket"], "left").select(
         F.col("report_id").alias("campaign_id"), "bucket", "total_sales", "total_cash", sales.alias("refunded_sales"), cash.alias("refunded_cash"),

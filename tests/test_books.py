@@ -112,3 +112,8 @@ def test_closing_figures_ignore_repeated_rows(spark, odd_tables, tmp_path):
     assert_same_rows([tuple(r)[:8] for r in first if r.total_sales or r.bucket == "Total"], [r for r in net_reports(str(book)) if r[2] or r[1] == "Total"], "closing")
     reported = {(r.campaign_id, r.bucket): (r.total_sales, r.total_cash) for r in jobs.config_campaign_reports(spark, odd_tables).collect()}
     assert {(r.campaign_id, r.bucket): (r.reported_sales, r.reported_cash) for r in first if (r.campaign_id, r.bucket) in reported} == reported
+
+
+def test_only_payments_with_a_refund_are_looked_at(spark, small_tables):
+    plan = match_refunds(read_payments(spark, small_tables))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("hashpartitioning(payment_id#") == 1
