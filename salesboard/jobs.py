@@ -24,7 +24,7 @@ from salesboard.streaming.live import LiveDashboard, with_clock
 from salesboard.streaming.minutes import MinuteArchive
 from salesboard.streaming.orders import definition_key
 from salesboard.streaming.sources import payment_feed_stream, payments_stream
-from salesboard.sources.storage import CommittedTable, stored, work_path, write_partitions
+from salesboard.sources.storage import CommittedTable, run_token, stored, work_path, write_partitions
 from salesboard.sources.tables import (
     read_campaigns,
     read_order_buyers,
@@ -390,12 +390,26 @@ def _publish(spark: SparkSession, source: str, name: str, rows: DataFrame) -> Da
     return table.read(rows.schema)
 
 
+def _publish_repaired(spark: SparkSession, source: str, repaired: DataFrame, usable: str, with_problem: str) -> DataFrame:
+    """Write repaired payments once, as two tables: usable ones and those with a problem. Returns the usable ones."""
+    folder = work_path(spark, "repair", run_token())
+    flagged = repaired.withColumn("usable", F.col("problem").isNull())
+    flagged.write.partitionBy("usable").parquet(folder)
+    written = spark.read.schema(flagged.schema).parquet(folder)
+    for name, flag in ((usable, "true"), (with_problem, "false")):
+        rows = written.where(f"usable = {flag}").drop("usable")
+        if rows.isEmpty():  # then it has no folder
+            _publish(spark, source, name, rows)
+        else:
+            book_table(spark, source, name).commit(f"{folder}/usable={flag}", "replace")
+    return book_table(spark, source, usable).read(repaired.schema)
+
+
 def repair_payments(spark: SparkSession, source: str) -> DataFrame:
     """Each payment once, repaired for reporting; usable ones and those with a problem are also written as tables."""
-    repaired = stored(books.repair_payments(*_pp(spark, source)), "repair")
-    _publish(spark, source, "repaired_payments", repaired.where("problem is null"))
-    _publish(spark, source, "payments_with_a_problem", repaired.where("problem is not null"))
-    return repaired
+    repaired = books.repair_payments(*_pp(spark, source))
+    usable = _publish_repaired(spark, source, repaired, "repaired_payments", "payments_with_a_problem")
+    return usable.unionByName(book_table(spark, source, "payments_with_a_problem").read(repaired.schema))
 
 
 def _match_refunds(spark: SparkSession, source: str, name: str, payments: DataFrame) -> DataFrame:
@@ -420,9 +434,7 @@ def close_campaign_books(spark: SparkSession, source: str) -> DataFrame:
     messages = _messages(spark, source)
     quarantine_table(spark, source).replace(feed.quarantine(messages))
     merged = feed.merge_missing(payments, feed.typed_payments(messages), feed_merge_table(spark, source))
-    repaired = stored(books.repair_payments(merged, products), "repair")
-    _publish(spark, source, "closing_payments_with_a_problem", repaired.where("problem is not null"))
-    usable = _publish(spark, source, "closing_payments", repaired.where("problem is null"))
+    usable = _publish_repaired(spark, source, books.repair_payments(merged, products), "closing_payments", "closing_payments_with_a_problem")
     matched = _match_refunds(spark, source, "closing_refunds_without_charge", usable)
     bare = usable.drop("category", "num_payments", "problem")
     return _publish(spark, source, "closing_report", books.closing_report(bare, payments, products, *others, matched))

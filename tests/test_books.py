@@ -117,3 +117,9 @@ def test_closing_figures_ignore_repeated_rows(spark, odd_tables, tmp_path):
 def test_only_payments_with_a_refund_are_looked_at(spark, small_tables):
     plan = match_refunds(read_payments(spark, small_tables))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("hashpartitioning(payment_id#") == 1
+
+
+def test_repaired_payments_are_written_once(spark, odd_tables):
+    jobs.repair_payments(spark, odd_tables)
+    parts = [jobs.book_table(spark, odd_tables, name).parts()[0] for name in ("repaired_payments", "payments_with_a_problem")]
+    assert len({part.rsplit("/", 1)[0] for part in parts}) == 1
