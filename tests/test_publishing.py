@@ -51,3 +51,10 @@ def test_reduced_snapshot_gives_the_same_reports(spark, odd_tables):
     rows = lambda *tables: sorted(map(tuple, refresh.dashboard_reports(*tables, now).collect()), key=str)
     assert rows(reduced, catalogue) == rows(pay, prod)
     assert reduced.count() < pay.count()
+
+
+def test_snapshot_keeps_only_the_time_of_earlier_payments(spark, odd_tables):
+    now = wall_clock_of(config.default_now_utc(), config.ZONE)
+    reduced, _ = refresh.snapshot_input(read_payments(spark, odd_tables), read_products(spark, odd_tables), now)
+    earlier = reduced.where("payment_id is null")
+    assert not earlier.isEmpty() and earlier.where("loaded_at is not null").isEmpty()
