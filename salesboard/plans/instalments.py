@@ -49,10 +49,12 @@ def plan_completion_by_campaign(payments, products, campaigns, order_exclusions)
     Only payments for the product that was sold count, whenever they were made.
     """
     cohorts = CampaignCohorts(payments, products, campaign_specs(campaigns), campaign_exclusions(order_exclusions), bounded=False)
-    plans = cohorts.cohort().where(F.col("sale.num_payments") > 1).select(
-        "report_id", "spec_id", "id_order", F.col("sale.product").alias("product"), F.col("sale.num_payments").alias("length"))
-    paid = cohorts.rows.join(plans, ["spec_id", "id_order", "product"]).groupBy("report_id", "id_order", "length").agg(
-        F.count_distinct("payment_id").alias("paid"))
+    of_plan = (F.col("sale.num_payments") > 1) & (F.col("product") == F.col("sale.product"))
+    plans = cohorts.rows_with_sale().where(of_plan).groupBy(
+        "spec_id", "id_order", day_of(F.col("sale.transaction_date")).alias("sold_on"), F.col("sale.num_payments").alias("length"),
+    ).agg(F.count_distinct("payment_id").alias("paid"))
+    paid = plans.join(cohorts.campaigns, "spec_id").where(F.col("sold_on").between(F.col("start_date"), F.col("end_date"))).join(
+        cohorts.exclusions, ["exclusion_key", "id_order"], "left_anti")
     completed = F.sum((F.col("paid") >= F.col("length")).cast("bigint"))
     return paid.groupBy(F.col("report_id").alias("campaign_id"), F.col("length").alias("num_payments")).agg(
         F.count("*").alias("orders"), completed.alias("completed_orders"), (completed.cast("double") / F.count("*")).alias("completion_share"),
