@@ -35,12 +35,13 @@ def report_changes(cohorts: CampaignCohorts, order_keys: Sequence[str] = ("id_or
     """
     keys = [*order_keys, "report_id"]
     ts, day = F.col("transaction_date"), day_of(F.col("transaction_date"))
-    rows = cohorts.rows.where(F.col("id_order").isNotNull()).join(cohorts.campaigns, "spec_id")
+    rows = cohorts.rows_by_order().join(cohorts.campaigns, "spec_id").where(ts.isNull() | (day <= F.col("end_date")))
     if cohorts.exclusions is not None:
         rows = rows.join(cohorts.exclusions, ["exclusion_key", "id_order"], "left_anti")
-    lost = rows.where(ts.isNull() | (day < F.col("start_date"))).groupBy(*keys).agg(F.min("loaded_at").alias("lost_at"))
+    losing = F.when(ts.isNull() | (day < F.col("start_date")), F.col("loaded_at"))
     counted = (
-        rows.where(day.between(F.col("start_date"), F.col("end_date"))).join(lost, keys, "left")
+        rows.withColumn("lost_at", F.min(losing).over(Window.partitionBy(*keys)))
+        .where(day.between(F.col("start_date"), F.col("end_date")))
         .where(F.col("lost_at").isNull() | (F.col("loaded_at") < F.col("lost_at")))
     )
     # At most one row for each order and moment of arrival, however many payments arrived then.

@@ -125,11 +125,13 @@ def start_report_changes(stream: DataFrame, products: DataFrame, specs: Sequence
     timed = "loaded_at" in parts.schema.fieldNames()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = before_and_after(batch.where(F.col("id_order").isNotNull()))
+        orders_now = batch.where(F.col("id_order").isNotNull()).persist()  # else every use would go through the state again
+        rows = before_and_after(orders_now)
         if not timed:
             rows = rows.withColumn("loaded_at", ntz(EPOCH_NTZ))
         changes = report_changes(CampaignCohorts(rows, products, specs, exclusions), ("id_order", SIGN), F.col(SIGN))
         parts.write(parts.reducer(changes), batch_id)
+        orders_now.unpersist()
         parts.maybe_compact(batch_id, compact_every)
         after_batch()
 
