@@ -6,9 +6,10 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from salesboard import jobs
+from salesboard import config, jobs
 from salesboard.operators import campaign
 from salesboard.plans.campaigns import campaign_specs
+from salesboard.plans.refresh import snapshot_input
 from salesboard.sources.tables import read_campaigns, read_payments, read_products
 
 
@@ -30,3 +31,10 @@ def test_reports_do_not_depend_on_the_number_of_tasks(spark, small_tables, monke
     in_one_task = found()
     monkeypatch.setattr(campaign, "PAYMENTS_PER_TASK", 200)
     assert found() == in_one_task
+
+
+def test_the_dashboard_input_is_summed_in_more_tasks_for_more_payments(spark, small_tables, monkeypatch):
+    payments, products = read_payments(spark, small_tables), read_products(spark, small_tables)
+    monkeypatch.setattr(campaign, "PAYMENTS_PER_TASK", 100)
+    used, _ = snapshot_input(payments, products, config.DEFAULT_NOW)
+    assert used.rdd.getNumPartitions() > payments.count() // 100
