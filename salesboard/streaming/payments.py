@@ -35,7 +35,7 @@ from salesboard.plans.refresh import SNAPSHOT_SCHEMA, dashboard_rows, in_report_
 from salesboard.sources.storage import CommittedTable
 from salesboard.sources.tables import PAYMENTS, struct_of
 from salesboard.streaming.orders import SIGN, before_and_after, orders_with_payments
-from salesboard.streaming.state import BatchParts
+from salesboard.streaming.state import BatchParts, start_keyed
 
 PAYMENT_ROWS = struct_of(PAYMENTS)
 
@@ -61,8 +61,9 @@ def _report_schema(key: tuple[str, T.DataType] | None = None) -> T.StructType:
 
 
 def _start(stream: DataFrame, handler, checkpoint: str, trigger: dict, name: str) -> StreamingQuery:
-    return (stream.writeStream.queryName(name).outputMode("update").foreachBatch(handler)
-            .option("checkpointLocation", checkpoint).trigger(**trigger).start())
+    writer = (stream.writeStream.queryName(name).outputMode("update").foreachBatch(handler)
+              .option("checkpointLocation", checkpoint).trigger(**trigger))
+    return start_keyed(stream.sparkSession, writer)
 
 
 # -- each order's first qualifying payment -------------------------------------
