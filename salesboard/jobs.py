@@ -23,7 +23,7 @@ from salesboard.streaming import payments as payment_streams
 from salesboard.streaming.live import LiveDashboard, with_clock
 from salesboard.streaming.minutes import MinuteArchive
 from salesboard.streaming.orders import definition_key
-from salesboard.streaming.sources import payment_feed_stream, payments_stream
+from salesboard.streaming.sources import payment_feed_stream, payments_stream, stream_tasks
 from salesboard.sources.storage import CommittedTable, run_token, stored, work_path, write_partitions
 from salesboard.sources.tables import (
     read_campaigns,
@@ -534,7 +534,7 @@ def _campaign_stream(spark: SparkSession, source: str, name: str, specs: list, e
     published = CommittedTable(spark, f"{state}/published")
     query = payment_streams.start_campaign_reports(payments_stream(spark, source), products, specs, f"{state}/changes",
                                                    published, checkpoint, trigger=RUN_ONCE, exclusions=exclusions,
-                                                   key_name=key_name)
+                                                   key_name=key_name, tasks=stream_tasks(spark, source))
     query.awaitTermination()
     if not published.exists():
         parts = payment_streams.report_change_parts(spark, f"{state}/changes", specs)
@@ -559,7 +559,7 @@ def stream_report_changes(spark: SparkSession, source: str) -> DataFrame:
     state, checkpoint = _stream_dirs(spark, f"report_changes/{definition_key(specs, products)}", source)
     parts = payment_streams.report_change_parts(spark, state, specs, timed=True)
     payment_streams.start_report_changes(payments_stream(spark, source), products, specs, parts, checkpoint,
-                                         trigger=RUN_ONCE).awaitTermination()
+                                         trigger=RUN_ONCE, tasks=stream_tasks(spark, source)).awaitTermination()
     return payment_streams.read_report_changes(parts).withColumnRenamed("report_id", "campaign_id")
 
 
@@ -568,7 +568,7 @@ def stream_recent_sales(spark: SparkSession, source: str) -> DataFrame:
     products = read_products(spark, source)
     state, checkpoint = _stream_dirs(spark, f"recent_sales/{definition_key([], products)}", source)
     query = payment_streams.start_recent_sales(payments_stream(spark, source), products, state, checkpoint,
-                                               trigger=RUN_ONCE)
+                                               trigger=RUN_ONCE, tasks=stream_tasks(spark, source))
     query.awaitTermination()
     return payment_streams.read_recent_sales(spark, state, config.DEFAULT_NOW)
 

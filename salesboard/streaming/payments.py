@@ -6,7 +6,9 @@ can move all of the order's cash into or out of a cohort, so no report row is
 final and no watermark may drop late rows.
 
 The campaign and trailing-window streams keep every order's payments in Spark's
-state store (see ``orders``). A micro-batch writes what its orders change, as
+state store (see ``orders``), dealt to ``tasks`` partitions at least: give them
+``stream_tasks`` of the payments' folder, so that a long history makes more
+tasks, not larger ones. A micro-batch writes what its orders change, as
 signed measures, and a report is the sum of these few rows. The first-payment
 stream writes each order's earliest payment per batch and takes the minimum.
 The dashboard stream keeps every qualifying payment and recomputes all reports.
@@ -27,8 +29,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from salesboard import config
 from salesboard.functions.timefn import EPOCH_NTZ, minute_of, ntz, shift_minutes
-from salesboard.operators.campaign import CampaignCohorts, CampaignSpec, key_type, report_keys
-from salesboard.operators.changes import report_changes
+from salesboard.operators.campaign import CampaignCohorts, CampaignSpec, key_type, report_keys, task_count
+from salesboard.operators.changes import CHANGE_KEYS, report_changes
 from salesboard.operators.measures import MEASURES, in_display_order, measure_type, summarize_with_totals, with_total_rows
 from salesboard.operators.payments import first_payments, qualify
 from salesboard.plans.refresh import SNAPSHOT_SCHEMA, dashboard_rows, in_report_order
@@ -60,10 +62,10 @@ def _report_schema(key: tuple[str, T.DataType] | None = None) -> T.StructType:
     return T.StructType([*fields, T.StructField("bucket", T.StringType()), *measure_fields()])
 
 
-def _start(stream: DataFrame, handler, checkpoint: str, trigger: dict, name: str) -> StreamingQuery:
+def _start(stream: DataFrame, handler, checkpoint: str, trigger: dict, name: str, tasks: int = 1) -> StreamingQuery:
     writer = (stream.writeStream.queryName(name).outputMode("update").foreachBatch(handler)
               .option("checkpointLocation", checkpoint).trigger(**trigger))
-    return start_keyed(stream.sparkSession, writer)
+    return start_keyed(stream.sparkSession, writer, tasks)
 
 
 # -- each order's first qualifying payment -------------------------------------
@@ -120,7 +122,8 @@ def report_change_parts(spark, root: str, specs: Sequence[CampaignSpec], timed:
 
 def start_report_changes(stream: DataFrame, products: DataFrame, specs: Sequence[CampaignSpec], parts: BatchParts,
                          checkpoint: str, *, trigger: dict, exclusions: DataFrame | None = None,
-                         compact_every: int = 20, after_batch: Callable[[], None] = lambda: None) -> StreamingQuery:
+                         compact_every: int = 20, after_batch: Callable[[], None] = lambda: None,
+                         tasks: int = 1) -> StreamingQuery:
     """Write what every micro-batch of payments changes in the campaigns' daily reports, as signed measures."""
     orders = orders_with_payments(stream, products, sorted({s.category for s in specs}), min(Decimal(s.min_amount) for s in specs))
     timed = "loaded_at" in parts.schema.fieldNames()
@@ -136,18 +139,19 @@ def start_report_changes(stream: DataFrame, products: DataFrame, specs: Sequence
         parts.maybe_compact(batch_id, compact_every)
         after_batch()
 
-    return _start(orders, handle, checkpoint, trigger, "report_changes")
+    return _start(orders, handle, checkpoint, trigger, "report_changes", tasks)
 
 
 def read_report_changes(parts: BatchParts) -> DataFrame:
     """One row per report, day and loading time that changed; rows up to any time add up to the report then."""
-    return parts.reducer(parts.read())
+    rows = parts.read()
+    return parts.reducer(rows.repartition(task_count(rows), *CHANGE_KEYS))
 
 
 def start_campaign_reports(stream: DataFrame, products: DataFrame, specs: Sequence[CampaignSpec],
                            state_root: str, published: CommittedTable, checkpoint: str, *, trigger: dict,
                            exclusions: DataFrame | None = None, key_name: str | None = None,
-                           compact_every: int = 20) -> StreamingQuery:
+                           compact_every: int = 20, tasks: int = 1) -> StreamingQuery:
     """Keep daily campaign reports current; restate days when late payments arrive.
 
     Each batch adds its changes, one row per changed day, and publishes the sums of all changes as a whole. The state
@@ -156,7 +160,7 @@ def start_campaign_reports(stream: DataFrame, products: DataFrame, specs: Sequen
     parts = report_change_parts(stream.sparkSession, state_root, specs)
     publish = lambda: publish_campaign_reports(parts, specs, published, key_name)
     return start_report_changes(stream, products, specs, parts, checkpoint, trigger=trigger, exclusions=exclusions,
-                                compact_every=compact_every, after_batch=publish)
+                                compact_every=compact_every, after_batch=publish, tasks=tasks)
 
 
 def publish_campaign_reports(parts: BatchParts, specs: Sequence[CampaignSpec], published: CommittedTable,
@@ -206,7 +210,8 @@ def _window_parts(spark, root: str) -> tuple[BatchParts, BatchParts]:
 
 def start_recent_sales(stream: DataFrame, products: DataFrame, state_root: str, checkpoint: str, *,
                        trigger: dict, segment: str = "new", category: str = config.CATEGORY,
-                       min_amount: Decimal = config.MIN_AMOUNT, compact_every: int = 20) -> StreamingQuery:
+                       min_amount: Decimal = config.MIN_AMOUNT, compact_every: int = 20,
+                       tasks: int = 1) -> StreamingQuery:
     """Keep the cash and the sales of every moment, from which the trailing-window report is read.
 
     A new payment adds its cash, and where it becomes its order's first one, the sale leaves the moment it had before.
@@ -225,7 +230,7 @@ def start_recent_sales(stream: DataFrame, products: DataFrame, state_root: str,
             parts.maybe_compact(batch_id, compact_every)
 
     orders = orders_with_payments(stream, products, [category], min_amount)
-    return _start(orders, handle, checkpoint, trigger, "recent_sales")
+    return _start(orders, handle, checkpoint, trigger, "recent_sales", tasks)
 
 
 def read_recent_sales(spark, state_root: str, now: dt.datetime, minutes: int = config.LAST_HOUR_MINUTES) -> DataFrame:
