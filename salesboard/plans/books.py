@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesboard.functions.timefn import day_of
 from salesboard.operators.campaign import CampaignCohorts
-from salesboard.operators.measures import CASH_TYPE, COUNT_TYPE, TOTAL_LABEL
+from salesboard.operators.measures import CASH_TYPE, COUNT_TYPE
 from salesboard.plans.campaigns import campaign_exclusions, campaign_specs, config_campaign_reports
 
 REPAIRED_COLUMNS = ("payment_id", "id_order", "transaction_date", "product", "category", "num_payments", "amt",
@@ -90,12 +89,12 @@ def net_campaign_reports(payments, products, campaigns, order_exclusions, matche
     """
     matched = match_refunds(payments) if matched is None else matched
     cohorts = CampaignCohorts(payments, products, campaign_specs(campaigns), campaign_exclusions(order_exclusions))
-    back = cohorts.joined_rows().join(matched.where("amt > 0").select("payment_id"), "payment_id", "left_semi")
-    buckets = F.explode(F.array(day_of(F.col("transaction_date")).cast("string"), F.lit(TOTAL_LABEL)))
-    refunded = back.select("report_id", buckets.alias("bucket"), "is_sale", "amt", "copies").groupBy("report_id", "bucket").agg(
-        F.sum(F.col("is_sale").cast("int")).alias("sales"), F.sum(F.col("amt") * F.col("copies")).alias("cash"))
-    sales, cash = F.coalesce("sales", F.lit(0)).cast(COUNT_TYPE), F.coalesce("cash", F.lit(0)).cast(CASH_TYPE)
-    return cohorts.reports().join(refunded, ["report_id", "bucket"], "left").select(
+    back = matched.where("amt > 0").select("payment_id", F.lit(True).alias("back"))  # each charge once
+    taken_off = lambda value, kind: F.when(F.col("back"), value).otherwise(0).cast(kind)
+    rows = cohorts.joined_rows().join(back, "payment_id", "left").withColumns({
+        "refunded_sales": taken_off(F.col("is_sale").cast("int"), COUNT_TYPE), "refunded_cash": taken_off(F.col("amt") * F.col("copies"), CASH_TYPE)})
+    sales, cash = F.col("refunded_sales"), F.col("refunded_cash").cast(CASH_TYPE)
+    return cohorts.reports(rows=rows, sums=("refunded_sales", "refunded_cash")).select(
         F.col("report_id").alias("campaign_id"), "bucket", "total_sales", "total_cash", sales.alias("refunded_sales"), cash.alias("refunded_cash"),
         (F.col("total_sales") - sales).alias("net_sales"), (F.col("total_cash") - cash).cast(CASH_TYPE).alias("net_cash"))
 

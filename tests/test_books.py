@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from salesboard import jobs
-from salesboard.plans.books import match_refunds, repair_payments
+from salesboard.plans.books import match_refunds, net_campaign_reports, repair_payments
 from salesboard.sources.tables import read_payment_feed, read_payments, read_products
 from tests.ledger import Ledger, grouped, rows_of
 from tests.sqlcheck import assert_same_rows, normalise
@@ -77,6 +77,24 @@ def test_net_reports(spark, request, tables):
     assert_same_rows(jobs.net_campaign_reports(spark, t).collect(), list(net_reports(t)), "net reports")
 
 
+def test_net_reports_find_sales_once(spark, small_tables):
+    plan = jobs.net_campaign_reports(spark, small_tables)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Window [") == 1
+
+
+def test_net_reports_of_payments_without_an_id(spark):
+    at, day = (lambda d: dt.datetime(2025, 7, d, 9)), dt.date
+    rows = [(None, "a", at(1), "p", 50), (None, "a", at(1), "p", 50), (2, "a", at(2), "p", 30), (2, "a", at(2), "p", 30), (3, "a", at(3), "p", -30),  # made up
+            (None, None, at(2), "p", 70), (None, "b", None, "p", 20), (5, "b", at(2), "p", 40), (6, "b", at(3), "p", -40)]
+    payments = spark.createDataFrame([(*r[:4], Decimal(r[4])) for r in rows], "payment_id long, id_order string, transaction_date timestamp_ntz, product string, amt decimal(18,2)")
+    products = spark.createDataFrame([("p", "c", 1)], "product string, category string, num_payments int")
+    campaigns = spark.createDataFrame([(1, "all", day(2025, 7, 1), day(2025, 7, 9), "c", Decimal(10)), (2, "all", day(2024, 7, 1), day(2024, 7, 9), "c", Decimal(10))],
+                                      "campaign_id long, segment string, start_date date, end_date date, category string, min_amount decimal(18,2)")
+    excluded = spark.createDataFrame([], "campaign_id long, id_order string")
+    found = {tuple(r)[:2]: tuple(map(int, tuple(r)[2:])) for r in net_campaign_reports(payments, products, campaigns, excluded).collect()}
+    assert found == {(1, "2025-07-01"): (1, 100, 0, 0, 1, 100), (1, "2025-07-02"): (0, 60, 0, 60, 0, 0), (1, "Total"): (1, 160, 0, 60, 1, 100), (2, "Total"): (0,) * 6}
+
+
 def test_refunds_pair_up_with_the_latest_open_charge(spark):
     at = lambda minute: dt.datetime(2025, 7, 1, 9, minute)
     amounts = [-5, 5, 5, -5, 5, -5, -5, -5, 5, 5, -5]  # made up: more refunds than charges in between
