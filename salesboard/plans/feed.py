stream_ingest_payment_feed: parse every payload twice instead of four times

Symptom: Reading the checkout feed cost far more CPU than storing it; parsing took 29 of 33 CPU seconds of the stream over 477,000 messages.
Evidence: Spark repeated the JSON parse and the field lookups in every column that needs them. The generated method had over 10,000 bytes, and Java compiles none above 8,000, so it was interpreted for every message.
Fix: What several columns need is now found in a step before them. The largest method has about 5,000 bytes, and a payload is parsed twice, which the check for text behind the JSON value needs.
Effect: at 1 GB of input CPU 700 -> 608 s, shuffle 0.53 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 1.60 -> 1.60 GB, longest task 41 -> 29 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 2787 -> 1706 s, shuffle 3.19 -> 3.19 GB, spill 0.00 -> 0.00 GB, read 9.59 -> 9.59 GB, longest task 108 -> 55 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 766 -> 574 s, shuffle 0.53 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 1.60 -> 1.60 GB, longest task 44 -> 28 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -30,8 +30,8 @@ QUARANTINE_SCHEMA = T.StructType([
 ])
 
 
-def _payload_object(payload: Column) -> Column:
-    """The payload as a variant, if it is one JSON object and nothing else.
+def _payload_value(payload: Column) -> Column:
+    """The payload as a variant, if it is one JSON value and nothing else.
 
     The parser stops at the end of the first value. What may follow it cannot
     close both an array and an object, so a payload that parses inside each of
@@ -39,21 +39,17 @@ def _payload_object(payload: Column) -> Column:
     """
     single = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]")))
     boxed = F.try_parse_json(F.concat(F.lit('{"p":'), payload, F.lit("}")))
-    value = F.when(boxed.isNotNull(), F.try_variant_get(single, "$[0]", "variant"))
-    return F.when(F.schema_of_variant(value).startswith("OBJECT"), value)
+    return F.when(boxed.isNotNull(), F.try_variant_get(single, "$[0]", "variant"))
 
 
 def _field(m: Column, key: str, kind: str = "string") -> Column:
     return F.try_variant_get(m, f"$.{key}", kind)
 
 
-def _amount(m: Column) -> tuple[Column, Column]:
-    """The amount in cents, from ``amt`` or else ``amount``, and whether there is one that cannot be read."""
-    given = F.coalesce(_field(m, "amt", "variant"), _field(m, "amount", "variant"))
-    kind = F.schema_of_variant(given)
+def _amount(given: Column, kind: Column) -> Column:
+    """The amount in cents that a variant of the type ``kind`` holds; NULL when unreadable."""
     number = kind.isin("BIGINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
-    amount = F.when(number, F.try_variant_get(given, "$", "decimal(18,2)")).when(kind == "STRING", parse_amount(F.try_variant_get(given, "$", "string")))
-    return amount, (kind != "VOID") & amount.isNull()
+    return F.when(number, F.try_variant_get(given, "$", "decimal(18,2)")).when(kind == "STRING", parse_amount(F.try_variant_get(given, "$", "string")))
 
 
 def _is_integer(m: Column, key: str) -> Column:
@@ -64,32 +60,35 @@ def parse_messages(feed: DataFrame, zone: str = config.ZONE) -> DataFrame:
     """One row per message with its parsed fields and ``reason`` (NULL when valid).
 
     Store the result before filtering it: Spark moves a filter on ``reason`` below the parse and parses again there.
+
+    What several columns need is found in a step before them. As one expression it would be repeated in each of them, and
+    the code that Spark makes of it would grow beyond the 8,000 bytes up to which Java compiles a method.
     """
     partition = F.col("topic_partition") if "topic_partition" in feed.columns else F.lit(None).cast("int").alias("topic_partition")
-    parsed = feed.select("feed_offset", "received_at", partition, "payload", _payload_object(F.col("payload")).alias("m"))
-    m = F.col("m")
-    time_text = _field(m, "transaction_date")
-    pid = F.when(_is_integer(m, "payment_id"), _field(m, "payment_id", "bigint"))
+    values = feed.select("feed_offset", "received_at", partition, "payload", _payload_value(F.col("payload")).alias("value"))
+    parsed = values.withColumn("m", F.when(F.schema_of_variant("value").startswith("OBJECT"), F.col("value")))
+    m, time_text, ts, pid, amt, kind = (F.col(c) for c in ("m", "time_text", "transaction_date", "payment_id", "amt", "amount_kind"))
+    fields = parsed.withColumns({
+        "payment_id": F.when(_is_integer(m, "payment_id"), _field(m, "payment_id", "bigint")),
+        "time_text": _field(m, "transaction_date"),
+        "given": F.coalesce(_field(m, "amt", "variant"), _field(m, "amount", "variant")),
+    }).withColumn("amount_kind", F.schema_of_variant("given"))
     # Epoch milliseconds come as a JSON integer, every other form as text.
     is_text = F.schema_of_variant(_field(m, "transaction_date", "variant")) == "STRING"
-    ts = F.when(is_text != time_text.rlike(EPOCH_MS_PATTERN), parse_local_time(time_text, zone))
-    amt, bad_amount = _amount(m)
+    typed = fields.withColumns({
+        "transaction_date": F.when(is_text != time_text.rlike(EPOCH_MS_PATTERN), parse_local_time(time_text, zone)),
+        "amt": _amount(F.col("given"), kind),
+    })
     reason = (
         F.when(m.isNull(), F.lit("not_json"))
         .when(pid.isNull(), F.lit("no_payment_id"))
         .when(time_text.isNotNull() & ts.isNull(), F.lit("bad_time"))
-        .when(bad_amount, F.lit("bad_amount"))
-    )
-    return parsed.select(
-        "feed_offset", "received_at", "topic_partition", "payload",
-        pid.alias("payment_id"),
-        _field(m, "id_order").alias("id_order"),
-        ts.alias("transaction_date"),
-        _field(m, "product").alias("product"),
-        amt.alias("amt"),
-        _field(m, "method").alias("payment_method"),
-        reason.alias("reason"),
+        .when((kind != "VOID") & amt.isNull(), F.lit("bad_amount"))
     )
+    return typed.select(
+        "feed_offset", "received_at", "topic_partition", "payload", "payment_id", _field(m, "id_order").alias("id_order"),
+        "transaction_date", _field(m, "product").alias("product"), "amt", _field(m, "method").alias("payment_method"),
+        reason.alias("reason"))
 
 
 def quarantine(messages: DataFrame) -> DataFrame:

@@ -45,6 +45,13 @@ def test_messages_are_read_by_their_json_types(spark):
     assert [(r.payload, r.reason, r.amt, r.transaction_date) for r in found] == MESSAGES
 
 
+def test_java_compiles_the_parser_and_it_parses_a_payload_twice_at_most(spark):
+    found = parse_messages(spark.createDataFrame([], FEED))._jdf.queryExecution()
+    code = getattr(spark._jvm.org.apache.spark.sql.execution.debug, "package").codegenString(found.executedPlan())
+    assert max(int(part.split(";")[0]) for part in code.split("maxMethodCodeSize:")[1:]) <= 8000
+    assert found.optimizedPlan().toString().count("parseJson(") == 2
+
+
 def test_quarantine_can_be_read_back(spark, small_tables):
     jobs.ingest_payment_feed(spark, small_tables)
     rejected = {r.reason: r.messages for r in jobs.feed_quarantine_summary(spark, small_tables).collect()}
