@@ -49,3 +49,12 @@ def test_two_publishers_cannot_publish_a_minute_twice(spark, small_tables, tmp_p
     with pytest.raises(CommitConflict):
         other.publish(FIRST)
     assert archive.read().select("minute").distinct().count() == 1
+
+
+def test_files_hold_half_days_of_minutes(spark, small_tables, tmp_path):
+    archive = MinuteArchive(read_products(spark, small_tables), str(tmp_path), FIRST, FIRST + dt.timedelta(hours=30))
+    archive.publish(archive.last)
+    files = archive.read().groupBy(F.input_file_name().alias("file")).agg(F.min("minute").alias("first"), F.max("minute").alias("last"))
+    half_days = [FIRST + i * dt.timedelta(hours=12) for i in range(3)]
+    assert [tuple(r)[1:] for r in files.orderBy("first").collect()] == [
+        (start, min(start + dt.timedelta(hours=11, minutes=59), archive.last)) for start in half_days]
